@@ -114,7 +114,7 @@ def attach_many(subjects: DataFrame, facts: DataFrame, key: str,
 
 
 def _as_date(text: Column) -> Column:
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def _period_side(compare: str, start: Column, end: Column) -> tuple[Column, Column]:
