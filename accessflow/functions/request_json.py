@@ -45,7 +45,10 @@ def with_request_fields(messages: DataFrame, value_col: str = "value") -> DataFr
     value = F.col(value_col)
     parsed = messages.withColumn(
         _WRAPPED, F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))))
-    single = F.col(_WRAPPED).isNotNull() & _element("$[1]").isNull()
+    # Exactly one value: element 0 present (empty or blank text wraps to
+    # ``[]``) and no element 1 (trailing text after the value).
+    single = (F.col(_WRAPPED).isNotNull() & _element("$[0]").isNotNull()
+              & _element("$[1]").isNull())
     top = _element("$[0]")
     is_object = F.coalesce(F.schema_of_variant(top).startswith("OBJECT<"), F.lit(False))
     field_types = {name: F.schema_of_variant(_element(_field_path(name))) for name in REQUEST_FIELDS}
