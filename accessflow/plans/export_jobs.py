@@ -195,17 +195,23 @@ def export_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "clientID", "email", *ex.RIDE_COLUMNS)
 
 
-def _fulfil(spark: SparkSession, data_dir: str, role: str, store: RequestStore,
-            stop_before_completions: bool = False) -> DataFrame:
-    inp = Inputs(spark, data_dir, store=store)
+def fulfil_role(spark: SparkSession, inp: Inputs, role: str, store: RequestStore,
+                state: DataFrame | None = None, stop_before_completions: bool = False) -> DataFrame:
+    """One fulfilment run for ``role`` over ``state`` (by default the inputs' state)."""
     key = "clientID" if role == "client" else "driverID"
     builder = xp.client_export if role == "client" else xp.driver_export
-    return ff.fulfil(spark, role=role, key=key, state=inp.state(),
+    return ff.fulfil(spark, role=role, key=key, state=inp.state() if state is None else state,
                      build_export=lambda pending: builder(inp.tables, pending),
                      store=store, run_dir=new_run_dir(spark, f"{role}-fulfilment"),
                      stop_before_completions=stop_before_completions)
 
 
+def _fulfil(spark: SparkSession, data_dir: str, role: str, store: RequestStore,
+            stop_before_completions: bool = False) -> DataFrame:
+    inp = Inputs(spark, data_dir, store=store)
+    return fulfil_role(spark, inp, role, store, stop_before_completions=stop_before_completions)
+
+
 def client_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every pending client's export and complete the answered requests."""
     store = RequestStore(spark, new_run_dir(spark, "request-store"))

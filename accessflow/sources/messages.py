@@ -25,17 +25,31 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def stream_messages_from_files(spark: SparkSession, path: str,
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_messages_from_files(spark: SparkSession, path: str, topic: str = REQUEST_TOPIC,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder (or glob) of Parquet record files as an unbounded stream.
+    """Read Parquet record files as an unbounded stream of one topic's records.
 
-    Files are picked up once each; the stream's checkpoint records which ones
-    were processed, so a restart reads only new files.
+    ``path`` is a landing folder (every file in it, now and later) or a single
+    file. Files are picked up once each, all files present at the first start
+    included (the earliest position); the query's checkpoint records which
+    ones were processed, so a restart reads only new files. Records of other
+    topics are left out, as a subscription to ``topic`` would.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if not _is_directory(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
+    return reader.parquet(path).where(F.col("topic") == F.lit(topic))
 
 
 def stream_messages_from_kafka(spark: SparkSession, bootstrap_servers: str,
