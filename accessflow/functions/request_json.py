@@ -25,22 +25,24 @@ REJECT_REASONS = ("null_payload", "malformed", "not_object", "missing_field",
                   "wrong_type", "null_id", "empty_id")
 
 _WRAPPED = "_wrapped_json"
+_OBJECT = "_request_object"
+_OBJECT_TYPE = "struct<" + ",".join(f"{name}:variant" for name in REQUEST_FIELDS) + ">"
 
 
 def _element(path: str) -> Column:
     return F.try_variant_get(F.col(_WRAPPED), path, "variant")
 
 
-def _field_path(name: str) -> str:
-    return f"$[0]['{name}']"
-
-
 def with_request_fields(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the four request fields and ``reason`` (null when accepted).
 
     Fields are the decoded JSON strings of a strict object and null otherwise,
     with no trimming or case change. ``reason`` is the first failing rule of
     ``REJECT_REASONS``.
+
+    The object is read once into a struct of four variants, matched by exact
+    key name: a missing key gives SQL null, a JSON null the ``VOID`` type, and
+    anything but an object a null struct.
     """
     value = F.col(value_col)
     parsed = messages.withColumn(
@@ -49,26 +51,25 @@ def with_request_fields(messages: DataFrame, value_col: str = "value") -> DataFr
     # ``[]``) and no element 1 (trailing text after the value).
     single = (F.col(_WRAPPED).isNotNull() & _element("$[0]").isNotNull()
               & _element("$[1]").isNull())
-    top = _element("$[0]")
-    is_object = F.coalesce(F.schema_of_variant(top).startswith("OBJECT<"), F.lit(False))
-    field_types = {name: F.schema_of_variant(_element(_field_path(name))) for name in REQUEST_FIELDS}
-    missing = [t.isNull() for t in field_types.values()]
+    parsed = parsed.withColumn(
+        _OBJECT, F.when(single, F.try_variant_get(F.col(_WRAPPED), "$[0]", _OBJECT_TYPE)))
+    obj = F.col(_OBJECT)
+    field_types = {name: F.schema_of_variant(obj[name]) for name in REQUEST_FIELDS}
+    missing = [obj[name].isNull() for name in REQUEST_FIELDS]
     bad_type = [~t.isin("STRING", "VOID") for t in field_types.values()]
-    strings = {name: F.when(single & is_object,
-                            F.try_variant_get(F.col(_WRAPPED), _field_path(name), "string"))
-               for name in REQUEST_FIELDS}
-    customer_id_type = field_types["customerId"]
+    typed = {name: F.when(field_types[name] == "STRING",
+                          F.try_variant_get(obj[name], "$", "string"))
+             for name in REQUEST_FIELDS}
     reason = (F.when(value.isNull(), F.lit("null_payload"))
               .when(~single, F.lit("malformed"))
-              .when(~is_object, F.lit("not_object"))
+              .when(obj.isNull(), F.lit("not_object"))
               .when(_any(missing), F.lit("missing_field"))
               .when(_any(bad_type), F.lit("wrong_type"))
-              .when(customer_id_type == "VOID", F.lit("null_id"))
-              .when(strings["customerId"] == "", F.lit("empty_id")))
-    typed = {name: F.when(field_types[name] == "STRING", col_) for name, col_ in strings.items()}
+              .when(field_types["customerId"] == "VOID", F.lit("null_id"))
+              .when(typed["customerId"] == "", F.lit("empty_id")))
     return (parsed
             .select("*", *[c.alias(n) for n, c in typed.items()], reason.alias("reason"))
-            .drop(_WRAPPED))
+            .drop(_WRAPPED, _OBJECT))
 
 
 def _any(conditions: list[Column]) -> Column:

@@ -9,13 +9,26 @@ position and collapse when the latest request per key is taken.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessflow.functions.request_json import REQUEST_FIELDS, with_request_fields
 from accessflow.sources.messages import POSITION, distinct_records
 
 
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows where ``condition`` holds, evaluating it only once per row.
+
+    A plain ``where`` on a parsed column is pushed below the projections that
+    compute it, and the optimizer then copies the whole parse into the
+    predicate once per reference. Exploding a one-element array that is null
+    when the condition fails selects the same rows without moving the
+    condition, so the parse runs once per record.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True)))).alias("_keep")
+    return df.select("*", keep).drop("_keep")
+
+
 def message_payloads(messages: DataFrame) -> DataFrame:
     """Distinct records with a non-null value: position, time and the raw text."""
     return (distinct_records(messages.where(F.col("value").isNotNull()))
@@ -40,7 +53,7 @@ def accepted_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
     shuffle for ``distinct`` carries only the small parsed columns.
     """
     parsed = classify(messages.select(*POSITION, "timestamp", "value"))
-    accepted = parsed.where(F.col("reason").isNull()).select(
+    accepted = rows_where(parsed, F.col("reason").isNull()).select(
         *POSITION, "timestamp", *REQUEST_FIELDS)
     if distinct:
         accepted = distinct_records(accepted)
@@ -55,7 +68,7 @@ def request_validate(messages: DataFrame) -> DataFrame:
 def rejected_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """Records that fail validation, with the first failing reason."""
     parsed = classify(messages.select(*POSITION, "timestamp", "value"))
-    rejects = parsed.where(F.col("reason").isNotNull()).select(
+    rejects = rows_where(parsed, F.col("reason").isNotNull()).select(
         *POSITION, "timestamp", "value", "reason")
     if distinct:
         rejects = distinct_records(rejects)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -184,11 +185,14 @@ def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the client deliveries and letters, then read the records back."""
-    export = _client_export(Inputs(spark, data_dir))
+    export = _client_export(Inputs(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     run_dir = new_run_dir(spark, "client-delivery")
     records, letters = os.path.join(run_dir, "records"), os.path.join(run_dir, "letters")
-    ff.write_records(export, "clientID", records)
-    ff.write_letters(export, "clientID", letters)
+    try:
+        ff.write_records(export, "clientID", records)
+        ff.write_letters(export, "clientID", letters)
+    finally:
+        export.unpersist()
     written = ff.read_records(spark, records, ff.record_schema(export))
     addresses = ff.read_letters(spark, letters, "clientID").select(dl.DELIVERY_ID, "email")
     return written.join(addresses, dl.DELIVERY_ID).select(

@@ -22,6 +22,7 @@ import logging
 import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,8 +86,14 @@ def fulfil(spark: SparkSession, *, role: str, key: str, state: DataFrame,
 
     records_path = os.path.join(run_dir, "records")
     letters_path = os.path.join(run_dir, "letters")
-    write_records(export, key, records_path)
-    write_letters(export, key, letters_path)
+    # The export feeds the range sampling, the records and the letters; keep it
+    # (spilling to disk) instead of joining the rides again for each of them.
+    export = export.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_records(export, key, records_path)
+        write_letters(export, key, letters_path)
+    finally:
+        export.unpersist()
     log.info("fulfilment %s: %d letters written", role, read_letters(spark, letters_path, key).count())
 
     completions_path = os.path.join(run_dir, "completions")

@@ -27,7 +27,8 @@ class Inputs:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return read_messages(self.spark, tables.table_path(self.data_dir, "request_messages"))
+        return tables.spread_small_input(
+            read_messages(self.spark, tables.table_path(self.data_dir, "request_messages")))
 
     @cached_property
     def status_updates(self) -> DataFrame:
@@ -35,7 +36,12 @@ class Inputs:
 
     @cached_property
     def tables(self) -> tables.BusinessTables:
-        return tables.load_business_tables(self.spark, self.data_dir)
+        """The business tables; rides, the large fact table, spread over all cores."""
+        loaded = tables.load_business_tables(self.spark, self.data_dir)
+        ride = tables.spread_small_input(loaded.ride).alias("ride")
+        return tables.BusinessTables(client=loaded.client, driver=loaded.driver, ride=ride,
+                                     cars=loaded.cars,
+                                     driver_cars_mapping=loaded.driver_cars_mapping)
 
     def table(self, name: str) -> DataFrame:
         return self.tables.by_name()[name]
