@@ -129,20 +129,25 @@ def driver_car_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete exports of a repeatable random sample of pending clients.
 
-    Each client is drawn independently by a seeded hash of its id, so the draw
-    is the same on every run and a client is never split. When the hash draws
-    nobody, the client with the smallest hash is taken, so a non-empty export
-    always yields at least one client to review.
+    Each client of the export (a pending client with a client row) is drawn
+    independently by a seeded hash of its id, so the draw is the same on every
+    run and a client is never split. When the hash draws nobody, the client
+    with the smallest hash is taken, so a non-empty export always yields at
+    least one client to review. The draw runs over the small set of client ids;
+    the export is then semi-joined to the drawn ids.
     """
-    export = cut_lineage(_client_export(Inputs(spark, data_dir)))
+    inp = Inputs(spark, data_dir)
+    pending = inp.pending_of("client")
     unit = (F.xxhash64(F.col("clientID"), F.lit(AUDIT_SAMPLE_SEED)).bitwiseAND(
         F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
-    tagged = export.withColumn("_u", unit)
-    least = tagged.agg(F.min("_u")).first()[0]
+    ids = cut_lineage(xp.client_request_join(inp.tables, pending).select("clientID").distinct()
+                      .withColumn("_u", unit))
+    least = ids.agg(F.min("_u")).first()[0]
     chosen = F.col("_u") < F.lit(AUDIT_SAMPLE_FRACTION)
     if least is not None and least >= AUDIT_SAMPLE_FRACTION:
         chosen = chosen | (F.col("_u") == F.lit(least))
-    return tagged.where(chosen).drop("_u")
+    drawn, _ = ex.broadcast_if_small(ids.where(chosen).select("clientID"))
+    return xp.client_export(inp.tables, pending).join(drawn, "clientID", "left_semi")
 
 
 # --- delivery ---------------------------------------------------------------------

@@ -36,8 +36,9 @@ def stream_messages_from_files(spark: SparkSession, path: str, topic: str = REQU
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet record files as an unbounded stream of one topic's records.
 
-    ``path`` is a landing folder (every file in it, now and later) or a single
-    file. Files are picked up once each, all files present at the first start
+    ``path`` is a landing folder (every file in it, now and later), a glob
+    such as ``landing/*`` (files in its subfolders) or a single file. Files are
+    picked up once each, all files present at the first start
     included (the earliest position); the query's checkpoint records which
     ones were processed, so a restart reads only new files. Records of other
     topics are left out, as a subscription to ``topic`` would.
@@ -45,7 +46,7 @@ def stream_messages_from_files(spark: SparkSession, path: str, topic: str = REQU
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if not _is_directory(spark, path):
+    if not any(ch in path for ch in "*?[{") and not _is_directory(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         path = folder

@@ -46,21 +46,6 @@ def stream_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.latest_requests()
 
 
-def stream_intake_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intake started, stopped and started again on the same checkpoint.
-
-    The second start finds its progress recorded and reads only what is new,
-    so the final state equals one uninterrupted run.
-    """
-    run = new_run_dir(spark, "stream-intake")
-    store = RequestStore(spark, os.path.join(run, "store"))
-    checkpoint = os.path.join(run, "checkpoint")
-    for _ in range(2):
-        si.run_until_caught_up(si.start_intake(_source(spark, data_dir), store, checkpoint,
-                                               si.AVAILABLE_NOW))
-    return store.latest_requests()
-
-
 def stream_request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records once per log position."""
     run = new_run_dir(spark, "stream-dedup")
