@@ -449,3 +449,28 @@ def subject_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
                                           F.col("driverID").alias("subject_id"), "email")))
     work_dir(spark)
     return au.identity_clusters(nodes, checkpoint=cut_lineage)
+
+
+def export_ride_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and amount per calendar month of each pending subject.
+
+    A summary page for the export: one row per (role, subject, month of
+    ``send_request_time``) with the number of ride rows (duplicates counted) and
+    the sum of their non-null amounts. Rides are counted once per ride, not
+    once per subject row or ownership period. Grouping aggregates partially, so
+    the fleet account's rides cost one row per month and task.
+    """
+    inp = Inputs(spark, data_dir)
+    t = inp.tables
+    parts = []
+    for role, request_join, key in (("client", xp.client_request_join, "clientID"),
+                                    ("driver", xp.driver_request_join, "driverID")):
+        ids = request_join(t, inp.pending_of(role)).select(key).distinct()
+        months = (t.ride.join(ids, key, "left_semi").where(F.col("send_request_time").isNotNull())
+                  .groupBy(F.col(key).alias("subject_id"),
+                           F.substring("send_request_time", 1, 7).alias("month"))
+                  .agg(F.count(F.lit(1)).cast("bigint").alias("rides"),
+                       F.sum("amount").cast("bigint").alias("total_amount")))
+        parts.append(months.select(F.lit(role).alias("role"), "subject_id", "month", "rides",
+                                   "total_amount"))
+    return parts[0].unionByName(parts[1])

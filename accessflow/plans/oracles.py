@@ -361,6 +361,16 @@ FROM p a JOIN p b ON a.driverID = b.driverID
  AND (a.belonging_from, a.belonging_until, a.carID) < (b.belonging_from, b.belonging_until, b.carID)
  AND a.belonging_from <= b.belonging_until AND b.belonging_from <= a.belonging_until
 """
+RIDES_PER_MONTH_SQL = _with("""
+SELECT 'client' AS role, r.clientID AS subject_id, substr(r.send_request_time, 1, 7) AS month,
+       count(*) AS rides, sum(r.amount) AS total_amount
+FROM ride r WHERE r.clientID IN (SELECT clientID FROM csub) AND r.send_request_time IS NOT NULL
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'driver', r.driverID, substr(r.send_request_time, 1, 7), count(*), sum(r.amount)
+FROM ride r WHERE r.driverID IN (SELECT driverID FROM dids) AND r.send_request_time IS NOT NULL
+GROUP BY 1, 2, 3
+""", True)
 TABLE_ROW_COUNTS_SQL = """
 SELECT 'client' AS table_name, count(*) AS "rows" FROM client
 UNION ALL SELECT 'driver', count(*) FROM driver
@@ -445,6 +455,7 @@ ORACLE_SQL: dict[str, str] = {
     "orphan_rides": ORPHAN_IDS_SQL,
     "duplicate_subject_ids": DUPLICATE_IDS_SQL,
     "ownership_overlaps": OVERLAPPING_PERIODS_SQL,
+    "export_ride_months": RIDES_PER_MONTH_SQL,
     "business_tables_setup": TABLE_ROW_COUNTS_SQL,
     "table_load_if_empty": TABLE_ROW_COUNTS_SQL,
     "request_stream_source": STREAM_RECORDS_SQL,

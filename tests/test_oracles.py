@@ -47,6 +47,7 @@ JOBS = {
     "unknown_subject_requests": xj.unknown_subject_requests,
     "role_mismatch_requests": xj.role_mismatch_requests, "orphan_rides": xj.orphan_rides,
     "duplicate_subject_ids": xj.duplicate_subject_ids, "ownership_overlaps": xj.ownership_overlaps,
+    "export_ride_months": xj.export_ride_months,
     "business_tables_setup": tj.business_tables_setup, "table_load_if_empty": tj.table_load_if_empty,
     "request_stream_source": sj.request_stream_source,
     "stream_request_intake": sj.stream_request_intake,
