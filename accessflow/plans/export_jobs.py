@@ -233,6 +233,23 @@ def driver_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fulfil(spark, data_dir, "driver", store)
 
 
+def fulfilment_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scheduled cycle serving both roles, then a second cycle that finds nothing.
+
+    Clients and drivers are fulfilled against one request store; the second
+    cycle sees the completions of the first and writes no delivery. Returns
+    every completion in the store with the role it answered.
+    """
+    store = RequestStore(spark, new_run_dir(spark, "request-store"))
+    for _ in range(2):
+        inp = Inputs(spark, data_dir, store=store)
+        state = inp.state()
+        for role in ("client", "driver"):
+            fulfil_role(spark, inp, role, store, state)
+    answered = Inputs(spark, data_dir).state().select("rowkey", "role")
+    return store.completions().join(answered, "rowkey").select("rowkey", "role", "status")
+
+
 def fulfilment_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A client fulfilment stopped before its completions, then run again."""
     store = RequestStore(spark, new_run_dir(spark, "request-store"))

@@ -251,6 +251,11 @@ DRIVER_COMPLETIONS_SQL = _with("""
 SELECT rowkey, 'completed' AS status FROM pending
 WHERE role = 'driver' AND rowkey IN (SELECT driverID FROM dexp WHERE email IS NOT NULL)
 """, True)
+BOTH_ROLES_COMPLETIONS_SQL = _with("""
+SELECT rowkey, role, 'completed' AS status FROM pending
+WHERE (role = 'client' AND rowkey IN (SELECT clientID FROM cexp WHERE email IS NOT NULL))
+   OR (role = 'driver' AND rowkey IN (SELECT driverID FROM dexp WHERE email IS NOT NULL))
+""", True)
 DRIVER_DELIVERY_MANIFEST_SQL = _with("""
 SELECT driverID, email, count(*) AS "rows", count(cars_carID) AS rides_with_car
 FROM dexp WHERE email IS NOT NULL GROUP BY 1, 2
@@ -438,6 +443,7 @@ ORACLE_SQL: dict[str, str] = {
     "client_fulfilment": CLIENT_COMPLETIONS_SQL,
     "fulfilment_resume": CLIENT_COMPLETIONS_SQL,
     "driver_fulfilment": DRIVER_COMPLETIONS_SQL,
+    "fulfilment_cycle": BOTH_ROLES_COMPLETIONS_SQL,
     "delivery_manifest": DRIVER_DELIVERY_MANIFEST_SQL,
     "export_delivery_files": CLIENT_DELIVERED_RECORDS_SQL,
     "export_rows_per_subject": EXPORT_SIZES_SQL,

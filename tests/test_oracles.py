@@ -36,6 +36,7 @@ JOBS = {
     "export_recipients": xj.export_recipients, "recipient_names": xj.recipient_names,
     "completion_markers": xj.completion_markers, "client_fulfilment": xj.client_fulfilment,
     "fulfilment_resume": xj.fulfilment_resume, "driver_fulfilment": xj.driver_fulfilment,
+    "fulfilment_cycle": xj.fulfilment_cycle,
     "delivery_manifest": xj.delivery_manifest, "export_delivery_files": xj.export_delivery_files,
     "export_rows_per_subject": xj.export_rows_per_subject, "largest_exports": xj.largest_exports,
     "export_row_multiplication": xj.export_row_multiplication,
