@@ -86,5 +86,6 @@ def test_hourly_counts_keep_late_records(spark):
     got = si.read_latest_values(spark, out, ["window_start", "role"], ["requests"],
                                 "window_start TIMESTAMP, role STRING, requests BIGINT")
     want = (intake.request_validate(df)
-            .groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "role").count())
+            .groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "role")
+            .agg(F.count(F.lit(1)).alias("requests")))
     assert normalized_rows(got.collect()) == normalized_rows(want.select(*got.columns).collect())
