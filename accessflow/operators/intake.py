@@ -21,7 +21,7 @@ def rows_where(df: DataFrame, condition: Column) -> DataFrame:
 
     A plain ``where`` on a parsed column is pushed below the projections that
     compute it, and the optimizer then copies the whole parse into the
-    predicate once per reference. Exploding a one-element array that is null
+    predicate once per use. Exploding a one-element array that is null
     when the condition fails selects the same rows without moving the
     condition, so the parse runs once per record.
     """

@@ -95,7 +95,7 @@ def read_latest_values(spark: SparkSession, path: str, keys: list[str], values:
 
 def reject_counts(source: DataFrame) -> DataFrame:
     """Running counts of rejected records per reason, each position once."""
-    rejects = intake.classify(deduplicated(source)).where(F.col("reason").isNotNull())
+    rejects = intake.rows_where(intake.classify(deduplicated(source)), F.col("reason").isNotNull())
     return rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -104,7 +104,7 @@ def requests_per_hour(source: DataFrame) -> DataFrame:
 
     No watermark: a late record still counts in its own hour, however late.
     """
-    accepted = intake.classify(deduplicated(source)).where(F.col("reason").isNull())
+    accepted = intake.rows_where(intake.classify(deduplicated(source)), F.col("reason").isNull())
     return (accepted.groupBy(utc_hour_start(F.col("timestamp")).alias("window_start"), "role")
             .agg(F.count(F.lit(1)).alias("requests")))
 
@@ -153,3 +153,95 @@ def _carried_maxima(spark: SparkSession, carried_path: str) -> DataFrame | None:
                           "batch_id BIGINT").parquet(carried_path)
     return t.groupBy("topic", "partition").agg(F.max("max_ts").alias("carried_max"),
                                                F.max("max_offset").alias("carried_offset"))
+
+
+# --- incremental backlog ----------------------------------------------------------
+
+_DELTA_SCHEMA = "role STRING, delta BIGINT"
+_KEY_STATE_SCHEMA = "ts BIGINT, part INT, off BIGINT, role STRING, pending BOOLEAN"
+_SERVED = ("client", "driver")
+
+
+def pending_deltas(source: DataFrame, status_updates: DataFrame) -> DataFrame:
+    """Changes of the number of pending requests per role, as records stream in.
+
+    Each key's latest request lives in the streaming state store (one small row
+    per key); a key's pending flag also honours its latest status write, read
+    from ``status_updates`` as it stands. Only changed keys produce rows.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    served = _SERVED
+
+    # Defined here so that it is shipped to the Python workers by value.
+    def transitions(key, batches, key_state):
+        """Per row key: keep the latest request and emit +1/-1 when its pending flag changes."""
+        import pandas as pd
+
+        frames = [b for b in batches if not b.empty]
+        old = key_state.get if key_state.exists else None
+        best = None
+        if frames:
+            rows = pd.concat(frames).sort_values(["ts", "part", "off"])
+            best = rows.iloc[-1]
+        if best is None or (old is not None and (old[0], old[1], old[2]) >= (
+                int(best["ts"]), int(best["part"]), int(best["off"]))):
+            yield pd.DataFrame({"role": [], "delta": []}).astype({"delta": "int64"})
+            return
+        written = best["written_at"]
+        closed = written is not None and not pd.isna(written) and int(written) >= int(best["ts"])
+        pending = bool(best["status"] == "new" and best["role"] in served and not closed)
+        deltas = []
+        if old is not None and old[4]:
+            deltas.append((old[3], -1))
+        if pending:
+            deltas.append((best["role"], 1))
+        key_state.update((int(best["ts"]), int(best["part"]), int(best["off"]),
+                          None if pd.isna(best["role"]) else best["role"], pending))
+        yield pd.DataFrame(deltas, columns=["role", "delta"]).astype({"delta": "int64"})
+
+    accepted = intake.rows_where(intake.classify(source), F.col("reason").isNull())
+    latest_write = status_updates.groupBy("rowkey").agg(
+        F.unix_micros(F.max("written_at")).alias("written_at"))
+    rows = (accepted.select(F.col("customerId").alias("rowkey"), "role", "status",
+                            F.unix_micros("timestamp").alias("ts"),
+                            F.col("partition").alias("part"), F.col("offset").alias("off"))
+            .join(latest_write, "rowkey", "left"))
+    return rows.groupBy("rowkey").applyInPandasWithState(
+        transitions, _DELTA_SCHEMA, _KEY_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def start_backlog_totals(deltas: DataFrame, path: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Fold each batch's deltas into running totals per served role.
+
+    Totals of batch ``b`` are the totals of the latest earlier batch plus the
+    deltas of ``b``, so a replayed batch writes the same totals again.
+    """
+    spark = deltas.sparkSession
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.groupBy("role").agg(F.sum("delta").alias("d"))
+        served = spark.createDataFrame([(r,) for r in _SERVED], "role STRING")
+        previous = _latest_totals_before(spark, path, batch_id)
+        totals = (served.join(previous, "role", "left").join(changes, "role", "left")
+                  .select("role", (F.coalesce("pending", F.lit(0)) + F.coalesce("d", F.lit(0)))
+                          .cast("bigint").alias("pending"),
+                          F.lit(batch_id).cast("bigint").alias("batch_id")))
+        totals.write.mode("append").parquet(path)
+
+    return (deltas.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def _latest_totals_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    schema = "role STRING, pending BIGINT, batch_id BIGINT"
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return spark.createDataFrame([], "role STRING, pending BIGINT")
+    earlier = spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+    latest = F.max(F.struct("batch_id", "pending")).alias("v")
+    return earlier.groupBy("role").agg(latest).select("role", F.col("v.pending").alias("pending"))

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessflow.operators.state import pending_request_count, pending_requests, request_state
+from accessflow.operators.state import request_state
 from accessflow.plans import export_jobs
 from accessflow.plans.inputs import Inputs
 from accessflow.session import new_run_dir
@@ -76,22 +76,12 @@ def stream_requests_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open requests per role, recounted after every intake batch."""
+    """Open requests per served role, maintained incrementally as records stream in."""
     run = new_run_dir(spark, "stream-backlog")
-    store = RequestStore(spark, os.path.join(run, "store"))
-    counts = os.path.join(run, "counts")
-    status_updates = read_status_updates(spark, data_dir)
-
-    def recount(_batch: DataFrame, batch_id: int) -> None:
-        state = request_state(store.request_rows(), store.writes(status_updates))
-        (pending_request_count(pending_requests(state))
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(counts))
-
-    si.run_until_caught_up(si.start_intake(_source(spark, data_dir), store,
-                                           os.path.join(run, "checkpoint"), si.AVAILABLE_NOW,
-                                           after_batch=recount))
-    return si.read_latest_values(spark, counts, ["role"], ["pending"], "role STRING, pending BIGINT")
+    totals = os.path.join(run, "totals")
+    deltas = si.pending_deltas(_source(spark, data_dir), read_status_updates(spark, data_dir))
+    si.run_until_caught_up(si.start_backlog_totals(deltas, totals, os.path.join(run, "checkpoint")))
+    return si.read_latest_values(spark, totals, ["role"], ["pending"], "role STRING, pending BIGINT")
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
