@@ -1,18 +1,20 @@
-"""Year buckets that turn a range condition on strings into an equi-join key.
+"""Month buckets that turn a range condition on strings into an equi-join key.
 
 Joining rides to ownership periods with ``from <= start <= until`` has only the
 driver id as an equality. For an account with many periods every ride would be
 compared with every period of that account. Adding a bucket to the join key cuts
-that down: a ride goes to the bucket of its year and a period is repeated in each
-year it spans. The exact condition is still applied after the join, so buckets
-only prune candidates and never change the result.
-
-For string comparison (by code point) the year is the 4-character prefix. The
-prefix is monotone: ``a <= b`` implies ``prefix(a) <= prefix(b)``. A ride with a
-4-digit prefix ``y`` can therefore only match a period whose bounds satisfy
-``prefix(from) <= y <= prefix(until)``. Those ``y`` are an interval of integers,
-computed below by counting 4-digit strings below a bound. Rides whose prefix is
-not four digits go to the catch-all bucket ``-1``, which every period also joins.
+that down: a ride goes to the bucket of its month and a period is repeated in
+each month it spans. The exact condition is still applied after the join, so
+buckets only prune candidates and never change the result.
+
+For string comparison (by code point) the month is the 7-character prefix
+``yyyy-MM``. A prefix is monotone: ``a <= b`` implies ``prefix(a) <= prefix(b)``.
+A ride whose prefix is a month string ``m`` can therefore only match a period
+whose bounds satisfy ``prefix(from) <= m <= prefix(until)``. Month strings sort
+like the number ``yyyy * 100 + MM``, so those ``m`` are an interval of numbers,
+found below by counting the month-shaped strings that sort below a bound. Rides
+whose prefix is not a month (month 01 to 12) go to the catch-all bucket ``-1``,
+which every period also joins.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from pyspark.sql import functions as F
 
 OTHER_BUCKET = -1
 
+# Shape of a bucket key: D is any digit, other characters stand for themselves.
+MONTH_SHAPE = "DDDD-DD"
+_MONTH_RE = "^[0-9]{4}-(0[1-9]|1[0-2])$"
+
 
 def _char(text: Column, index: int) -> Column:
     return F.substring(text, index + 1, 1)
@@ -39,47 +45,66 @@ def _is_digit(ch: Column) -> Column:
     return (ch >= "0") & (ch <= "9") & (F.length(ch) == 1)
 
 
-def year_strings_below(text: Column) -> Column:
-    """Number of 4-digit strings that sort strictly below the prefix of ``text``."""
-    prefix = F.substring(text, 1, 4)
+def shaped_strings_below(text: Column, shape: str = MONTH_SHAPE) -> Column:
+    """Number of strings of ``shape`` that sort strictly below the prefix of ``text``.
+
+    Walk the prefix: at a digit position every smaller digit adds all strings
+    that complete it; at a fixed character a larger character adds all
+    completions and ends the walk, as does any mismatch.
+    """
+    prefix = F.substring(text, 1, len(shape))
     total = F.lit(0)
-    all_digits_so_far = F.lit(True)
-    for i in range(4):
+    alive = F.lit(True)
+    for i, kind in enumerate(shape):
         ch = _char(prefix, i)
-        total = total + F.when(all_digits_so_far, _digits_below(ch) * (10 ** (3 - i))).otherwise(0)
-        all_digits_so_far = all_digits_so_far & _is_digit(ch)
+        completions = 10 ** shape[i + 1:].count("D")
+        if kind == "D":
+            total = total + F.when(alive, _digits_below(ch) * completions).otherwise(0)
+            alive = alive & _is_digit(ch)
+        else:
+            total = total + F.when(alive & (ch > kind), completions).otherwise(0)
+            alive = alive & (ch == kind)
     return total
 
 
-def year_strings_up_to(text: Column) -> Column:
-    """Number of 4-digit strings that sort at or below the prefix of ``text``."""
-    prefix = F.substring(text, 1, 4)
-    exact = F.regexp_like(prefix, F.lit("^[0-9]{4}$"))
-    return year_strings_below(text) + F.when(exact, 1).otherwise(0)
+def shaped_strings_up_to(text: Column, shape: str = MONTH_SHAPE) -> Column:
+    """Number of strings of ``shape`` that sort at or below the prefix of ``text``."""
+    prefix = F.substring(text, 1, len(shape))
+    exact = F.regexp_like(prefix, F.lit("^" + "".join("[0-9]" if k == "D" else k for k in shape) + "$"))
+    return shaped_strings_below(text, shape) + F.when(exact, 1).otherwise(0)
 
 
-def string_year_bucket(moment: Column) -> Column:
-    """Bucket of a time string: its 4-digit year prefix, ``-1`` otherwise, null for null."""
-    prefix = F.substring(moment, 1, 4)
+def string_month_bucket(moment: Column) -> Column:
+    """Bucket of a time string: ``yyyy*100+MM`` of a month prefix, ``-1`` otherwise, null for null."""
+    prefix = F.substring(moment, 1, 7)
+    number = F.substring(prefix, 1, 4).cast("int") * 100 + F.substring(prefix, 6, 2).cast("int")
     return (F.when(moment.isNull(), F.lit(None).cast("int"))
-            .when(F.regexp_like(prefix, F.lit("^[0-9]{4}$")), prefix.cast("int"))
+            .when(F.regexp_like(prefix, F.lit(_MONTH_RE)), number)
             .otherwise(F.lit(OTHER_BUCKET)))
 
 
+def _months_between(low: Column, high: Column) -> Column:
+    """The month numbers ``yyyy*100+MM`` (MM from 1 to 12) within ``[low, high]``."""
+    years = F.sequence(F.floor(low / 100).cast("int"), F.floor(high / 100).cast("int"))
+    months = F.flatten(F.transform(years, lambda y: F.transform(
+        F.sequence(F.lit(1), F.lit(12)), lambda m: y * 100 + m)))
+    return F.filter(months, lambda x: (x >= low) & (x <= high))
+
+
 def string_period_buckets(start: Column, end: Column) -> Column:
     """All buckets a period ``[start, end]`` (string bounds) can meet a ride in."""
-    low = year_strings_below(start)
-    high = year_strings_up_to(end) - 1
-    years = F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
-    return F.array_union(F.array(F.lit(OTHER_BUCKET)), years)
+    low = shaped_strings_below(start)
+    high = shaped_strings_up_to(end) - 1
+    months = F.when(low <= high, _months_between(low, high)).otherwise(F.array().cast("array<int>"))
+    return F.array_union(F.array(F.lit(OTHER_BUCKET)), months)
 
 
-def date_year_bucket(day: Column) -> Column:
-    """Bucket of a date: its year (dates compare chronologically)."""
-    return F.year(day)
+def date_month_bucket(day: Column) -> Column:
+    """Bucket of a date: ``yyyy*100+MM`` (dates compare chronologically)."""
+    return F.year(day) * 100 + F.month(day)
 
 
 def date_period_buckets(start: Column, end: Column) -> Column:
-    """All year buckets of a date period ``[start, end]``; empty when reversed."""
-    return F.when(start <= end, F.sequence(F.year(start), F.year(end))).otherwise(
-        F.array().cast("array<int>"))
+    """All month buckets of a date period ``[start, end]``; empty when reversed."""
+    return F.when(start <= end, _months_between(date_month_bucket(start), date_month_bucket(end))) \
+        .otherwise(F.array().cast("array<int>"))

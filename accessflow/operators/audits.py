@@ -41,10 +41,10 @@ def duplicate_ids(subjects: DataFrame, key: str, role: str) -> DataFrame:
 def overlapping_periods(mapping: DataFrame) -> DataFrame:
     """Pairs of distinct ownership periods of one driver whose closed ranges meet.
 
-    Periods are repeated into the year buckets they span and paired only within
-    a (driver, bucket); a pair is kept only in the bucket of the later start,
-    which both periods contain, so each pair appears once and periods that are
-    years apart are never compared.
+    Periods are repeated into the month buckets they span and paired only
+    within a (driver, bucket); a pair is kept only in the bucket of the later
+    start, which both periods contain, so each pair appears once and periods
+    that are months apart are never compared.
     """
     periods = (mapping.where(F.col("belonging_from").isNotNull()
                              & F.col("belonging_until").isNotNull()
@@ -61,7 +61,7 @@ def overlapping_periods(mapping: DataFrame) -> DataFrame:
                < F.struct("belonging_from_b", "belonging_until_b", "carID_b"))
             & (F.col("belonging_from_a") <= F.col("belonging_until_b"))
             & (F.col("belonging_from_b") <= F.col("belonging_until_a"))
-            & (F.col("bucket_a") == buckets.string_year_bucket(later_start)))
+            & (F.col("bucket_a") == buckets.string_month_bucket(later_start)))
     return a.join(b, cond).select(
         F.col("driverID_a").alias("driverID"),
         F.col("carID_a").alias("car_a"), F.col("belonging_from_a").alias("from_a"),

@@ -118,7 +118,7 @@ def _as_date(text: Column) -> Column:
 
 
 def _period_side(compare: str, start: Column, end: Column) -> tuple[Column, Column]:
-    """Year buckets a period spans, and whether it can match anything at all."""
+    """Month buckets a period spans, and whether it can match anything at all."""
     if compare == "string":
         usable = start.isNotNull() & end.isNotNull() & (start <= end)
         return buckets.string_period_buckets(start, end), usable
@@ -131,9 +131,9 @@ def _period_side(compare: str, start: Column, end: Column) -> tuple[Column, Colu
 def _row_side(compare: str, moment: Column, start: Column, end: Column) -> tuple[Column, Column]:
     """The exact match condition and the bucket of the row's moment."""
     if compare == "string":
-        return (start <= moment) & (moment <= end), buckets.string_year_bucket(moment)
+        return (start <= moment) & (moment <= end), buckets.string_month_bucket(moment)
     day = _as_date(F.substring(moment, 1, 10))
-    return (_as_date(start) <= day) & (day <= _as_date(end)), buckets.date_year_bucket(day)
+    return (_as_date(start) <= day) & (day <= _as_date(end)), buckets.date_month_bucket(day)
 
 
 def attach_periods(rows: DataFrame, periods: DataFrame, key: str = "driverID",
@@ -147,8 +147,8 @@ def attach_periods(rows: DataFrame, periods: DataFrame, key: str = "driverID",
     Overlapping or repeated periods multiply rows; no match gives nulls. This
     is a range join, not an as-of join.
 
-    Periods are repeated into every year bucket they span and the join key is
-    ``(key, bucket)``, so each ride meets only periods of its own year; the
+    Periods are repeated into every month bucket they span and the join key is
+    ``(key, bucket)``, so each ride meets only periods of its own month; the
     exact condition is applied on top.
     """
     p = periods.select(F.col(key).alias("_p_key"), *[F.col(c).alias(f"_p_{c}") for c in PERIOD_COLUMNS])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import random
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from accessflow.operators.export import attach_periods
 
 # Made-up time strings, including malformed ones, to exercise the buckets.
 ODD_TIMES = ["2019-05-01 10:00:00", "2019-12-31 23:59:59", "2020-01-01", "2020-01-01 00:00:00",
+             "2019-13-01", "2019-00-10", "2019-1-5", "2019-05", "2019-05-3", "2020-02",
              "2021-06-30T08:00:00", "0999-01-01", "9999-12-31", "19/05/2020", "2a19-01-01", "",
              " 2020-01-01", "2020", "202", "x", "2024-02-29 12:00:00", "2019-05-01", None]
 
@@ -41,16 +43,17 @@ def test_string_buckets_match_brute_force(spark):
     assert got == brute_force(rows, periods)
 
 
-def test_year_rank_counts_four_digit_strings(spark):
-    probes = ["0000", "0999", "2019-01", "20", "2", "", "a", "/", "99999", "2019", "20x9", "9999z"]
+def test_month_rank_counts_month_shaped_strings(spark):
+    probes = ["0000-00", "2019-01-15", "2019-1", "2019", "2019-", "2019-13", "2019/01", "20", "",
+              "a", "/", "9999-99x", "2019-0a", "2019-00", "2024-12-31", " 2019-01", "2019-12"]
     df = spark.createDataFrame([(p,) for p in probes], "p string").select(
-        "p", buckets.year_strings_below(F.col("p")).alias("below"),
-        buckets.year_strings_up_to(F.col("p")).alias("upto"))
-    years = [f"{y:04d}" for y in range(10000)]
+        "p", buckets.shaped_strings_below(F.col("p")).alias("below"),
+        buckets.shaped_strings_up_to(F.col("p")).alias("upto"))
+    shaped = [f"{y:04d}-{m:02d}" for y in range(10000) for m in range(100)]
     for r in df.collect():
-        prefix = r["p"][:4]
-        assert r["below"] == sum(1 for y in years if y < prefix), r["p"]
-        assert r["upto"] == sum(1 for y in years if y <= prefix), r["p"]
+        prefix = r["p"][:7]
+        assert r["below"] == bisect.bisect_left(shaped, prefix), r["p"]
+        assert r["upto"] == bisect.bisect_right(shaped, prefix), r["p"]
 
 
 def test_date_comparison_matches_last_day(spark):
