@@ -136,6 +136,15 @@ def _row_side(compare: str, moment: Column, start: Column, end: Column) -> tuple
     return (_as_date(start) <= day) & (day <= _as_date(end)), buckets.date_month_bucket(day)
 
 
+_SALT_SPREAD = 1024
+
+
+def _unmatchable_bucket(rows: DataFrame) -> Column:
+    """A negative number below -1 derived from the row, for rows that cannot match."""
+    return (F.lit(-2) - F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]),
+                               F.lit(_SALT_SPREAD))).cast("int")
+
+
 def attach_periods(rows: DataFrame, periods: DataFrame, key: str = "driverID",
                    moment: str = "ride_start_time", compare: str = "string") -> DataFrame:
     """Left join each row to the periods of its ``key`` that contain ``moment``.
@@ -156,7 +165,9 @@ def attach_periods(rows: DataFrame, periods: DataFrame, key: str = "driverID",
     p = p.where(usable).select("*", F.explode(spans).alias("_p_bucket"))
     cond, row_bucket = _row_side(compare, F.col(moment), F.col("_p_belonging_from"),
                                  F.col("_p_belonging_until"))
-    left = rows.withColumn("_r_bucket", row_bucket)
+    # Rows without a usable moment cannot match; a salted bucket below any
+    # period's buckets spreads them instead of sending them all to one reducer.
+    left = rows.withColumn("_r_bucket", F.coalesce(row_bucket, _unmatchable_bucket(rows)))
     joined = left.join(
         p, (F.col(key) == F.col("_p_key")) & (F.col("_r_bucket") == F.col("_p_bucket")) & cond,
         "left")
@@ -170,8 +181,12 @@ def attach_cars(rows: DataFrame, cars: DataFrame, car_key: str = "carID") -> Dat
     id gives null car columns, so ``carID`` and ``cars_carID`` then differ.
     """
     c = cars.select(F.col("carID").alias("cars_carID"), *CAR_COLUMNS)
-    return rows.join(c, F.col(car_key) == F.col("cars_carID"), "left").select(
-        *rows.columns, "cars_carID", *CAR_COLUMNS)
+    # Rows without a car id cannot match; they join on a salted stand-in (and
+    # a condition that rejects it) so they spread over reducers.
+    salt = F.concat(F.lit("\u0000"), _unmatchable_bucket(rows).cast("string"))
+    left = rows.withColumn("_car_key", F.coalesce(F.col(car_key), salt))
+    cond = (F.col("_car_key") == F.col("cars_carID")) & F.col(car_key).isNotNull()
+    return left.join(c, cond, "left").select(*rows.columns, "cars_carID", *CAR_COLUMNS)
 
 
 def strip_contact(export: DataFrame, contact: Sequence[str] = CONTACT_COLUMNS) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessflow.operators import export as ex
+from accessflow.operators.state import pending_requests, rename_key
 from accessflow.session import cut_lineage
 from accessflow.sources.tables import BusinessTables
 
@@ -80,3 +81,19 @@ def driver_car_history(t: BusinessTables, pending_drivers: DataFrame) -> DataFra
     cars = t.cars.select(F.col("carID").alias("_car"), *ex.CAR_COLUMNS)
     return (periods.join(cars, F.col("carID") == F.col("_car"), "left")
             .select("driverID", "carID", "belonging_from", "belonging_until", *ex.CAR_COLUMNS))
+
+
+def export_from_spec(spec: ex.ExportSpec, t: BusinessTables, state: DataFrame) -> DataFrame:
+    """Run a whole export spec as written: filter, key rename, start table, join chain.
+
+    The spec's request filter applies to the latest row per key; its subject
+    table is matched on the renamed key; the start columns (``None`` for all)
+    and every configured join follow in order.
+    """
+    pending = rename_key(pending_requests(state, spec.request_filter), spec.key)
+    subjects = t.by_name()[spec.subject_table].alias(spec.subject_table)
+    start = subjects.join(pending.select(spec.key, *ex.REQUEST_COLUMNS), spec.key, "inner")
+    start = start.select(*(spec.subject_columns or
+                           [spec.key, *[c for c in subjects.columns if c != spec.key],
+                            *ex.REQUEST_COLUMNS]))
+    return ex.run_join_chain(start, spec.subject_table, t.by_name(), spec.steps)

@@ -43,9 +43,6 @@ class Inputs:
                                      cars=loaded.cars,
                                      driver_cars_mapping=loaded.driver_cars_mapping)
 
-    def table(self, name: str) -> DataFrame:
-        return self.tables.by_name()[name]
-
     def accepted(self, distinct: bool = True) -> DataFrame:
         """Accepted messages (position, record time, four fields)."""
         return intake.accepted_messages(self.messages, distinct=distinct)

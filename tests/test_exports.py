@@ -126,3 +126,13 @@ def test_sf0001_exports_through_inputs(spark, sf001):
     chained = ex.run_join_chain(xp.client_request_join(inp.tables, inp.pending_of("client")),
                                 "client", inp.tables.by_name(), CLIENT_SPEC.steps)
     assert bag(client) == bag(chained)
+
+
+def test_whole_spec_equals_tuned_exports(spark, sf001):
+    inp = Inputs(spark, sf001)
+    state = inp.state()
+    for spec, tuned in ((CLIENT_SPEC, xp.client_export), (DRIVER_SPEC, xp.driver_export)):
+        by_spec = xp.export_from_spec(spec, inp.tables, state)
+        fast = tuned(inp.tables, inp.pending_of(spec.role))
+        assert by_spec.columns == fast.columns
+        assert bag(by_spec) == bag(fast)
