@@ -19,7 +19,7 @@ which every period also joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OTHER_BUCKET = -1
@@ -83,20 +83,23 @@ def string_month_bucket(moment: Column) -> Column:
             .otherwise(F.lit(OTHER_BUCKET)))
 
 
-def _months_between(low: Column, high: Column) -> Column:
-    """The month numbers ``yyyy*100+MM`` (MM from 1 to 12) within ``[low, high]``."""
-    years = F.sequence(F.floor(low / 100).cast("int"), F.floor(high / 100).cast("int"))
-    months = F.flatten(F.transform(years, lambda y: F.transform(
-        F.sequence(F.lit(1), F.lit(12)), lambda m: y * 100 + m)))
-    return F.filter(months, lambda x: (x >= low) & (x <= high))
+def _first_month_at_or_after(rank: Column) -> Column:
+    """Month index (``year*12 + month - 1``) of the first real month at or after a rank."""
+    year, month = F.floor(rank / 100), F.pmod(rank, F.lit(100))
+    return (F.when(month < 1, year * 12).when(month > 12, (year + 1) * 12)
+            .otherwise(year * 12 + month - 1))
 
 
-def string_period_buckets(start: Column, end: Column) -> Column:
-    """All buckets a period ``[start, end]`` (string bounds) can meet a ride in."""
-    low = shaped_strings_below(start)
-    high = shaped_strings_up_to(end) - 1
-    months = F.when(low <= high, _months_between(low, high)).otherwise(F.array().cast("array<int>"))
-    return F.array_union(F.array(F.lit(OTHER_BUCKET)), months)
+def _last_month_at_or_before(rank: Column) -> Column:
+    """Month index of the last real month at or before a rank."""
+    year, month = F.floor(rank / 100), F.pmod(rank, F.lit(100))
+    return (F.when(month < 1, year * 12 - 1).when(month > 12, year * 12 + 11)
+            .otherwise(year * 12 + month - 1))
+
+
+def string_period_ranks(start: Column, end: Column) -> tuple[Column, Column]:
+    """Ranks among month-shaped strings of the lowest and highest prefix a period covers."""
+    return shaped_strings_below(start), shaped_strings_up_to(end) - 1
 
 
 def date_month_bucket(day: Column) -> Column:
@@ -104,7 +107,30 @@ def date_month_bucket(day: Column) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def date_period_buckets(start: Column, end: Column) -> Column:
-    """All month buckets of a date period ``[start, end]``; empty when reversed."""
-    return F.when(start <= end, _months_between(date_month_bucket(start), date_month_bucket(end))) \
-        .otherwise(F.array().cast("array<int>"))
+def date_period_ranks(start: Column, end: Column) -> tuple[Column, Column]:
+    """Ranks ``yyyy*100+MM`` of the first and last month of a date period."""
+    return date_month_bucket(start), F.when(start <= end, date_month_bucket(end)).otherwise(-1)
+
+
+def with_period_buckets(periods: DataFrame, ranks: tuple[Column, Column], name: str,
+                        catch_all: bool) -> DataFrame:
+    """One row per period and month bucket it spans (plus ``-1`` when ``catch_all``).
+
+    Ranks and month bounds are computed in successive projections, so every
+    expression is evaluated once per period and stays small. The month indexes
+    are exploded as a plain sequence and turned into bucket numbers afterwards.
+    """
+    low, high = ranks
+    staged = (periods.withColumn("_low_rank", low).withColumn("_high_rank", high)
+              .withColumn("_first_month", _first_month_at_or_after(F.col("_low_rank")).cast("int"))
+              .withColumn("_last_month", _last_month_at_or_before(F.col("_high_rank")).cast("int")))
+    first, last = F.col("_first_month"), F.col("_last_month")
+    indexes = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    if catch_all:
+        indexes = F.concat(F.array(F.lit(None).cast("int")), indexes)
+    index = F.col("_month_index")
+    bucket = F.when(index.isNull(), F.lit(OTHER_BUCKET)).otherwise(
+        F.floor(index / 12).cast("int") * 100 + F.pmod(index, F.lit(12)) + 1)
+    return (staged.select("*", F.explode(indexes).alias("_month_index"))
+            .withColumn(name, bucket)
+            .drop("_low_rank", "_high_rank", "_first_month", "_last_month", "_month_index"))

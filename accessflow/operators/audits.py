@@ -50,9 +50,9 @@ def overlapping_periods(mapping: DataFrame) -> DataFrame:
                              & F.col("belonging_until").isNotNull()
                              & (F.col("belonging_from") <= F.col("belonging_until")))
                .select("driverID", "carID", "belonging_from", "belonging_until").distinct())
-    spans = periods.select(
-        "*", F.explode(buckets.string_period_buckets(
-            F.col("belonging_from"), F.col("belonging_until"))).alias("bucket"))
+    spans = buckets.with_period_buckets(
+        periods, buckets.string_period_ranks(F.col("belonging_from"), F.col("belonging_until")),
+        "bucket", catch_all=True)
     a = spans.select(*[F.col(c).alias(f"{c}_a") for c in spans.columns])
     b = spans.select(*[F.col(c).alias(f"{c}_b") for c in spans.columns])
     later_start = F.greatest(F.col("belonging_from_a"), F.col("belonging_from_b"))

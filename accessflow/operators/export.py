@@ -117,14 +117,14 @@ def _as_date(text: Column) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
-def _period_side(compare: str, start: Column, end: Column) -> tuple[Column, Column]:
-    """Month buckets a period spans, and whether it can match anything at all."""
+def _period_bounds(compare: str, start: Column, end: Column) -> tuple[tuple[Column, Column], Column]:
+    """Month bounds a period spans, and whether it can match anything at all."""
     if compare == "string":
         usable = start.isNotNull() & end.isNotNull() & (start <= end)
-        return buckets.string_period_buckets(start, end), usable
+        return buckets.string_period_ranks(start, end), usable
     if compare == "date":
         lo, hi = _as_date(start), _as_date(end)
-        return buckets.date_period_buckets(lo, hi), lo.isNotNull() & hi.isNotNull() & (lo <= hi)
+        return buckets.date_period_ranks(lo, hi), lo.isNotNull() & hi.isNotNull() & (lo <= hi)
     raise ValueError(f"unknown period comparison {compare!r}")
 
 
@@ -161,8 +161,9 @@ def attach_periods(rows: DataFrame, periods: DataFrame, key: str = "driverID",
     exact condition is applied on top.
     """
     p = periods.select(F.col(key).alias("_p_key"), *[F.col(c).alias(f"_p_{c}") for c in PERIOD_COLUMNS])
-    spans, usable = _period_side(compare, F.col("_p_belonging_from"), F.col("_p_belonging_until"))
-    p = p.where(usable).select("*", F.explode(spans).alias("_p_bucket"))
+    bounds, usable = _period_bounds(compare, F.col("_p_belonging_from"), F.col("_p_belonging_until"))
+    p = buckets.with_period_buckets(p.where(usable), bounds, "_p_bucket",
+                                    catch_all=compare == "string")
     cond, row_bucket = _row_side(compare, F.col(moment), F.col("_p_belonging_from"),
                                  F.col("_p_belonging_until"))
     # Rows without a usable moment cannot match; a salted bucket below any
