@@ -17,13 +17,18 @@ class Inputs:
 
     ``store`` adds the completions written by this library's fulfilment to the
     external status writes, so that a request answered here is no longer
-    pending for later runs.
+    pending for later runs. With ``requests_from_store`` the requests are read
+    from the store the intake wrote (one row per key and batch) instead of
+    parsing the whole message log again, which is how scheduled exports run
+    next to a continuous intake.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store: RequestStore | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, store: RequestStore | None = None,
+                 requests_from_store: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.store = store
+        self.requests_from_store = requests_from_store and store is not None
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -49,6 +54,8 @@ class Inputs:
 
     def request_rows(self) -> DataFrame:
         """Keyed accepted messages in the state layout; copies need no removal."""
+        if self.requests_from_store:
+            return self.store.request_rows()
         return state.request_rows(intake.request_keying(self.accepted(distinct=False)))
 
     def writes(self) -> DataFrame:

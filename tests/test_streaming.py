@@ -89,3 +89,16 @@ def test_hourly_counts_keep_late_records(spark):
             .groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "role")
             .agg(F.count(F.lit(1)).alias("requests")))
     assert normalized_rows(got.collect()) == normalized_rows(want.select(*got.columns).collect())
+
+
+def test_exports_can_read_requests_from_the_intake_store(spark, sf001):
+    from accessflow.plans import exports as xp
+    from accessflow.plans.inputs import Inputs
+
+    store = RequestStore(spark, new_run_dir(spark, "test-store-read"))
+    raw = Inputs(spark, sf001)
+    run_batch_intake(raw.messages, store)
+    stored = Inputs(spark, sf001, store=store, requests_from_store=True)
+    a = xp.client_export(raw.tables, raw.pending_of("client"))
+    b = xp.client_export(stored.tables, stored.pending_of("client"))
+    assert normalized_rows(a.collect()) == normalized_rows(b.collect())
