@@ -41,10 +41,11 @@ def duplicate_ids(subjects: DataFrame, key: str, role: str) -> DataFrame:
 def overlapping_periods(mapping: DataFrame) -> DataFrame:
     """Pairs of distinct ownership periods of one driver whose closed ranges meet.
 
-    Periods are repeated into the month buckets they span and paired only
-    within a (driver, bucket); a pair is kept only in the bucket of the later
-    start, which both periods contain, so each pair appears once and periods
-    that are months apart are never compared.
+    Order a pair by (from, until, carID): ``a`` first. Since ``a`` starts no
+    later than ``b``, the ranges meet exactly when ``b`` starts within ``a``.
+    So ``a`` is repeated into the month buckets it spans and ``b`` goes only to
+    the bucket of its start: every pair is looked at once, in one bucket, and
+    periods that are months apart are never compared.
     """
     periods = (mapping.where(F.col("belonging_from").isNotNull()
                              & F.col("belonging_until").isNotNull()
@@ -54,14 +55,12 @@ def overlapping_periods(mapping: DataFrame) -> DataFrame:
         periods, buckets.string_period_ranks(F.col("belonging_from"), F.col("belonging_until")),
         "bucket", catch_all=True)
     a = spans.select(*[F.col(c).alias(f"{c}_a") for c in spans.columns])
-    b = spans.select(*[F.col(c).alias(f"{c}_b") for c in spans.columns])
-    later_start = F.greatest(F.col("belonging_from_a"), F.col("belonging_from_b"))
+    b = periods.select(*[F.col(c).alias(f"{c}_b") for c in periods.columns],
+                       buckets.string_month_bucket(F.col("belonging_from")).alias("bucket_b"))
     cond = ((F.col("driverID_a") == F.col("driverID_b")) & (F.col("bucket_a") == F.col("bucket_b"))
             & (F.struct("belonging_from_a", "belonging_until_a", "carID_a")
                < F.struct("belonging_from_b", "belonging_until_b", "carID_b"))
-            & (F.col("belonging_from_a") <= F.col("belonging_until_b"))
-            & (F.col("belonging_from_b") <= F.col("belonging_until_a"))
-            & (F.col("bucket_a") == buckets.string_month_bucket(later_start)))
+            & (F.col("belonging_from_b") <= F.col("belonging_until_a")))
     return a.join(b, cond).select(
         F.col("driverID_a").alias("driverID"),
         F.col("carID_a").alias("car_a"), F.col("belonging_from_a").alias("from_a"),

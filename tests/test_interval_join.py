@@ -68,3 +68,24 @@ def test_date_comparison_matches_last_day(spark):
     assert by_string["2020-03-31 18:00:00"] is None
     assert by_date["2020-03-31 18:00:00"] == "c1"
     assert by_date["2020-04-01 00:00:00"] is None and by_date["2020-13-01 00:00:00"] is None
+
+
+def test_overlapping_periods_match_brute_force(spark):
+    from accessflow.operators.audits import overlapping_periods
+
+    rng = random.Random(11)
+    drivers = ["9000000001", "9000000002"]
+    rows = [(f"{rng.randrange(6):010d}", rng.choice(drivers), rng.choice(ODD_TIMES),
+             rng.choice(ODD_TIMES)) for _ in range(80)]
+    rows += rows[:6]
+    df = spark.createDataFrame(rows, "carID string, driverID string, belonging_from string, "
+                                     "belonging_until string")
+    usable = sorted({r for r in rows if r[2] is not None and r[3] is not None and r[2] <= r[3]})
+    want = []
+    for x in usable:
+        for y in usable:
+            if x[1] == y[1] and (x[2], x[3], x[0]) < (y[2], y[3], y[0]) \
+                    and x[2] <= y[3] and y[2] <= x[3]:
+                want.append((x[1], x[0], x[2], x[3], y[0], y[2], y[3]))
+    got = [tuple(r) for r in overlapping_periods(df).collect()]
+    assert sorted(got) == sorted(want)
