@@ -39,15 +39,17 @@ RECORD_FORMAT_OPTIONS = {"ignoreNullFields": "false"}
 def write_records(export: DataFrame, key: str, path: str) -> None:
     """Write delivered records as JSON lines, each recipient's rows together.
 
-    Rows are range-partitioned on the delivery id plus the record columns and
+    Rows are range-partitioned on the delivery id plus a hash of the row and
     sorted by delivery id, so files are balanced even when one recipient owns a
-    large share of the rows, and every file holds whole runs of a recipient.
-    Nulls are written as JSON null and strings are kept byte for byte.
+    large share of the rows (its rows spread over consecutive files), and each
+    file holds whole runs of a recipient. Nulls are written as JSON null and
+    strings are kept byte for byte.
     """
     tagged = dl.with_delivery_id(dl.deliverable(export), key).drop(*ex.CONTACT_COLUMNS)
     ordered = [dl.DELIVERY_ID] + [c for c in tagged.columns if c != dl.DELIVERY_ID]
+    spread = F.xxhash64(*[F.col(c) for c in ordered])
     (tagged.select(*ordered)
-     .repartitionByRange(dl.DELIVERY_ID, *[c for c in ordered if c != dl.DELIVERY_ID])
+     .repartitionByRange(F.col(dl.DELIVERY_ID), spread)
      .sortWithinPartitions(dl.DELIVERY_ID)
      .write.options(**RECORD_FORMAT_OPTIONS).mode("errorifexists").json(path))
 

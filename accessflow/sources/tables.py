@@ -40,17 +40,20 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
     A small table stored as one file with one row group is read by a single
     task, and every operator pipelined after the scan runs there too. Such an
-    input is dealt round-robin over the default parallelism; an input that
-    already has that many partitions (any large table) is returned unchanged,
-    so no shuffle is added at scale. Filters and column pruning still reach
-    the scan below the exchange.
+    input is spread over the default parallelism by a hash of the whole row
+    (deterministic on retry, with no sort first, unlike round-robin); an input
+    that already has that many partitions (any large table) is returned
+    unchanged, so no shuffle is added at scale. Filters and column pruning
+    still reach the scan below the exchange.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         parts = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access keep the input as read
         return df
-    return df.repartition(cores) if parts < cores else df
+    if parts >= cores:
+        return df
+    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
