@@ -69,7 +69,11 @@ def with_delivery_id(export: DataFrame, key: str) -> DataFrame:
 
 
 def completion_markers(pending: DataFrame, export: DataFrame, key: str) -> DataFrame:
-    """One marker per pending request whose subject has at least one delivery."""
-    delivered = deliverable(export).select(F.col(key).alias("rowkey"))
+    """One marker per pending request whose subject has at least one delivery.
+
+    Delivered keys are made distinct first (partially, before the shuffle), so
+    a subject with a huge export sends one row per task to the join.
+    """
+    delivered = deliverable(export).select(F.col(key).alias("rowkey")).distinct()
     return (pending.join(delivered, "rowkey", "left_semi")
             .select("rowkey", F.lit("completed").alias("status")))
