@@ -82,3 +82,24 @@ def test_completions_only_for_subjects_with_an_address(spark):
     marks = {r["rowkey"] for r in dl.completion_markers(pending(spark, "client"), export,
                                                         "clientID").collect()}
     assert "0000000008" not in marks and "0000000099" not in marks and "0000000007" in marks
+
+
+def test_jobs_on_an_empty_topic(spark, sf001, tmp_path):
+    from accessflow.plans import export_jobs, request_jobs
+    from accessflow.sources.messages import MESSAGE_SCHEMA
+    from accessflow.sources.tables import BUSINESS_SCHEMAS, STATUS_UPDATE_SCHEMA
+    from accessflow.streaming import jobs as stream_jobs
+
+    data = str(tmp_path / "empty-topic")
+    for name in BUSINESS_SCHEMAS:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{data}/request_messages.parquet")
+    spark.createDataFrame([], STATUS_UPDATE_SCHEMA).write.parquet(f"{data}/status_updates.parquet")
+    counts = {r["role"]: r["pending"] for r in request_jobs.pending_request_count(spark, data).collect()}
+    assert counts == {"client": 0, "driver": 0}
+    assert {r["requests"] for r in request_jobs.pending_backlog_by_age(spark, data).collect()} == {0}
+    assert export_jobs.client_fulfilment(spark, data).count() == 0
+    assert export_jobs.client_export(spark, data).count() == 0
+    assert stream_jobs.stream_request_intake(spark, data).count() == 0
+    assert request_jobs.request_volume_forecast(spark, data).count() == 0
+    assert export_jobs.sampled_export_audit(spark, data).count() == 0
