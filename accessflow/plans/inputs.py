@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accessflow.operators import intake, state
+from accessflow.session import cut_lineage
 from accessflow.sources import tables
 from accessflow.sources.messages import read_messages
 from accessflow.sources.store import RequestStore
@@ -72,5 +74,14 @@ class Inputs:
     def pending(self) -> DataFrame:
         return state.pending_requests(self.state())
 
+    @cached_property
+    def pending_snapshot(self) -> DataFrame:
+        """The pending requests, materialised once (lineage cut in the work folder).
+
+        Jobs that export both roles read the message log once through this
+        snapshot instead of once per role.
+        """
+        return cut_lineage(self.pending())
+
     def pending_of(self, role: str) -> DataFrame:
-        return state.pending_of_role(self.state(), role)
+        return self.pending_snapshot.where(F.col("role") == F.lit(role))
