@@ -9,7 +9,8 @@ One run works in its own folder:
 3. write the records of every delivery, grouped by recipient, without the
    contact columns, and one letter per delivery;
 4. only then append completions to the request store, derived from the
-   records actually written. Each completion names the request it answers.
+   letters actually written (each written after all records). Each
+   completion names the request it answers.
 
 A run that stops before step 4 has completed nothing; running again delivers
 again (a delivery may be repeated, never lost). A second run right after a
@@ -96,13 +97,15 @@ def fulfil(spark: SparkSession, *, role: str, key: str, state: DataFrame,
         write_letters(export, key, letters_path)
     finally:
         export.unpersist()
-    log.info("fulfilment %s: %d letters written", role, read_letters(spark, letters_path, key).count())
+    letters = read_letters(spark, letters_path, key)
+    log.info("fulfilment %s: %d letters written", role, letters.count())
 
     completions_path = os.path.join(run_dir, "completions")
     if stop_before_completions:
         return spark.createDataFrame([], "rowkey STRING, status STRING")
-    written = read_records(spark, records_path, record_schema(export))
-    delivered = written.select(F.col(key).alias("rowkey")).distinct()
+    # A letter is written only after all records were, so the letters (one
+    # per delivery, far fewer than records) tell which subjects were served.
+    delivered = letters.select(F.col(key).alias("rowkey")).distinct()
     answered = snapshot.join(delivered, "rowkey", "left_semi")
     completion_rows(answered).write.mode("errorifexists").parquet(completions_path)
     appended = spark.read.parquet(completions_path)
