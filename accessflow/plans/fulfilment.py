@@ -13,8 +13,9 @@ One run works in its own folder:
    completion names the request it answers.
 
 A run that stops before step 4 has completed nothing; running again delivers
-again (a delivery may be repeated, never lost). A second run right after a
-finished one finds nothing pending and writes nothing.
+again (a delivery may be repeated, never lost). A run with nothing pending
+stops after its snapshot, so a second run right after a finished one writes
+no delivery.
 """
 
 from __future__ import annotations
@@ -83,6 +84,9 @@ def fulfil(spark: SparkSession, *, role: str, key: str, state: DataFrame,
     snapshot_path = os.path.join(run_dir, "pending")
     pending_of_role(state, role).write.mode("errorifexists").parquet(snapshot_path)
     snapshot = spark.read.parquet(snapshot_path)
+    if snapshot.isEmpty():
+        log.info("fulfilment %s: nothing pending, no export built", role)
+        return spark.createDataFrame([], "rowkey STRING, status STRING")
 
     export = build_export(snapshot)
     ex.require_columns(export, [key, *ex.CONTACT_COLUMNS])

@@ -73,7 +73,16 @@ def test_fulfilment_then_rerun_delivers_nothing(spark, sf001):
     assert run(stop=True).count() == 0
     first = {r["rowkey"] for r in run().collect()}
     assert first == expected and len(first) > 0
-    assert run().count() == 0
+    second_dir = new_run_dir(spark, "test-run")
+    second = ff.fulfil(spark, role="client", key="clientID", state=inp.state(),
+                       build_export=lambda p: xp.client_export(inp.tables, p), store=store,
+                       run_dir=second_dir)
+    assert second.count() == 0
+    # Requests that can never be served (unknown id, no address) stay pending,
+    # so the second run may build an export, but it delivers no row.
+    records = os.path.join(second_dir, "records")
+    assert not os.path.exists(records) or ff.read_records(
+        spark, records, "clientID STRING").count() == 0
     assert sorted(r["rowkey"] for r in store.completions().collect()) == sorted(first)
 
 
