@@ -69,9 +69,18 @@ def start_record_copy(source: DataFrame, path: str, checkpoint: str,
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def deduplicated(source: DataFrame) -> DataFrame:
-    """Records once per position; later copies of a position are dropped."""
-    return source.dropDuplicates(POSITION)
+def deduplicated(source: DataFrame, copy_window: str | None = None) -> DataFrame:
+    """Records once per position; later copies of a position are dropped.
+
+    Without ``copy_window`` every position seen stays in the state store, which
+    is exact but grows with the topic. With a window such as ``"2 hours"`` the
+    state only covers copies that arrive within that time of each other (by
+    record time); records later than the watermark are dropped, so use it only
+    where very late records may be lost.
+    """
+    if copy_window is None:
+        return source.dropDuplicates(POSITION)
+    return source.withWatermark("timestamp", copy_window).dropDuplicatesWithinWatermark(POSITION)
 
 
 def start_latest_values(updates: DataFrame, path: str, checkpoint: str,

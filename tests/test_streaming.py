@@ -102,3 +102,17 @@ def test_exports_can_read_requests_from_the_intake_store(spark, sf001):
     a = xp.client_export(raw.tables, raw.pending_of("client"))
     b = xp.client_export(stored.tables, stored.pending_of("client"))
     assert normalized_rows(a.collect()) == normalized_rows(b.collect())
+
+
+def test_dedup_within_a_copy_window(spark):
+    rows = made_up_records(13)
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    run = new_run_dir(spark, "test-dedup-window")
+    landing = os.path.join(run, "landing")
+    df.repartition(2).write.parquet(landing)
+    out = os.path.join(run, "out")
+    source = stream_messages_from_files(spark, landing)
+    si.run_until_caught_up(si.start_record_copy(si.deduplicated(source, "3 hours"), out,
+                                                os.path.join(run, "ck")))
+    got = spark.read.schema(MESSAGE_SCHEMA).parquet(out)
+    assert got.count() == df.dropDuplicates(["topic", "partition", "offset"]).count()
