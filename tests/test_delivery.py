@@ -112,3 +112,16 @@ def test_jobs_on_an_empty_topic(spark, sf001, tmp_path):
     assert stream_jobs.stream_request_intake(spark, data).count() == 0
     assert request_jobs.request_volume_forecast(spark, data).count() == 0
     assert export_jobs.sampled_export_audit(spark, data).count() == 0
+
+
+def test_fulfilment_logs_counts_only(spark, sf001, caplog):
+    import logging
+
+    store = RequestStore(spark, new_run_dir(spark, "test-log-store"))
+    inp = Inputs(spark, sf001, store=store)
+    with caplog.at_level(logging.INFO, logger="accessflow.plans.fulfilment"):
+        ff.fulfil(spark, role="client", key="clientID", state=inp.state(),
+                  build_export=lambda p: xp.client_export(inp.tables, p), store=store,
+                  run_dir=new_run_dir(spark, "test-log-run"))
+    messages = [r.getMessage() for r in caplog.records]
+    assert messages and all("@" not in m and "{" not in m for m in messages)

@@ -96,3 +96,17 @@ def test_status_update_view_only_for_written_keys(spark):
     assert set(out) == {"0000000042", "0000000099"}
     assert out["0000000042"]["status"] == "new" and out["0000000042"]["updated_at"] is None
     assert out["0000000099"]["updated_at"] is not None
+
+
+def test_newer_message_replaces_whole_row_nulls_included(spark):
+    newer = ("0000000042", None, None, None, t(4), 0, 12)
+    s = state_of(spark, rows(spark, [R1, newer]), writes(spark, []))
+    row = s["0000000042"]
+    assert (row["role"], row["status"], row["requestDateTime"]) == (None, None, None)
+
+
+def test_role_is_not_part_of_the_key(spark):
+    as_client = ("9000000007", "client", "new", "x", t(1), 0, 1)
+    as_driver = ("9000000007", "driver", "new", "y", t(2), 1, 1)
+    s = state_of(spark, rows(spark, [as_client, as_driver]), writes(spark, []))
+    assert len(s) == 1 and s["9000000007"]["role"] == "driver"
