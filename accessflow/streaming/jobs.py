@@ -23,6 +23,12 @@ from accessflow.sources.tables import read_status_updates, table_path
 from accessflow.streaming import intake as si
 
 
+# Trigger for continuous fulfilment in production. Every run joins the ride
+# table, so it runs far less often than the 10-second intake; a run with
+# nothing pending stops after its snapshot.
+FULFILMENT_TRIGGER = {"processingTime": "15 minutes"}
+
+
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_messages_from_files(spark, table_path(data_dir, "request_messages"))
 
@@ -94,13 +100,16 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("partition", "offset", "timestamp", "lag_seconds"))
 
 
-def stream_continuous_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_continuous_fulfilment(spark: SparkSession, data_dir: str,
+                                 trigger: dict | None = None) -> DataFrame:
     """Intake plus fulfilment of both roles after every batch.
 
     Each batch is taken into the store, then every request that is pending in
     the store's state is exported, delivered and completed, so a request is
-    answered within one trigger interval of its arrival. Returns the
-    completions written, with the role they answered.
+    answered within one trigger interval of its arrival (``FULFILMENT_TRIGGER``
+    in production, where the call runs until the query is stopped; by default
+    it runs until caught up). Returns the completions written, with the role
+    they answered.
     """
     run = new_run_dir(spark, "stream-fulfilment")
     store = RequestStore(spark, os.path.join(run, "store"))
@@ -112,8 +121,8 @@ def stream_continuous_fulfilment(spark: SparkSession, data_dir: str) -> DataFram
             export_jobs.fulfil_role(spark, inp, role, store, state)
 
     si.run_until_caught_up(si.start_intake(_source(spark, data_dir), store,
-                                           os.path.join(run, "checkpoint"), si.AVAILABLE_NOW,
-                                           after_batch=deliver))
+                                           os.path.join(run, "checkpoint"),
+                                           trigger or si.AVAILABLE_NOW, after_batch=deliver))
     answered = request_state(store.request_rows(), store.writes())
     return (store.completions().join(answered.select("rowkey", "role"), "rowkey", "left")
             .select("rowkey", "role", "status", "written_at"))
