@@ -147,3 +147,27 @@ def test_setup_loads_once(spark, sf001):
 def xj_tables(spark, data_dir):
     from accessflow.plans import table_jobs
     return table_jobs.business_tables_setup(spark, data_dir).collect()
+
+
+def test_recipient_bundles_sorted_nulls_first(spark, sf01):
+    import math
+
+    cols = ["amount", "duration", "distance", "send_request_time", "ride_start_time"]
+
+    def key(v):
+        if v is None:
+            return (0, 0)
+        if isinstance(v, float) and math.isnan(v):
+            return (2, 0)
+        return (1, v)
+
+    groups = defaultdict(list)
+    for r in xj.client_export(spark, sf01).where("email IS NOT NULL").collect():
+        groups[(r["clientID"], r["email"])].append(tuple(r[c] for c in cols))
+    got = {(r["clientID"], r["email"]): r for r in xj.recipient_bundles(spark, sf01).collect()}
+    assert got.keys() == groups.keys()
+    for k, rows in groups.items():
+        want = sorted(rows, key=lambda t: tuple(key(x) for x in t))
+        have = [tuple(e[c] for c in cols) for e in got[k]["rides"]]
+        assert got[k]["rows"] == len(want)
+        assert [tuple(key(x) for x in t) for t in have] == [tuple(key(x) for x in t) for t in want]
