@@ -116,3 +116,13 @@ def test_dedup_within_a_copy_window(spark):
                                                 os.path.join(run, "ck")))
     got = spark.read.schema(MESSAGE_SCHEMA).parquet(out)
     assert got.count() == df.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_continuous_fulfilment_completes_what_a_cycle_completes(spark, sf001):
+    from accessflow.plans import export_jobs
+    from accessflow.streaming import jobs as stream_jobs
+
+    streamed = {(r["rowkey"], r["role"]) for r in
+                stream_jobs.stream_continuous_fulfilment(spark, sf001).collect()}
+    cycle = {(r["rowkey"], r["role"]) for r in export_jobs.fulfilment_cycle(spark, sf001).collect()}
+    assert streamed == cycle and streamed
