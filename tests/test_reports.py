@@ -138,10 +138,14 @@ def test_identity_clusters_on_tables(spark, sf01):
 
 
 def test_setup_loads_once(spark, sf001):
+    from accessflow.sources.tables import catalog_table_scan
+
     counts = {r["table_name"]: r["rows"] for r in xj_tables(spark, sf001)}
     con = duckdb.connect()
     for name, n in counts.items():
         assert n == con.sql(f"SELECT count(*) FROM '{sf001}/{name}.parquet'").fetchall()[0][0]
+    cars = catalog_table_scan(spark, "client_data.cars")
+    assert cars.select(F.col("cars.carID")).count() == counts["cars"]
 
 
 def xj_tables(spark, data_dir):
