@@ -35,3 +35,9 @@ def test_ride_scan_reads_only_needed_columns(spark, sf01):
         schema = [line for line in block.splitlines() if line.startswith("ReadSchema")][0]
         assert "driverID" not in schema, schema
         assert "PushedFilters: [IsNotNull(clientID)]" in block
+
+
+def test_period_join_uses_the_month_bucket_as_a_key(spark, sf01):
+    text = plan_text(xj.driver_export(spark, sf01))
+    keys = [line for line in text.splitlines() if line.startswith("Left keys")]
+    assert any("_r_bucket" in line and "driverID" in line for line in keys), keys
