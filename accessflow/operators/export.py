@@ -139,10 +139,17 @@ def _row_side(compare: str, moment: Column, start: Column, end: Column) -> tuple
 _SALT_SPREAD = 1024
 
 
+# Columns that vary between the rides of one subject; the salt of a row that
+# cannot match is a hash of those present, so reports that need few columns
+# still prune the rest.
+_SALT_COLUMNS = ("driverID", "clientID", "send_request_time", "ride_start_time", "amount",
+                 "distance")
+
+
 def _unmatchable_bucket(rows: DataFrame) -> Column:
     """A negative number below -1 derived from the row, for rows that cannot match."""
-    return (F.lit(-2) - F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]),
-                               F.lit(_SALT_SPREAD))).cast("int")
+    present = [F.col(c) for c in _SALT_COLUMNS if c in rows.columns] or [F.col(rows.columns[0])]
+    return (F.lit(-2) - F.pmod(F.xxhash64(*present), F.lit(_SALT_SPREAD))).cast("int")
 
 
 def attach_periods(rows: DataFrame, periods: DataFrame, key: str = "driverID",
