@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessflow.functions import buckets
-from accessflow.session import cut_lineage
+from accessflow.operators.components import component_stars
 
 
 def orphan_ids(rides: DataFrame, subjects: DataFrame, ride_column: str, subject_key: str,
@@ -127,60 +127,21 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the least node of its neighbourhood."""
-    both = _both_ways(edges)
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.join(least, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the least of them."""
-    smaller = _both_ways(edges).where(F.col("v") < F.col("u"))
-    least = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = smaller.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return spokes.unionByName(least.select("u", F.col("m").alias("v")))
-
-
-def _normal_edges(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, larger end first, without self-loops."""
-    return (edges.where(F.col("u") != F.col("v"))
-            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-
-
 def identity_clusters(nodes: DataFrame,
                       checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Connected components of subject accounts linked by a shared address.
 
     ``nodes`` has ``role, subject_id, email``. Addresses are compared after
     trimming outer spaces, tabs and line breaks and lower-casing. Accounts and
-    addresses form one graph; it is reduced with alternating large-star and
-    small-star steps until every component is a star around its least vertex,
-    which takes O(log^2 n) rounds whatever the shape of the chains. Each step is
-    a grouped minimum and a join over edges (a popular address only makes its
-    join partition large, which adaptive execution splits), and each round's
-    edges are checkpointed so the lineage stays short.
+    addresses form one graph, whose components are the clusters.
     """
     norm = F.lower(F.regexp_replace(F.col("email"), r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
     account = F.concat(F.lit("n"), F.col("role"), F.lit("\u0000"), F.col("subject_id"))
     vertices = nodes.select("role", "subject_id", account.alias("vertex")).distinct()
-    materialise = checkpoint or cut_lineage
-    edges = materialise(_normal_edges(nodes.where(F.col("email").isNotNull())
-                                      .select(account.alias("u"), F.concat(F.lit("a"), norm).alias("v"))))
-    while True:
-        reduced = materialise(_normal_edges(_small_star(_normal_edges(_large_star(edges)))))
-        unchanged = (reduced.exceptAll(edges).limit(1).count() == 0
-                     and edges.exceptAll(reduced).limit(1).count() == 0)
-        edges = reduced
-        if unchanged:
-            break
-    # Every component is now a star: each vertex points at the least vertex.
-    centre = edges.groupBy(F.col("u").alias("vertex")).agg(F.min("v").alias("centre"))
+    edges = (nodes.where(F.col("email").isNotNull())
+             .select(account.alias("u"), F.concat(F.lit("a"), norm).alias("v")))
+    stars = component_stars(edges, checkpoint)
+    centre = stars.select(F.col("u").alias("vertex"), F.col("v").alias("centre"))
     labelled = (vertices.join(centre, "vertex", "left")
                 .select("role", "subject_id", F.coalesce("centre", "vertex").alias("label")))
     clusters = labelled.groupBy("label").agg(
