@@ -82,3 +82,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_and_reread(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh shared folder and read it back.
+
+    Like ``cut_lineage``, but Spark knows the size of the result, can prune its
+    columns, and adaptive joins over it start from measured sizes.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
