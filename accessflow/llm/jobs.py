@@ -15,7 +15,7 @@ from accessflow.llm import (byte_bpe, license_scans, near_duplicates, nearest, p
                             token_counts, toxicity, url_filters, warc)
 from accessflow.session import work_dir, write_and_reread
 
-TOXIC_FROM = 0.7
+TOXIC_FROM = toxicity.BORDER_SCORE
 NEIGHBOURS = 10
 
 

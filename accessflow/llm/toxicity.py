@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUBSEQUENCE = 3
-DECAY = 0.7
+DECAY = 0.5
 LABELLED_ROWS = 12_000
 TRAINING_WORDS = 4_000
 CANDIDATES = 2_000
@@ -28,7 +29,9 @@ LANDMARKS = 64
 RUN_LENGTHS = range(4, 10)
 WORD_LIMIT = 32
 REMEMBERED_WORDS = 1_000_000
-SCORE_SLOPE = 4.0
+# A word on the machine's border gets the score from which a text counts as toxic.
+SCORE_SLOPE, BORDER_SCORE = 4.0, 0.7
+MINING_ROUNDS = 2
 
 # Letters set apart by single spaces count as one word as well.
 SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
@@ -135,27 +138,40 @@ class Scorer:
             np.maximum.at(values, [i for i, _ in parts], self.model.judge([part for _, part in parts]))
             self.known.update(zip(batch, values.tolist()))
         best = [max(map(self.known.__getitem__, own), default=self.model.bias) for own in tokens]
-        return 1 / (1 + np.exp(-SCORE_SLOPE * np.array(best, dtype=float)))
+        odds = SCORE_SLOPE * np.array(best, dtype=float) + log(BORDER_SCORE / (1 - BORDER_SCORE))
+        return 1 / (1 + np.exp(-odds))
 
 
 def labelled_words(documents: DataFrame, labels: DataFrame, usable: Column, key: str, text: str,
                    label: str) -> DataFrame:
-    """Words of at most ``LABELLED_ROWS`` labelled rows: in how many toxic and clean ones."""
+    """Words of at most ``LABELLED_ROWS`` labelled rows with their evidence.
+
+    ``toxic`` and ``clean`` count the different words that stand before a word in
+    toxic and in clean rows. Counting those instead of rows makes a text that was
+    copied many times speak once.
+    """
     chosen = (labels.where(usable & F.col(label).isNotNull()).select(key, F.col(label).alias("toxic"))
               .orderBy(F.xxhash64(key), key).limit(LABELLED_ROWS))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value, toxic in zip(batch.column(0), batch.column(1)):
-                words = {part for token in tokens_of(value.as_py() or "") for part in _pieces(plain_word(token))}
-                words = [word for word in words if len(word) > SUBSEQUENCE]
+                text = value.as_py() or ""
+                tokens = text.split()
+                pairs = {*zip(tokens, ["", *tokens]), *((token, "") for token in SPACED.findall(text))}
+                rows = [(part, before) for token, before in pairs for part in _pieces(plain_word(token))
+                        if len(part) > SUBSEQUENCE]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words, pa.string()), pa.array([int(toxic.as_py() == 1)] * len(words), pa.int64())],
-                    names=["word", "toxic"])
+                    [pa.array([word for word, _ in rows], pa.string()),
+                     pa.array([before for _, before in rows], pa.string()),
+                     pa.array([toxic.as_py() == 1] * len(rows), pa.bool_())],
+                    names=["word", "before", "toxic"])
 
     return (documents.select(key, text).join(F.broadcast(chosen), key).select(text, "toxic")
-            .mapInArrow(split, "word string, toxic long").groupBy("word")
-            .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
+            .mapInArrow(split, "word string, before string, toxic boolean").groupBy("word", "before")
+            .agg(F.max(F.col("toxic").cast("long")).alias("toxic"),
+                 F.max((~F.col("toxic")).cast("long")).alias("clean"))
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
 def _runs(length: int) -> Column:
@@ -165,26 +181,36 @@ def _runs(length: int) -> Column:
 
 
 def choose_landmarks(words: DataFrame) -> list[str]:
-    """Character runs that are common in toxic rows and absent from clean ones.
+    """Character runs with much evidence in toxic rows and hardly any in clean ones.
 
-    The best ``CANDIDATES`` runs come to the driver. They are taken greedily; a
-    run that resembles one already taken adds nothing.
+    A run needs so much evidence that chance would hardly give it to any of the
+    runs tried. The best ``CANDIDATES`` runs come to the driver and are taken
+    greedily, the longest first among equals; a run that shares
+    ``SUBSEQUENCE`` characters in a row with one already taken adds nothing.
     """
+    total = words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
+                      F.count(F.lit(1)).alias("words")).first()
+    if not total["toxic"] or not total["clean"]:
+        return []
+    runs_tried = total["words"] * len(RUN_LENGTHS) * 4
+    evidence = ceil(log(runs_tried) / log(1 + total["clean"] / total["toxic"]))
     runs = F.array_distinct(F.flatten(F.array(*map(_runs, RUN_LENGTHS))))
     counted = (words.select("toxic", "clean", F.explode(runs).alias("run"))
                .where(F.length("run") >= RUN_LENGTHS[0]).groupBy("run")
                .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    best = (counted.where("toxic >= 3 AND toxic >= 50 * clean")
+    best = (counted.where((F.col("toxic") >= max(3, evidence)) & (F.col("toxic") >= 50 * F.col("clean")))
             .orderBy(F.desc("toxic"), F.desc(F.length("run")), "run").limit(CANDIDATES).collect())
     taken: list[str] = []
-    for row in best:
-        near = ToxicityModel(taken).similarities([row["run"]])
-        if len(taken) < LANDMARKS and (not near.size or near.max() < 0.5):
-            taken.append(row["run"])
+    seen: set[str] = set()
+    for run in (row["run"] for row in best):
+        parts = {run[i:i + SUBSEQUENCE] for i in range(len(run) - SUBSEQUENCE + 1)}
+        if len(taken) < LANDMARKS and not parts & seen:
+            taken.append(run)
+            seen |= parts
     return taken
 
 
-def _train(features: np.ndarray, signs: np.ndarray, weights: np.ndarray, cost: float = 10.0,
+def _train(features: np.ndarray, signs: np.ndarray, cost: float = 10.0,
            steps: int = 60) -> tuple[np.ndarray, float]:
     """Linear support vector machine with squared hinge loss, by Newton steps."""
     rows = np.hstack([features, np.ones((len(features), 1))])
@@ -193,9 +219,8 @@ def _train(features: np.ndarray, signs: np.ndarray, weights: np.ndarray, cost: f
     solution = np.zeros(rows.shape[1])
     for _ in range(steps):
         inside = signs * (rows @ solution) < 1
-        active, pull = rows[inside], weights[inside]
-        new = np.linalg.solve(ridge + cost * (active * pull[:, None]).T @ active,
-                              cost * (active * pull[:, None]).T @ signs[inside])
+        active = rows[inside]
+        new = np.linalg.solve(ridge + cost * active.T @ active, cost * active.T @ signs[inside])
         if np.allclose(new, solution, atol=1e-6):
             break
         solution = new
@@ -207,8 +232,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None
     """Fit the model on the labelled rows that ``usable`` admits.
 
     Toxic examples are words from toxic rows that hold a landmark, clean ones are
-    the words of clean rows most like a landmark, ``TRAINING_WORDS`` of each at
-    most. Without toxic labels the model calls every text clean.
+    the words of clean rows that look most toxic, ``TRAINING_WORDS`` of each at
+    most and round. Without toxic labels the model calls every text clean.
     """
     words = labelled_words(documents, labels, F.lit(True) if usable is None else usable, key, text, label)
     words = words.checkpoint()
@@ -217,25 +242,34 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None
     if not landmarks:
         return model
 
-    def resemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = model.similarities(batch.column(0).to_pylist()).max(axis=1, initial=0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(float))],
-                                             names=["word", "toxic", "clean", "near"])
-
-    near = words.mapInArrow(resemble, "word string, toxic long, clean long, near double")
-    has_run = F.exists(F.array(*map(F.lit, landmarks)), lambda run: F.contains(F.col("word"), run))
-    toxic = (words.where((F.col("clean") == 0) & has_run)
-             .orderBy(F.desc("toxic"), "word").limit(TRAINING_WORDS).collect())
-    clean = (near.where("clean > 0").orderBy(F.desc("near"), "word").limit(TRAINING_WORDS).collect())
-    sample = [row["word"] for row in toxic + clean]
-    signs = np.array([1.0] * len(toxic) + [-1.0] * len(clean))
     # The Nyström map: kernel values times the inverse root of the landmarks' kernel.
     values, vectors = np.linalg.eigh(_symmetric(model.similarities(landmarks)))
     root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T
-    balance = np.where(signs > 0, 1 / max(1, len(toxic)), 1 / max(1, len(clean))) * len(signs) / 2
-    weights, bias = _train(model.similarities(sample) @ root, signs, balance)
-    return ToxicityModel(landmarks, root @ weights, bias)
+    has_run = F.exists(F.array(*map(F.lit, landmarks)), lambda run: F.contains(F.col("word"), run))
+    toxic = [row["word"] for row in words.where((F.col("clean") == 0) & has_run)
+             .orderBy(F.desc("toxic"), "word").limit(TRAINING_WORDS).collect()]
+    model.weights, clean = np.ones(len(landmarks)), set()
+    for _ in range(MINING_ROUNDS):
+        # Clean words that the model so far finds most toxic teach it the most.
+        clean |= {row["word"] for row in _judged(words.where("clean > 0"), model)
+                  .orderBy(F.desc("value"), "word").limit(TRAINING_WORDS).collect()}
+        sample = toxic + sorted(clean)
+        signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+        weights, model.bias = _train(model.similarities(sample) @ root, signs)
+        model.weights = root @ weights
+    return model
+
+
+def _judged(words: DataFrame, model: ToxicityModel) -> DataFrame:
+    frozen = ToxicityModel(model.landmarks, model.weights, model.bias)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = frozen.judge(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.astype(float))],
+                                             names=["word", "value"])
+
+    return words.select("word").mapInArrow(judge, "word string, value double")
 
 
 def _symmetric(kernel: np.ndarray) -> np.ndarray:
