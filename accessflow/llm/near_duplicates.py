@@ -157,9 +157,14 @@ def _may_link(size_a, size_b, difference, threshold: Fraction):
 def compare_groups(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs within a group, from different components, that sketches do not rule out.
 
-    ``rows`` has ``signature, block, set_id, component, n_shingles, sketch``. Each
-    partition is sorted, so a task holds one group's block at a time.
+    ``rows`` has ``anchor, block, signature, set_id, component, n_shingles,
+    sketch``; the anchor is the least component of a group, which most groups of
+    similar texts have in common. Groups of one anchor go to one task per block
+    of members, which gives a pair once, however many signatures it shares.
+    Partitions are sorted, so a task holds one group at a time.
     """
+    place = ["anchor", "block", "signature"]
+
     def pairs(ids, components, sizes, sketches) -> tuple[np.ndarray, np.ndarray]:
         width = min(map(len, sketches))
         sketches = np.stack([folded(sketch, width) for sketch in sketches])
@@ -167,22 +172,31 @@ def compare_groups(rows: DataFrame, threshold: Fraction) -> DataFrame:
         for i in range(len(ids) - 1):
             rest = np.flatnonzero(components[i + 1:] != components[i]) + i + 1
             near = rest[_may_link(sizes[i], sizes[rest], least_difference(sketches[rest], sketches[i]), threshold)]
-            found.append((np.full(len(near), ids[i]), ids[near]))
+            found.append((np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])))
         return tuple(map(np.concatenate, zip(*found)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: pa.Table | None = None
+        given: set[tuple[int, int]] = set()
+        given_at: tuple[int, int] | None = None
 
         def finished(table: pa.Table, last: bool) -> tuple[list[pa.RecordBatch], pa.Table]:
-            keys = np.stack([table["signature"].to_numpy(), table["block"].to_numpy()])
+            nonlocal given_at
+            keys = np.stack([table[name].to_numpy() for name in place])
             borders = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), len(table)]
             ends = borders[1:] if last else borders[1:-1]
             ids, components, sizes = (table[n].to_numpy() for n in ("set_id", "component", "n_shingles"))
             sketches, found = table["sketch"].to_pylist(), []
             for begin, end in zip(borders, ends):
-                found.append(pairs(ids[begin:end], components[begin:end], sizes[begin:end], sketches[begin:end]))
-            batches = [pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
-                       for u, v in found if len(u)]
+                if given_at != (at := tuple(keys[:2, begin])):
+                    given.clear()
+                    given_at = at
+                near = pairs(ids[begin:end], components[begin:end], sizes[begin:end], sketches[begin:end])
+                new = set(zip(*(side.tolist() for side in near))) - given
+                given.update(new)
+                found.extend(new)
+            batches = [pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*found)],
+                                                  names=["u", "v"])] if found else []
             return batches, table.slice(borders[len(ends)])
 
         for batch in batches:
@@ -193,8 +207,8 @@ def compare_groups(rows: DataFrame, threshold: Fraction) -> DataFrame:
         if waiting:
             yield from finished(waiting, True)[0]
 
-    return (rows.repartition("signature", "block").sortWithinPartitions("signature", "block")
-            .select("signature", "block", "set_id", "component", "n_shingles", "sketch")
+    return (rows.repartition("anchor", "block").sortWithinPartitions(*place)
+            .select(*place, "set_id", "component", "n_shingles", "sketch")
             .mapInArrow(compare, PAIRS))
 
 
@@ -267,11 +281,13 @@ def near_duplicate_components(documents: DataFrame, key: str = "doc_id", text: s
     found = component_stars(links).select(F.col("u").alias("set_id"), F.col("v").alias("component"))
 
     members = groups.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = (members.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b"),
-                                              F.count(F.lit(1)).alias("members"))
-             .where("a != b").select("signature", F.ceil(F.col("members") / GROUP_ROWS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    open_rows = (members.join(mixed, "signature").withColumn("own", own)
+    mixed = (members.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+             .where("a != b").select("signature", F.col("a").alias("anchor")))
+    unsure = write_and_reread(members.join(mixed, "signature"), "mixed-groups")
+    blocks = (unsure.groupBy("anchor").agg(F.count_distinct("set_id").alias("members"))
+              .select("anchor", F.ceil(F.col("members") / GROUP_ROWS).cast("int").alias("blocks")))
+    open_rows = (unsure.join(blocks, "anchor")
+                 .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                  .withColumn("block", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))
                  .join(sets.drop("document"), "set_id"))
