@@ -18,6 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accessflow.operators.intake import rows_where
+
 SPACES = "\t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SYMBOLS = "#*$%&|<>"
@@ -202,10 +204,11 @@ def fit_rules(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text
               .orderBy(F.xxhash64(key), key).limit(LABELLED_ROWS))
     rows = with_statistics(documents.select(key, text).join(F.broadcast(chosen), key), text)
     values = features(F.col("stats"))
-    sample = (rows.where(~base_failed(F.col("stats"))).orderBy(F.xxhash64(key, F.lit(1)), key)
-              .select(*[values[name].alias(name) for name in FEATURES], (F.col("good") == 0).alias("bad"))
-              .collect())
-    return learn_rules([(tuple(row)[:-1], row["bad"]) for row in sample])
+    # Sorted after collecting: a distributed sort would compute the statistics twice.
+    sample = sorted(rows_where(rows, ~base_failed(F.col("stats"))).select(
+        F.xxhash64(key, F.lit(1)).alias("order"), *[values[name].alias(name) for name in FEATURES],
+        (F.col("good") == 0).alias("bad")).collect())
+    return learn_rules([(tuple(row)[1:-1], row["bad"]) for row in sample])
 
 
 def rules_column(rules: Sequence[Rule], stats: Column) -> Column:

@@ -25,7 +25,7 @@ DECAY = 0.5
 LABELLED_ROWS = 12_000
 TRAINING_WORDS = 4_000
 CANDIDATES = 2_000
-LANDMARKS = 64
+LANDMARKS = 20
 RUN_LENGTHS = range(4, 10)
 WORD_LIMIT = 32
 REMEMBERED_WORDS = 1_000_000
@@ -94,15 +94,17 @@ class ToxicityModel:
     def similarities(self, words: list[str]) -> np.ndarray:
         """Kernel of every word with every landmark, relative to the landmark's own.
 
-        A word that lacks two or more of a landmark's letters counts as unlike it.
+        A word that lacks more than a fifth of a landmark's letters counts as
+        unlike it, which spares most pairs the kernel.
         """
         if not self.landmarks or not words:
             return np.zeros((len(words), len(self.landmarks)), dtype=np.float32)
         marks = _codes(self.landmarks, max(map(len, self.landmarks)))
         own = subsequence_kernel(marks, marks)
         codes = _codes(words, WORD_LIMIT)
-        missing = np.bitwise_count(_letters(marks)[None, :] & ~_letters(codes)[:, None])
-        row, mark = np.nonzero(missing < 2)
+        wanted = _letters(marks)
+        missing = np.bitwise_count(wanted & ~_letters(codes)[:, None])
+        row, mark = np.nonzero(missing <= np.bitwise_count(wanted) // 5)
         found = np.zeros((len(words), len(marks)), dtype=np.float32)
         for at in range(0, len(row), 100_000):
             r, m = row[at:at + 100_000], mark[at:at + 100_000]
