@@ -112,18 +112,29 @@ def date_period_ranks(start: Column, end: Column) -> tuple[Column, Column]:
     return date_month_bucket(start), F.when(start <= end, date_month_bucket(end)).otherwise(-1)
 
 
+def month_span(rows: DataFrame, bucket: Column) -> tuple[int, int]:
+    """First and last month index among the month buckets of ``rows``; (0, -1) if none."""
+    month = F.when(bucket >= 0, F.floor(bucket / 100) * 12 + bucket % 100 - 1)
+    first, last = rows.agg(F.min(month), F.max(month)).first()
+    return (0, -1) if first is None else (int(first), int(last))
+
+
 def with_period_buckets(periods: DataFrame, ranks: tuple[Column, Column], name: str,
-                        catch_all: bool) -> DataFrame:
+                        catch_all: bool, months: tuple[int, int]) -> DataFrame:
     """One row per period and month bucket it spans (plus ``-1`` when ``catch_all``).
 
     Ranks and month bounds are computed in successive projections, so every
     expression is evaluated once per period and stays small. The month indexes
     are exploded as a plain sequence and turned into bucket numbers afterwards.
+    Only months within ``months`` (see ``month_span``) get rows, so a period that
+    ends in the year 9999 takes no more of them than there are months to match.
     """
     low, high = ranks
     staged = (periods.withColumn("_low_rank", low).withColumn("_high_rank", high)
-              .withColumn("_first_month", _first_month_at_or_after(F.col("_low_rank")).cast("int"))
-              .withColumn("_last_month", _last_month_at_or_before(F.col("_high_rank")).cast("int")))
+              .withColumn("_first_month", F.greatest(
+                  _first_month_at_or_after(F.col("_low_rank")), F.lit(months[0])).cast("int"))
+              .withColumn("_last_month", F.least(
+                  _last_month_at_or_before(F.col("_high_rank")), F.lit(months[1])).cast("int")))
     first, last = F.col("_first_month"), F.col("_last_month")
     indexes = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
     if catch_all:

@@ -6,8 +6,10 @@ each a JSON string or null, and a non-empty string ``customerId``.
 
 Spark's ``try_parse_json`` already rejects single quotes, repeated keys and
 other non-standard syntax, but it stops after the first value and so accepts
-trailing text. Parsing the text wrapped as ``[<value>]`` closes that gap: any
-trailing text either breaks the array or adds a second element.
+trailing text. The text is therefore parsed as the first element of an array
+whose second and last element is the text's own SHA-256 digest. Trailing text
+breaks the array, adds an element or closes the array early; in no case is the
+digest the second element, and no text can contain its own digest.
 
 Everything here is a built-in expression, so it runs inside whole-stage
 code generation and works the same on batch and streaming inputs.
@@ -29,10 +31,6 @@ _OBJECT = "_request_object"
 _OBJECT_TYPE = "struct<" + ",".join(f"{name}:variant" for name in REQUEST_FIELDS) + ">"
 
 
-def _element(path: str) -> Column:
-    return F.try_variant_get(F.col(_WRAPPED), path, "variant")
-
-
 def with_request_fields(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the four request fields and ``reason`` (null when accepted).
 
@@ -45,12 +43,10 @@ def with_request_fields(messages: DataFrame, value_col: str = "value") -> DataFr
     anything but an object a null struct.
     """
     value = F.col(value_col)
+    digest = F.sha2(value, 256)
     parsed = messages.withColumn(
-        _WRAPPED, F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))))
-    # Exactly one value: element 0 present (empty or blank text wraps to
-    # ``[]``) and no element 1 (trailing text after the value).
-    single = (F.col(_WRAPPED).isNotNull() & _element("$[0]").isNotNull()
-              & _element("$[1]").isNull())
+        _WRAPPED, F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]'))))
+    single = F.coalesce(F.try_variant_get(F.col(_WRAPPED), "$[1]", "string") == digest, F.lit(False))
     parsed = parsed.withColumn(
         _OBJECT, F.when(single, F.try_variant_get(F.col(_WRAPPED), "$[0]", _OBJECT_TYPE)))
     obj = F.col(_OBJECT)

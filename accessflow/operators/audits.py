@@ -52,12 +52,13 @@ def overlapping_periods(mapping: DataFrame) -> DataFrame:
                              & F.col("belonging_until").isNotNull()
                              & (F.col("belonging_from") <= F.col("belonging_until")))
                .select("driverID", "carID", "belonging_from", "belonging_until").distinct())
+    start = buckets.string_month_bucket(F.col("belonging_from"))
     spans = buckets.with_period_buckets(
         periods, buckets.string_period_ranks(F.col("belonging_from"), F.col("belonging_until")),
-        "bucket", catch_all=True)
+        "bucket", catch_all=True, months=buckets.month_span(periods, start))
     a = spans.select(*[F.col(c).alias(f"{c}_a") for c in spans.columns])
     b = periods.select(*[F.col(c).alias(f"{c}_b") for c in periods.columns],
-                       buckets.string_month_bucket(F.col("belonging_from")).alias("bucket_b"))
+                       start.alias("bucket_b"))
     cond = ((F.col("driverID_a") == F.col("driverID_b")) & (F.col("bucket_a") == F.col("bucket_b"))
             & (F.struct("belonging_from_a", "belonging_until_a", "carID_a")
                < F.struct("belonging_from_b", "belonging_until_b", "carID_b"))

@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from accessflow.functions import buckets
 
-BROADCAST_ROWS_CONF = "accessflow.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 500_000
 
 REQUEST_COLUMNS = ["role", "status", "requestDateTime"]
 RIDE_COLUMNS = ["amount", "duration", "distance", "send_request_time", "ride_start_time"]
@@ -58,21 +56,6 @@ class ExportSpec:
     contact: tuple[str, ...] = CONTACT_COLUMNS
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    The check counts at most ``max_rows + 1`` rows. Callers pass a DataFrame
-    whose lineage was cut (a snapshot), so counting does not redo the work.
-    Beyond the limit the join stays a shuffle join and adaptive execution
-    decides at run time.
-    """
-    if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df), True
-    return df, False
-
-
 def subject_request_join(subjects: DataFrame, pending: DataFrame, key: str,
                          request_columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
     """Subject rows that have a pending request, with the request's fields.
@@ -86,16 +69,15 @@ def subject_request_join(subjects: DataFrame, pending: DataFrame, key: str,
         key, *[c for c in subjects.columns if c != key], *request_columns)
 
 
-def attach_many(subjects: DataFrame, facts: DataFrame, key: str,
-                subjects_are_small: bool = False) -> DataFrame:
+def attach_many(subjects: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Left join subjects to their many fact rows (rides) on ``key``.
 
     Same rows as ``subjects LEFT JOIN facts USING (key)``: each subject row
     gets one row per matching fact, or one row of nulls. It is computed as an
     inner join plus the subjects without any fact, because in a left join the
     fact side cannot be split when one key holds a large share of the facts,
-    while in an inner join adaptive execution splits skewed partitions (or the
-    subjects are broadcast when their size was checked). Subjects without facts
+    while in an inner join adaptive execution splits skewed partitions or
+    broadcasts subjects that turn out small. Subjects without facts
     are found from distinct fact keys, which aggregate partially before the
     shuffle, so a hot key costs one row per map task.
     """
@@ -103,10 +85,7 @@ def attach_many(subjects: DataFrame, facts: DataFrame, key: str,
     facts = facts.where(F.col(key).isNotNull())
     subject_cols = [c for c in subjects.columns if c != key]
     matched = facts.join(subjects, key, "inner").select(key, *subject_cols, *fact_cols)
-    if subjects_are_small:
-        keys = facts.select(key).join(subjects.select(key), key, "left_semi").distinct()
-    else:
-        keys = facts.select(key).distinct()
+    keys = facts.select(key).join(subjects.select(key), key, "left_semi").distinct()
     fact_types = dict(facts.dtypes)
     unmatched = subjects.join(keys, key, "left_anti").select(
         key, *subject_cols, *[F.lit(None).cast(fact_types[c]).alias(c) for c in fact_cols])
@@ -153,7 +132,8 @@ def _unmatchable_bucket(rows: DataFrame) -> Column:
 
 
 def attach_periods(rows: DataFrame, periods: DataFrame, key: str = "driverID",
-                   moment: str = "ride_start_time", compare: str = "string") -> DataFrame:
+                   moment: str = "ride_start_time", compare: str = "string",
+                   moments: DataFrame | None = None) -> DataFrame:
     """Left join each row to the periods of its ``key`` that contain ``moment``.
 
     ``compare="string"`` keeps ``belonging_from <= moment <= belonging_until``
@@ -165,14 +145,17 @@ def attach_periods(rows: DataFrame, periods: DataFrame, key: str = "driverID",
 
     Periods are repeated into every month bucket they span and the join key is
     ``(key, bucket)``, so each ride meets only periods of its own month; the
-    exact condition is applied on top.
+    exact condition is applied on top. Only months between the first and last
+    ``moment`` get buckets; ``moments`` may name a plain table that holds all of
+    them, which is cheaper to scan than ``rows`` that come out of joins.
     """
     p = periods.select(F.col(key).alias("_p_key"), *[F.col(c).alias(f"_p_{c}") for c in PERIOD_COLUMNS])
     bounds, usable = _period_bounds(compare, F.col("_p_belonging_from"), F.col("_p_belonging_until"))
-    p = buckets.with_period_buckets(p.where(usable), bounds, "_p_bucket",
-                                    catch_all=compare == "string")
     cond, row_bucket = _row_side(compare, F.col(moment), F.col("_p_belonging_from"),
                                  F.col("_p_belonging_until"))
+    months = buckets.month_span(rows if moments is None else moments, row_bucket)
+    p = buckets.with_period_buckets(p.where(usable), bounds, "_p_bucket",
+                                    catch_all=compare == "string", months=months)
     # Rows without a usable moment cannot match; a salted bucket below any
     # period's buckets spreads them instead of sending them all to one reducer.
     left = rows.withColumn("_r_bucket", F.coalesce(row_bucket, _unmatchable_bucket(rows)))

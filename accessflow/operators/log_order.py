@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 OFFSET_BLOCK = 65_536
 
 
-def late_records(records: DataFrame, carried: DataFrame | None = None,
-                 block: int = OFFSET_BLOCK) -> DataFrame:
+def late_records(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Records whose time is earlier than that of a lower offset in their partition.
 
     ``lag_seconds`` is the greatest earlier-offset time minus the record's own,
     in whole seconds rounded down. The running maximum over offsets is split in
     two: a maximum per block of ``block`` offsets (a small table, prefix-maxed
     per log partition) and a running maximum inside each block, so no window
-    holds more than one block even when a log partition is huge. ``carried``
-    (``topic, partition, carried_max``) adds the maximum of records before this
-    input, for incremental use on a stream.
+    holds more than one block even when a log partition is huge.
     """
     r = records.select("topic", "partition", "offset", "timestamp").withColumn(
         "_blk", F.floor(F.col("offset") / F.lit(block)))
@@ -33,9 +30,6 @@ def late_records(records: DataFrame, carried: DataFrame | None = None,
     withmax = r.select("*", F.max("timestamp").over(inside).alias("_before_in")).join(
         prefix, ["topic", "partition", "_blk"])
     before = F.greatest(F.col("_before_blk"), F.col("_before_in"))
-    if carried is not None:
-        withmax = withmax.join(carried, ["topic", "partition"], "left")
-        before = F.greatest(before, F.col("carried_max"))
     lag = F.floor((F.unix_micros(before) - F.unix_micros(F.col("timestamp"))) / F.lit(1_000_000))
     return (withmax.where(before > F.col("timestamp"))
             .select("topic", "partition", "offset", "timestamp", lag.cast("bigint").alias("lag_seconds")))

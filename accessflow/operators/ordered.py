@@ -4,11 +4,11 @@ A window ``PARTITION BY key ORDER BY ...`` sends every row of a key to one
 task. When one key holds a large share of all rows (the corporate account sends
 a large share of all requests) that task does most of the work alone.
 
-Here the rows are range-partitioned on ``(key, order...)`` instead, which splits
-a hot key over several partitions in order. Each partition numbers its own run
-of the key (a window over ``(partition id, key)``, which is bounded by the
-partition size), and a small table with one row per (partition, key) carries
-the count or maximum of all earlier partitions of the same key.
+Here each key is split into blocks by a value of the row itself, such as the
+hour of an event, which must not decrease in the order asked for. Windows run
+within a block, and a small table with one row per key and block carries the
+count or maximum of all earlier blocks. Since the block depends on nothing but
+the row, every branch of the plan agrees on it.
 """
 
 from __future__ import annotations
@@ -18,42 +18,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "_range_part"
+_BLOCK = "_block"
 
 
-def _ordered_parts(df: DataFrame, key: str, order: Sequence[Column], partitions: int | None):
-    spread = (df.repartitionByRange(partitions, F.col(key), *order) if partitions
-              else df.repartitionByRange(F.col(key), *order))
-    return spread.withColumn(_PID, F.spark_partition_id())
+def hour_block(moment: Column) -> Column:
+    """Whole hours since 1970, a block for rows ordered by ``moment`` first."""
+    return F.floor(F.unix_micros(moment) / F.lit(3_600_000_000))
 
 
-def number_within_key(df: DataFrame, key: str, order: Sequence[Column], name: str = "step",
-                      partitions: int | None = None) -> DataFrame:
+def _with_earlier(local: DataFrame, blocks: DataFrame, key: str, value: Column) -> DataFrame:
+    """Join each row with ``value`` over the earlier blocks of its key, as ``_earlier``."""
+    earlier = Window.partitionBy(key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(F.col(key).alias("_key"), F.col(_BLOCK).alias("_at"),
+                            value.over(earlier).alias("_earlier"))
+    same = local[key].eqNullSafe(carried["_key"]) & local[_BLOCK].eqNullSafe(carried["_at"])
+    return local.join(carried, same).drop("_key", "_at")
+
+
+def number_within_key(df: DataFrame, key: str, order: Sequence[Column], block: Column,
+                      name: str = "step") -> DataFrame:
     """Add ``name``: 1, 2, ... per ``key`` in ``order`` (which must be a total order)."""
-    parts = _ordered_parts(df, key, order, partitions)
-    local = parts.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(_PID, key).orderBy(*order)))
-    sizes = parts.groupBy(_PID, key).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(key).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PID, key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    return (local.join(offsets, [_PID, key])
-            .withColumn(name, (F.col("_local") + F.col("_off")).cast("int"))
-            .drop("_local", "_off", _PID))
-
-
-def running_max_within_key(df: DataFrame, key: str, order: Sequence[Column], value: Column,
-                           name: str, partitions: int | None = None) -> DataFrame:
+    rows = df.withColumn(_BLOCK, block)
+    local = rows.withColumn("_local", F.row_number().over(
+        Window.partitionBy(key, _BLOCK).orderBy(*order)))
+    blocks = rows.groupBy(key, _BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    return (_with_earlier(local, blocks, key, F.sum("_n"))
+            .withColumn(name, (F.col("_local") + F.coalesce("_earlier", F.lit(0))).cast("int"))
+            .drop("_local", "_earlier", _BLOCK))
+
+
+def running_max_within_key(df: DataFrame, key: str, order: Sequence[Column], block: Column,
+                           value: Column, name: str) -> DataFrame:
     """Add ``name``: the max of ``value`` over the key's rows up to this one, inclusive.
 
     Nulls are ignored, as by ``max``; ``value`` may be a struct, so "the last
     message so far" is the max of a struct that starts with the order columns.
     """
-    parts = _ordered_parts(df, key, order, partitions).withColumn("_v", value)
-    upto = Window.partitionBy(_PID, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = parts.withColumn("_local", F.max("_v").over(upto))
-    per_part = parts.groupBy(_PID, key).agg(F.max("_v").alias("_pmax"))
-    earlier = Window.partitionBy(key).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_part.select(_PID, key, F.max("_pmax").over(earlier).alias("_carry"))
-    return (local.join(carried, [_PID, key])
-            .withColumn(name, F.greatest("_local", "_carry"))
-            .drop("_v", "_local", "_carry", _PID))
+    rows = df.withColumn(_BLOCK, block).withColumn("_v", value)
+    upto = Window.partitionBy(key, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn("_local", F.max("_v").over(upto))
+    blocks = rows.groupBy(key, _BLOCK).agg(F.max("_v").alias("_top"))
+    return (_with_earlier(local, blocks, key, F.max("_top"))
+            .withColumn(name, F.greatest("_local", "_earlier"))
+            .drop("_v", "_local", "_earlier", _BLOCK))

@@ -42,6 +42,13 @@ def _client_export(inp: Inputs) -> DataFrame:
     return xp.client_export(inp.tables, inp.pending_of("client"))
 
 
+def _matched_clients(inp: Inputs) -> DataFrame:
+    """Pending clients with their contact data. Each has at least one export row, so
+    who gets a delivery does not depend on the rides."""
+    matched = xp.client_request_join(inp.tables, inp.pending_of("client"))
+    return matched.select(*xp.CLIENT_SUBJECT_COLUMNS)
+
+
 def _driver_export(inp: Inputs, compare: str = "string") -> DataFrame:
     return xp.driver_export(inp.tables, inp.pending_of("driver"), compare=compare)
 
@@ -69,15 +76,15 @@ def driver_request_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_rides_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending drivers with all their rides; none gives one row of nulls."""
     inp = Inputs(spark, data_dir)
-    subjects, small = xp.driver_subjects(inp.tables, inp.pending_of("driver"))
-    return xp.subject_rides(inp.tables, subjects, small)
+    subjects = xp.driver_subjects(inp.tables, inp.pending_of("driver"))
+    return xp.subject_rides(inp.tables, subjects)
 
 
 def ride_car_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending drivers' rides with the ownership period held at ride start."""
     inp = Inputs(spark, data_dir)
-    subjects, small = xp.driver_subjects(inp.tables, inp.pending_of("driver"))
-    return xp.ride_periods(inp.tables, subjects, small)
+    subjects = xp.driver_subjects(inp.tables, inp.pending_of("driver"))
+    return xp.ride_periods(inp.tables, subjects)
 
 
 def car_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +153,7 @@ def sampled_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = F.col("_u") < F.lit(AUDIT_SAMPLE_FRACTION)
     if least is not None and least >= AUDIT_SAMPLE_FRACTION:
         chosen = chosen | (F.col("_u") == F.lit(least))
-    drawn, _ = ex.broadcast_if_small(ids.where(chosen).select("clientID"))
+    drawn = ids.where(chosen).select("clientID")
     return xp.client_export(inp.tables, pending).join(drawn, "clientID", "left_semi")
 
 
@@ -155,12 +162,12 @@ def sampled_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (client, address) pairs that get a delivery."""
-    return dl.recipients(_client_export(Inputs(spark, data_dir)), "clientID")
+    return dl.recipients(_matched_clients(Inputs(spark, data_dir)), "clientID")
 
 
 def recipient_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name each client recipient is addressed with."""
-    return dl.recipient_names(_client_export(Inputs(spark, data_dir)), "clientID")
+    return dl.recipient_names(_matched_clients(Inputs(spark, data_dir)), "clientID")
 
 
 def recipient_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,14 +177,14 @@ def recipient_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipient_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cover letter per client recipient."""
-    names = dl.recipient_names(_client_export(Inputs(spark, data_dir)), "clientID")
+    names = dl.recipient_names(_matched_clients(Inputs(spark, data_dir)), "clientID")
     return dl.recipient_letters(names, "clientID")
 
 
 def completion_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One completion marker per answered pending client request."""
     inp = Inputs(spark, data_dir)
-    return dl.completion_markers(inp.pending_of("client"), _client_export(inp), "clientID")
+    return dl.completion_markers(inp.pending_of("client"), _matched_clients(inp), "clientID")
 
 
 def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +218,7 @@ def fulfil_role(spark: SparkSession, inp: Inputs, role: str, store: RequestStore
     builder = xp.client_export if role == "client" else xp.driver_export
     return ff.fulfil(spark, role=role, key=key, state=inp.state() if state is None else state,
                      build_export=lambda pending: builder(inp.tables, pending),
+                     reachable=xp.addressed_keys(inp.tables, role),
                      store=store, run_dir=new_run_dir(spark, f"{role}-fulfilment"),
                      stop_before_completions=stop_before_completions)
 
@@ -301,10 +309,10 @@ def approx_export_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def export_row_multiplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pending driver: rows after the ride, period and car joins."""
     inp = Inputs(spark, data_dir)
-    subjects, small = xp.driver_subjects(inp.tables, inp.pending_of("driver"))
+    subjects = xp.driver_subjects(inp.tables, inp.pending_of("driver"))
     stages = {
-        "after_rides": xp.subject_rides(inp.tables, subjects, small),
-        "after_periods": xp.ride_periods(inp.tables, subjects, small),
+        "after_rides": xp.subject_rides(inp.tables, subjects),
+        "after_periods": xp.ride_periods(inp.tables, subjects),
         "after_cars": _driver_export(inp),
     }
     counted = [df.groupBy("driverID").agg(F.count(F.lit(1)).cast("bigint").alias(name))

@@ -2,7 +2,7 @@
 
 Each function takes the business tables and the pending requests of one role
 and returns a lazy DataFrame. The pending subjects are snapshotted first (their
-lineage cut), which also gives a cheap size check before they are broadcast.
+written as a table whose size Spark knows, so it can choose the join).
 Later tables are semi-joined to the subjects before they are joined, so only
 the periods and cars of pending drivers enter the shuffle.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from accessflow.operators import export as ex
 from accessflow.operators.state import pending_requests, rename_key
-from accessflow.session import cut_lineage
+from accessflow.session import write_and_reread
 from accessflow.sources.tables import BusinessTables
 
 CLIENT_SUBJECT_COLUMNS = ["clientID", "first_name", "second_name", "email"]
@@ -30,27 +30,31 @@ def driver_request_join(t: BusinessTables, pending_drivers: DataFrame) -> DataFr
     return ex.subject_request_join(t.driver, pending_drivers, "driverID")
 
 
-def _snapshot_subjects(matched: DataFrame, columns: list[str]) -> tuple[DataFrame, bool]:
-    subjects = cut_lineage(matched.select(*columns))
-    return ex.broadcast_if_small(subjects)
+def _snapshot_subjects(matched: DataFrame, columns: list[str]) -> DataFrame:
+    return write_and_reread(matched.select(*columns), "subjects")
 
 
 def client_export(t: BusinessTables, pending_clients: DataFrame) -> DataFrame:
     """All rides of each pending client, one flat row per ride (9 columns)."""
-    subjects, small = _snapshot_subjects(client_request_join(t, pending_clients),
-                                         CLIENT_SUBJECT_COLUMNS)
+    subjects = _snapshot_subjects(client_request_join(t, pending_clients), CLIENT_SUBJECT_COLUMNS)
     rides = t.ride.select("clientID", *ex.RIDE_COLUMNS)
-    return ex.attach_many(subjects, rides, "clientID", subjects_are_small=small)
+    return ex.attach_many(subjects, rides, "clientID")
 
 
-def driver_subjects(t: BusinessTables, pending_drivers: DataFrame) -> tuple[DataFrame, bool]:
+def driver_subjects(t: BusinessTables, pending_drivers: DataFrame) -> DataFrame:
     return _snapshot_subjects(driver_request_join(t, pending_drivers), DRIVER_SUBJECT_COLUMNS)
 
 
-def subject_rides(t: BusinessTables, subjects: DataFrame, small: bool) -> DataFrame:
+def addressed_keys(t: BusinessTables, role: str) -> DataFrame:
+    """Row keys of subjects that a delivery can reach, as ``rowkey``."""
+    subjects, key = (t.client, "clientID") if role == "client" else (t.driver, "driverID")
+    return subjects.where(F.col("email").isNotNull()).select(F.col(key).alias("rowkey"))
+
+
+def subject_rides(t: BusinessTables, subjects: DataFrame) -> DataFrame:
     """Pending drivers with all their rides (11 columns)."""
     rides = t.ride.select("driverID", *ex.RIDE_COLUMNS)
-    return ex.attach_many(subjects, rides, "driverID", subjects_are_small=small)
+    return ex.attach_many(subjects, rides, "driverID")
 
 
 def _relevant_periods(t: BusinessTables, subjects: DataFrame) -> DataFrame:
@@ -58,19 +62,18 @@ def _relevant_periods(t: BusinessTables, subjects: DataFrame) -> DataFrame:
     return t.driver_cars_mapping.join(ids, "driverID", "left_semi")
 
 
-def ride_periods(t: BusinessTables, subjects: DataFrame, small: bool,
-                 compare: str = "string") -> DataFrame:
+def ride_periods(t: BusinessTables, subjects: DataFrame, compare: str = "string") -> DataFrame:
     """Pending drivers' rides with the ownership period held at ride start (14 columns)."""
-    return ex.attach_periods(subject_rides(t, subjects, small), _relevant_periods(t, subjects),
-                             compare=compare)
+    return ex.attach_periods(subject_rides(t, subjects), _relevant_periods(t, subjects),
+                             compare=compare, moments=t.ride)
 
 
 def driver_export(t: BusinessTables, pending_drivers: DataFrame, compare: str = "string") -> DataFrame:
     """All rides of each pending driver with period and car (21 columns)."""
-    subjects, small = driver_subjects(t, pending_drivers)
+    subjects = driver_subjects(t, pending_drivers)
     periods = _relevant_periods(t, subjects)
     cars = t.cars.join(periods.select("carID").distinct(), "carID", "left_semi")
-    rows = ex.attach_periods(subject_rides(t, subjects, small), periods, compare=compare)
+    rows = ex.attach_periods(subject_rides(t, subjects), periods, compare=compare, moments=t.ride)
     return ex.attach_cars(rows, cars)
 
 

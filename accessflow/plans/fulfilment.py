@@ -78,11 +78,17 @@ def record_schema(export: DataFrame) -> str:
 
 
 def fulfil(spark: SparkSession, *, role: str, key: str, state: DataFrame,
-           build_export: Callable[[DataFrame], DataFrame], store: RequestStore,
-           run_dir: str, stop_before_completions: bool = False) -> DataFrame:
-    """Run one fulfilment for ``role``; returns the completions it appended."""
+           build_export: Callable[[DataFrame], DataFrame], reachable: DataFrame,
+           store: RequestStore, run_dir: str, stop_before_completions: bool = False) -> DataFrame:
+    """Run one fulfilment for ``role``; returns the completions it appended.
+
+    Pending requests whose key is not in ``reachable`` (an unknown id, or no
+    address) cannot be served. They stay pending and are left out before the
+    export is built, so a run that has only those reads no rides.
+    """
     snapshot_path = os.path.join(run_dir, "pending")
-    pending_of_role(state, role).write.mode("errorifexists").parquet(snapshot_path)
+    (pending_of_role(state, role).join(reachable, "rowkey", "left_semi")
+     .write.mode("errorifexists").parquet(snapshot_path))
     snapshot = spark.read.parquet(snapshot_path)
     if snapshot.isEmpty():
         log.info("fulfilment %s: nothing pending, no export built", role)

@@ -20,7 +20,7 @@ class Inputs:
     ``store`` adds the completions written by this library's fulfilment to the
     external status writes, so that a request answered here is no longer
     pending for later runs. With ``requests_from_store`` the requests are read
-    from the store the intake wrote (one row per key and batch) instead of
+    from the store the intake wrote instead of
     parsing the whole message log again, which is how scheduled exports run
     next to a continuous intake.
     """
@@ -34,8 +34,7 @@ class Inputs:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return tables.spread_small_input(
-            read_messages(self.spark, tables.table_path(self.data_dir, "request_messages")))
+        return read_messages(self.spark, tables.table_path(self.data_dir, "request_messages"))
 
     @cached_property
     def status_updates(self) -> DataFrame:
@@ -43,12 +42,7 @@ class Inputs:
 
     @cached_property
     def tables(self) -> tables.BusinessTables:
-        """The business tables; rides, the large fact table, spread over all cores."""
-        loaded = tables.load_business_tables(self.spark, self.data_dir)
-        ride = tables.spread_small_input(loaded.ride).alias("ride")
-        return tables.BusinessTables(client=loaded.client, driver=loaded.driver, ride=ride,
-                                     cars=loaded.cars,
-                                     driver_cars_mapping=loaded.driver_cars_mapping)
+        return tables.load_business_tables(self.spark, self.data_dir)
 
     def accepted(self, distinct: bool = True) -> DataFrame:
         """Accepted messages (position, record time, four fields)."""

@@ -29,7 +29,7 @@ AUDIT_AS_OF = "2024-07-01 00:00:00"
 
 
 def run_batch_intake(messages: DataFrame, store: RequestStore) -> None:
-    """Validate a batch of records, append rejects and the latest request per key.
+    """Validate a batch of records, append rejects and accepted requests.
 
     The records are classified once and kept (memory, spilling to disk) for the
     two writes. Each write is skipped when it has no rows. Running the same

@@ -1,7 +1,6 @@
 """The request store: append-only Parquet tables below one folder.
 
-* ``requests``: accepted requests, one row per key and intake batch, written
-  only by the intake;
+* ``requests``: all accepted requests, written only by the intake;
 * ``rejects``: rejected records with their reason, written only by the intake;
 * ``completions``: status writes of the fulfilment, each naming the request it
   answers, appended only after the delivery was written.
@@ -50,16 +49,15 @@ class RequestStore:
     # -- writes -------------------------------------------------------------
 
     def append_requests(self, rows: DataFrame) -> bool:
-        """Append the latest request per key of ``rows``; skip when there is none.
+        """Append every accepted request of ``rows``; skip when there is none.
 
-        ``rows`` is in the state layout (``state.request_rows``). Only one row
-        per key is written per call, so the history grows with keys, not with
-        repeated messages of one key.
+        ``rows`` is in the state layout (``state.request_rows``). The history
+        keeps all messages, also those that a newer one replaces; the latest per
+        key is taken on read and by ``compact``.
         """
-        latest = st.latest_request_per_key(rows)
-        if latest.isEmpty():
+        if rows.isEmpty():
             return False
-        latest.write.mode("append").parquet(self.path("requests"))
+        rows.write.mode("append").parquet(self.path("requests"))
         return True
 
     def append_rejects(self, rejects: DataFrame) -> bool:

@@ -35,24 +35,6 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer tasks than the cluster has cores.
-
-    A small table stored as one file with one row group is read by a single
-    task, and every operator pipelined after the scan runs there too. Such an
-    input is dealt round-robin over the default parallelism; an input that
-    already has that many partitions (any large table) is returned unchanged,
-    so no shuffle is added at scale. Filters and column pruning still reach
-    the scan below the exchange (a hash of the row would need every column).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the input as read
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load table ``name`` below ``data_dir``, aliased by its bare name.
 

@@ -1,7 +1,7 @@
 """Continuous intake and streaming monitors of the request topic.
 
 The intake runs the batch intake on every micro-batch through ``foreachBatch``:
-rejects and the latest request per key are appended to the request store, and
+rejects and accepted requests are appended to the request store, and
 Spark records the batch as processed only after that function returns. A
 restart on the same checkpoint therefore continues after the last recorded
 batch and may repeat one batch, which is harmless: repeated rows collapse on
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from accessflow.functions.timecols import utc_hour_start
 from accessflow.operators import intake
-from accessflow.operators.log_order import late_records
+from accessflow.operators.state import request_rows
 from accessflow.plans.request_jobs import run_batch_intake
 from accessflow.sources.messages import POSITION
 from accessflow.sources.store import RequestStore
@@ -69,18 +69,13 @@ def start_record_copy(source: DataFrame, path: str, checkpoint: str,
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def deduplicated(source: DataFrame, copy_window: str | None = None) -> DataFrame:
+def deduplicated(source: DataFrame) -> DataFrame:
     """Records once per position; later copies of a position are dropped.
 
-    Without ``copy_window`` every position seen stays in the state store, which
-    is exact but grows with the topic. With a window such as ``"2 hours"`` the
-    state only covers copies that arrive within that time of each other (by
-    record time); records later than the watermark are dropped, so use it only
-    where very late records may be lost.
+    Every position seen stays in the state store, which is exact for copies that
+    arrive at any distance and grows with the topic.
     """
-    if copy_window is None:
-        return source.dropDuplicates(POSITION)
-    return source.withWatermark("timestamp", copy_window).dropDuplicatesWithinWatermark(POSITION)
+    return source.dropDuplicates(POSITION)
 
 
 def start_latest_values(updates: DataFrame, path: str, checkpoint: str,
@@ -103,9 +98,14 @@ def read_latest_values(spark: SparkSession, path: str, keys: list[str], values:
 
 
 def reject_counts(source: DataFrame) -> DataFrame:
-    """Running counts of rejected records per reason, each position once."""
-    rejects = intake.rows_where(intake.classify(deduplicated(source)), F.col("reason").isNotNull())
-    return rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+    """Running counts of rejected records per reason, each position once.
+
+    Records are parsed first, so copies are removed among the rejected ones only
+    and without their payloads.
+    """
+    rejects = intake.rows_where(intake.classify(source), F.col("reason").isNotNull())
+    return (deduplicated(rejects.select(*POSITION, "reason"))
+            .groupBy("reason").agg(F.count(F.lit(1)).alias("messages")))
 
 
 def requests_per_hour(source: DataFrame) -> DataFrame:
@@ -113,144 +113,26 @@ def requests_per_hour(source: DataFrame) -> DataFrame:
 
     No watermark: a late record still counts in its own hour, however late.
     """
-    accepted = intake.rows_where(intake.classify(deduplicated(source)), F.col("reason").isNull())
-    return (accepted.groupBy(utc_hour_start(F.col("timestamp")).alias("window_start"), "role")
+    accepted = intake.rows_where(intake.classify(source), F.col("reason").isNull())
+    return (deduplicated(accepted.select(*POSITION, "timestamp", "role"))
+            .groupBy(utc_hour_start(F.col("timestamp")).alias("window_start"), "role")
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
-def start_late_record_monitor(source: DataFrame, path: str, carried_path: str, checkpoint: str,
-                              trigger: dict | None = None) -> StreamingQuery:
-    """Flag records earlier in time than a lower offset of their log partition.
+def record_times(source: DataFrame) -> DataFrame:
+    """Position and time of each record, all that a check of the log's order needs.
 
-    Each micro-batch is compared with the latest time and offset carried over
-    from earlier batches (a table with one row per log partition and batch), so
-    a log partition's records are never gathered in one task. Positions at or
-    below the carried offset were already seen and are skipped; flagged records
-    are appended and copies collapse on read.
+    Whether a record is late depends on lower offsets, which may arrive after it.
+    So the stream only collects these narrow rows, and ``late_records`` runs over
+    them whenever the report is read.
     """
-    spark = source.sparkSession
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        records = batch.select(*POSITION, "timestamp").dropDuplicates(POSITION)
-        carried = _carried_maxima(spark, carried_path)
-        if carried is not None:
-            records = (records.join(carried.select("topic", "partition", "carried_offset"),
-                                    ["topic", "partition"], "left")
-                       .where(F.col("carried_offset").isNull()
-                              | (F.col("offset") > F.col("carried_offset")))
-                       .drop("carried_offset"))
-        if records.isEmpty():
-            return
-        late_records(records, carried.select("topic", "partition", "carried_max")
-                     if carried is not None else None).write.mode("append").parquet(path)
-        maxima = records.groupBy("topic", "partition").agg(
-            F.max("timestamp").alias("max_ts"), F.max("offset").alias("max_offset"))
-        maxima.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            carried_path)
-
-    return (source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
-
-
-def _carried_maxima(spark: SparkSession, carried_path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(carried_path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    t = spark.read.schema("topic STRING, partition INT, max_ts TIMESTAMP, max_offset BIGINT, "
-                          "batch_id BIGINT").parquet(carried_path)
-    return t.groupBy("topic", "partition").agg(F.max("max_ts").alias("carried_max"),
-                                               F.max("max_offset").alias("carried_offset"))
-
+    return source.select(*POSITION, "timestamp")
 
-# --- incremental backlog ----------------------------------------------------------
-
-_DELTA_SCHEMA = "role STRING, delta BIGINT"
-_KEY_STATE_SCHEMA = "ts BIGINT, part INT, off BIGINT, role STRING, pending BOOLEAN"
-_SERVED = ("client", "driver")
-
-
-def pending_deltas(source: DataFrame, status_updates: DataFrame) -> DataFrame:
-    """Changes of the number of pending requests per role, as records stream in.
-
-    Each key's latest request lives in the streaming state store (one small row
-    per key); a key's pending flag also honours its latest status write, read
-    from ``status_updates`` as it stands. Only changed keys produce rows.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    served = _SERVED
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def transitions(key, batches, key_state):
-        """Per row key: keep the latest request and emit +1/-1 when its pending flag changes."""
-        import pandas as pd
-
-        frames = [b for b in batches if not b.empty]
-        old = key_state.get if key_state.exists else None
-        best = None
-        if frames:
-            rows = pd.concat(frames).sort_values(["ts", "part", "off"])
-            best = rows.iloc[-1]
-        if best is None or (old is not None and (old[0], old[1], old[2]) >= (
-                int(best["ts"]), int(best["part"]), int(best["off"]))):
-            yield pd.DataFrame({"role": [], "delta": []}).astype({"delta": "int64"})
-            return
-        written = best["written_at"]
-        closed = written is not None and not pd.isna(written) and int(written) >= int(best["ts"])
-        pending = bool(best["status"] == "new" and best["role"] in served and not closed)
-        deltas = []
-        if old is not None and old[4]:
-            deltas.append((old[3], -1))
-        if pending:
-            deltas.append((best["role"], 1))
-        key_state.update((int(best["ts"]), int(best["part"]), int(best["off"]),
-                          None if pd.isna(best["role"]) else best["role"], pending))
-        yield pd.DataFrame(deltas, columns=["role", "delta"]).astype({"delta": "int64"})
 
+def latest_requests(source: DataFrame) -> DataFrame:
+    """The latest accepted request of every key, as a streaming grouped maximum."""
     accepted = intake.rows_where(intake.classify(source), F.col("reason").isNull())
-    latest_write = status_updates.groupBy("rowkey").agg(
-        F.unix_micros(F.max("written_at")).alias("written_at"))
-    rows = (accepted.select(F.col("customerId").alias("rowkey"), "role", "status",
-                            F.unix_micros("timestamp").alias("ts"),
-                            F.col("partition").alias("part"), F.col("offset").alias("off"))
-            .join(latest_write, "rowkey", "left"))
-    return rows.groupBy("rowkey").applyInPandasWithState(
-        transitions, _DELTA_SCHEMA, _KEY_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def start_backlog_totals(deltas: DataFrame, path: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Fold each batch's deltas into running totals per served role.
-
-    Totals of batch ``b`` are the totals of the latest earlier batch plus the
-    deltas of ``b``, so a replayed batch writes the same totals again.
-    """
-    spark = deltas.sparkSession
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("role").agg(F.sum("delta").alias("d"))
-        served = spark.createDataFrame([(r,) for r in _SERVED], "role STRING")
-        previous = _latest_totals_before(spark, path, batch_id)
-        totals = (served.join(previous, "role", "left").join(changes, "role", "left")
-                  .select("role", (F.coalesce("pending", F.lit(0)) + F.coalesce("d", F.lit(0)))
-                          .cast("bigint").alias("pending"),
-                          F.lit(batch_id).cast("bigint").alias("batch_id")))
-        totals.write.mode("append").parquet(path)
-
-    return (deltas.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
-
-
-def _latest_totals_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    schema = "role STRING, pending BIGINT, batch_id BIGINT"
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return spark.createDataFrame([], "role STRING, pending BIGINT")
-    earlier = spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
-    latest = F.max(F.struct("batch_id", "pending")).alias("v")
-    return earlier.groupBy("role").agg(latest).select("role", F.col("v.pending").alias("pending"))
+    rows = request_rows(intake.request_keying(accepted))
+    newest = F.max(F.struct("msg_timestamp", "msg_partition", "msg_offset", "customerId", "role",
+                            "status", "requestDateTime")).alias("newest")
+    return rows.groupBy("rowkey").agg(newest).select("rowkey", "newest.*")

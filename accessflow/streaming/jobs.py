@@ -13,7 +13,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accessflow.operators.state import request_state
+from accessflow.operators.log_order import late_records
+from accessflow.operators.state import (REQUEST_ROW_SCHEMA, pending_request_count, pending_requests,
+                                        request_state)
 from accessflow.plans import export_jobs
 from accessflow.plans.inputs import Inputs
 from accessflow.session import new_run_dir
@@ -81,23 +83,28 @@ def stream_requests_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open requests per served role, maintained incrementally as records stream in."""
+    """Open requests per served role, from each key's latest request as kept by a stream.
+
+    Status writes are applied when the backlog is read, by the same rules as in
+    the batch state.
+    """
     run = new_run_dir(spark, "stream-backlog")
-    totals = os.path.join(run, "totals")
-    deltas = si.pending_deltas(_source(spark, data_dir), read_status_updates(spark, data_dir))
-    si.run_until_caught_up(si.start_backlog_totals(deltas, totals, os.path.join(run, "checkpoint")))
-    return si.read_latest_values(spark, totals, ["role"], ["pending"], "role STRING, pending BIGINT")
+    out = os.path.join(run, "latest")
+    si.run_until_caught_up(si.start_latest_values(si.latest_requests(_source(spark, data_dir)), out,
+                                                  os.path.join(run, "checkpoint")))
+    requests = spark.read.schema(REQUEST_ROW_SCHEMA).parquet(out)
+    state = request_state(requests, read_status_updates(spark, data_dir))
+    return pending_request_count(pending_requests(state))
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records earlier in time than a lower offset of the same log partition."""
     run = new_run_dir(spark, "stream-late")
-    out = os.path.join(run, "late")
-    si.run_until_caught_up(si.start_late_record_monitor(
-        _source(spark, data_dir), out, os.path.join(run, "carried"), os.path.join(run, "checkpoint")))
-    schema = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, lag_seconds BIGINT"
-    return (spark.read.schema(schema).parquet(out).distinct()
-            .select("partition", "offset", "timestamp", "lag_seconds"))
+    out = os.path.join(run, "times")
+    si.run_until_caught_up(si.start_record_copy(si.record_times(_source(spark, data_dir)), out,
+                                                os.path.join(run, "checkpoint")))
+    times = spark.read.schema("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP").parquet(out)
+    return late_records(times.distinct()).select("partition", "offset", "timestamp", "lag_seconds")
 
 
 def stream_continuous_fulfilment(spark: SparkSession, data_dir: str,

@@ -64,6 +64,7 @@ def test_fulfilment_then_rerun_delivers_nothing(spark, sf001):
 
     def run(stop=False):
         return ff.fulfil(spark, role="client", key="clientID", state=inp.state(),
+                         reachable=xp.addressed_keys(inp.tables, "client"),
                          build_export=lambda p: xp.client_export(inp.tables, p), store=store,
                          run_dir=new_run_dir(spark, "test-run"), stop_before_completions=stop)
 
@@ -75,6 +76,7 @@ def test_fulfilment_then_rerun_delivers_nothing(spark, sf001):
     assert first == expected and len(first) > 0
     second_dir = new_run_dir(spark, "test-run")
     second = ff.fulfil(spark, role="client", key="clientID", state=inp.state(),
+                     reachable=xp.addressed_keys(inp.tables, "client"),
                        build_export=lambda p: xp.client_export(inp.tables, p), store=store,
                        run_dir=second_dir)
     assert second.count() == 0
@@ -121,6 +123,7 @@ def test_fulfilment_logs_counts_only(spark, sf001, caplog):
     inp = Inputs(spark, sf001, store=store)
     with caplog.at_level(logging.INFO, logger="accessflow.plans.fulfilment"):
         ff.fulfil(spark, role="client", key="clientID", state=inp.state(),
+                         reachable=xp.addressed_keys(inp.tables, "client"),
                   build_export=lambda p: xp.client_export(inp.tables, p), store=store,
                   run_dir=new_run_dir(spark, "test-log-run"))
     messages = [r.getMessage() for r in caplog.records]

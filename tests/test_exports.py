@@ -96,11 +96,11 @@ def test_tuned_plans_equal_configured_chains(spark):
         assert bag(chained) == bag(fast)
 
 
-def test_attach_many_without_broadcast_equals_left_join(spark):
+def test_attach_many_equals_left_join(spark):
     t = tables(spark)
     subjects = t.client.select("clientID", "email")
     facts = t.ride.select("clientID", "amount")
-    fast = ex.attach_many(subjects, facts, "clientID", subjects_are_small=False)
+    fast = ex.attach_many(subjects, facts, "clientID")
     plain = subjects.join(facts, "clientID", "left")
     assert bag(fast.select(*plain.columns)) == bag(plain)
 

@@ -89,3 +89,18 @@ def test_overlapping_periods_match_brute_force(spark):
                 want.append((x[1], x[0], x[2], x[3], y[0], y[2], y[3]))
     got = [tuple(r) for r in overlapping_periods(df).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_open_ended_periods_take_no_more_buckets_than_there_are_months(spark):
+    from accessflow.functions import buckets
+
+    rides = spark.createDataFrame([("d", f"2024-{m:02d}-10 08:00:00") for m in (1, 2, 3)],
+                                  "driverID string, ride_start_time string")
+    periods = spark.createDataFrame([("d", f"c{i}", "2024-02-01", "9999-12-31") for i in range(50)],
+                                    "driverID string, carID string, belonging_from string, belonging_until string")
+    months = buckets.month_span(rides, buckets.string_month_bucket(F.col("ride_start_time")))
+    spans = buckets.with_period_buckets(
+        periods, buckets.string_period_ranks(F.col("belonging_from"), F.col("belonging_until")),
+        "bucket", catch_all=True, months=months)
+    assert spans.count() <= 50 * 4
+    assert attach_periods(rides, periods).where("carID IS NOT NULL").count() == 100

@@ -63,6 +63,12 @@ def test_accepted(spark, value):
     ("{'customerId': '1', 'role': 'client', 'status': 'new', 'requestDateTime': 'x'}", "malformed"),
     (GOOD + " trailing", "malformed"),
     (GOOD + GOOD, "malformed"),
+    (GOOD + "]", "malformed"),
+    (GOOD + "] junk", "malformed"),
+    (GOOD + "],{}", "malformed"),
+    (GOOD + "][1", "malformed"),
+    (GOOD + ',"x"]', "malformed"),
+    (GOOD + ",1", "malformed"),
     (GOOD + "," + GOOD, "malformed"),
     (GOOD + ",null", "malformed"),
     ('{"customerId": "1", "customerId": "2", "role": "c", "status": "n", "requestDateTime": "x"}', "malformed"),

@@ -104,18 +104,26 @@ def test_exports_can_read_requests_from_the_intake_store(spark, sf001):
     assert normalized_rows(a.collect()) == normalized_rows(b.collect())
 
 
-def test_dedup_within_a_copy_window(spark):
-    rows = made_up_records(13)
-    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
-    run = new_run_dir(spark, "test-dedup-window")
+def test_files_in_shuffled_offset_order_lose_nothing(spark):
+    """Made-up records, dealt over files so that low offsets arrive after high ones."""
+    from accessflow.operators.log_order import late_records
+
+    df = spark.createDataFrame(made_up_records(13), MESSAGE_SCHEMA)
+    run = new_run_dir(spark, "test-shuffled")
     landing = os.path.join(run, "landing")
-    df.repartition(2).write.parquet(landing)
-    out = os.path.join(run, "out")
-    source = stream_messages_from_files(spark, landing)
-    si.run_until_caught_up(si.start_record_copy(si.deduplicated(source, "3 hours"), out,
-                                                os.path.join(run, "ck")))
-    got = spark.read.schema(MESSAGE_SCHEMA).parquet(out)
-    assert got.count() == df.dropDuplicates(["topic", "partition", "offset"]).count()
+    df.orderBy(F.xxhash64("offset", "partition")).repartition(4).write.parquet(landing)
+    source = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    store = RequestStore(spark, os.path.join(run, "store"))
+    si.run_until_caught_up(si.start_intake(source, store, os.path.join(run, "ck"), si.AVAILABLE_NOW))
+    position = ["topic", "partition", "offset"]
+    kept = store.request_rows().select("msg_partition", "msg_offset").distinct().count()
+    assert kept + store.rejects().count() == df.dropDuplicates(position).count()
+
+    out = os.path.join(run, "times")
+    si.run_until_caught_up(si.start_record_copy(si.record_times(source), out, os.path.join(run, "ck2")))
+    times = spark.read.schema("topic string, partition int, offset long, timestamp timestamp").parquet(out)
+    want = late_records(df.dropDuplicates(position))
+    assert normalized_rows(late_records(times.distinct()).collect()) == normalized_rows(want.collect())
 
 
 def test_continuous_fulfilment_completes_what_a_cycle_completes(spark, sf001):
