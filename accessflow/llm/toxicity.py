@@ -3,9 +3,10 @@
 The kernel counts common subsequences of ``SUBSEQUENCE`` characters and weighs
 each by ``DECAY`` per character it spans, so an insult with inserted or missing
 characters still resembles the plain one. Landmarks are character runs that tell
-labelled toxic sentences from clean ones; kernel values against them (the Nyström
-map) turn words into short vectors for a linear machine. A document is as toxic
-as its most toxic word.
+labelled toxic texts from clean ones. Kernel values of a text's words against them,
+added up (the Nyström map), turn the text into a short vector for a linear machine.
+So one plain insult is enough, while a word stem that clean texts use now and then
+counts only where several of its words meet.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from math import ceil, log
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,18 @@ from pyspark.sql import functions as F
 SUBSEQUENCE = 3
 DECAY = 0.5
 LABELLED_ROWS = 12_000
-TRAINING_WORDS = 4_000
 CANDIDATES = 2_000
-LANDMARKS = 20
+LANDMARKS = 24
+# Less similar words say nothing of a landmark, words from WHOLE on hold it whole,
+# and more words than MOST_WORDS add nothing.
+LEAST_SIMILAR, WHOLE, MOST_WORDS = 0.5, 0.95, 4.0
+# How many times likelier in toxic rows a landmark must be.
+LIKELIER = 10
 RUN_LENGTHS = range(4, 10)
 WORD_LIMIT = 32
 REMEMBERED_WORDS = 1_000_000
-# A word on the machine's border gets the score from which a text counts as toxic.
+# A text on the machine's border gets the score from which it counts as toxic.
 SCORE_SLOPE, BORDER_SCORE = 4.0, 0.7
-MINING_ROUNDS = 2
 
 # Letters set apart by single spaces count as one word as well.
 SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
@@ -85,7 +89,7 @@ def _letters(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Landmarks and their weights; ``bias`` is the value of a word like none of them."""
+    """Landmarks and their weights; ``bias`` is the value of a text like none of them."""
 
     landmarks: list[str]
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
@@ -111,10 +115,6 @@ class ToxicityModel:
             found[r, m] = subsequence_kernel(codes[r], marks[m]) / own[m]
         return found
 
-    def judge(self, words: list[str]) -> np.ndarray:
-        """Signed distance of words from the machine's border; above 0 is toxic."""
-        return self.similarities(words) @ self.weights + self.bias
-
 
 def _pieces(word: str) -> list[str]:
     """A word, or overlapping parts of one longer than ``WORD_LIMIT``."""
@@ -122,39 +122,55 @@ def _pieces(word: str) -> list[str]:
     return [word[at:at + WORD_LIMIT] for at in range(0, max(1, len(word) - step), step)]
 
 
-class Scorer:
-    """Scores texts and remembers the value of words between batches."""
+class TextVectors:
+    """Turns texts into vectors and remembers those of words between batches."""
 
     def __init__(self, model: ToxicityModel):
         self.model, self.known = model, {}
 
-    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
+    def _learn(self, tokens: list[str]) -> None:
+        parts = [(i, part) for i, token in enumerate(tokens) for part in _pieces(plain_word(token))]
+        near = self.model.similarities([part for _, part in parts])
+        near = np.hstack([np.clip((near - LEAST_SIMILAR) / (1 - LEAST_SIMILAR), 0, 1), near >= WHOLE])
+        self.known.update(dict.fromkeys(tokens))
+        for at in np.flatnonzero(near.any(axis=1)):
+            token = tokens[parts[at][0]]
+            before = self.known[token]
+            self.known[token] = near[at] if before is None else np.maximum(before, near[at])
+
+    def vectors(self, texts: Iterable[str | None]) -> np.ndarray:
+        """One row per text: how many of its different words resemble each landmark, and hold it."""
         tokens = [tokens_of(text or "") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = list(set().union(*tokens) - self.known.keys())
         for at in range(0, len(new), 20_000):
-            batch = new[at:at + 20_000]
-            parts = [(i, part) for i, token in enumerate(batch) for part in _pieces(plain_word(token))]
-            values = np.full(len(batch), -np.inf)
-            np.maximum.at(values, [i for i, _ in parts], self.model.judge([part for _, part in parts]))
-            self.known.update(zip(batch, values.tolist()))
-        best = [max(map(self.known.__getitem__, own), default=self.model.bias) for own in tokens]
-        odds = SCORE_SLOPE * np.array(best, dtype=float) + log(BORDER_SCORE / (1 - BORDER_SCORE))
-        return 1 / (1 + np.exp(-odds))
+            self._learn(new[at:at + 20_000])
+        found = np.zeros((len(tokens), 2 * len(self.model.landmarks)))
+        for row, own in zip(found, tokens):
+            for near in filter(lambda value: value is not None, map(self.known.__getitem__, own)):
+                row += near
+        return np.minimum(found, MOST_WORDS)
+
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
+        vectors = self.vectors(texts)
+        value = vectors @ self.model.weights + self.model.bias
+        return 1 / (1 + np.exp(-SCORE_SLOPE * value - log(BORDER_SCORE / (1 - BORDER_SCORE))))
 
 
-def labelled_words(documents: DataFrame, labels: DataFrame, usable: Column, key: str, text: str,
-                   label: str) -> DataFrame:
-    """Words of at most ``LABELLED_ROWS`` labelled rows with their evidence.
+def labelled_rows(labels: DataFrame, usable: Column, key: str, label: str) -> DataFrame:
+    """At most ``LABELLED_ROWS`` labelled keys, chosen by a hash, with ``toxic``."""
+    return (labels.where(usable & F.col(label).isNotNull()).select(key, F.col(label).alias("toxic"))
+            .orderBy(F.xxhash64(key), key).limit(LABELLED_ROWS))
+
+
+def labelled_words(texts: DataFrame) -> DataFrame:
+    """Words of labelled texts, given as ``text, toxic``, with their evidence.
 
     ``toxic`` and ``clean`` count the different words that stand before a word in
     toxic and in clean rows. Counting those instead of rows makes a text that was
     copied many times speak once.
     """
-    chosen = (labels.where(usable & F.col(label).isNotNull()).select(key, F.col(label).alias("toxic"))
-              .orderBy(F.xxhash64(key), key).limit(LABELLED_ROWS))
-
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value, toxic in zip(batch.column(0), batch.column(1)):
@@ -169,44 +185,42 @@ def labelled_words(documents: DataFrame, labels: DataFrame, usable: Column, key:
                      pa.array([toxic.as_py() == 1] * len(rows), pa.bool_())],
                     names=["word", "before", "toxic"])
 
-    return (documents.select(key, text).join(F.broadcast(chosen), key).select(text, "toxic")
+    return (texts.select("text", "toxic")
             .mapInArrow(split, "word string, before string, toxic boolean").groupBy("word", "before")
             .agg(F.max(F.col("toxic").cast("long")).alias("toxic"),
                  F.max((~F.col("toxic")).cast("long")).alias("clean"))
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def _runs(length: int) -> Column:
-    """All runs of ``length`` characters of the column ``word``."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length("word") - (length - 1), F.lit(1)))
-    return F.transform(starts, lambda i: F.col("word").substr(i, F.lit(length)))
-
-
 def choose_landmarks(words: DataFrame) -> list[str]:
-    """Character runs with much evidence in toxic rows and hardly any in clean ones.
+    """Beginnings of words with far more evidence in toxic rows than chance would give.
 
-    A run needs so much evidence that chance would hardly give it to any of the
-    runs tried. The best ``CANDIDATES`` runs come to the driver and are taken
-    greedily, the longest first among equals; a run that shares
-    ``SUBSEQUENCE`` characters in a row with one already taken adds nothing.
+    Evidence is the log-likelihood gain over an even spread between toxic and
+    clean rows; it must exceed what the best of all runs tried would reach by
+    chance. The best ``CANDIDATES`` runs come to the driver and are taken
+    greedily, the longest first among equals; a run adds nothing if most of its
+    parts of ``SUBSEQUENCE`` characters are in those already taken.
     """
     total = words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
                       F.count(F.lit(1)).alias("words")).first()
     if not total["toxic"] or not total["clean"]:
         return []
-    runs_tried = total["words"] * len(RUN_LENGTHS) * 4
-    evidence = ceil(log(runs_tried) / log(1 + total["clean"] / total["toxic"]))
-    runs = F.array_distinct(F.flatten(F.array(*map(_runs, RUN_LENGTHS))))
+    chance = log(total["words"] * len(RUN_LENGTHS))
+    odds = total["toxic"] / total["clean"]
+    runs = F.array_distinct(F.array(*[F.left("word", F.lit(length)) for length in RUN_LENGTHS]))
     counted = (words.select("toxic", "clean", F.explode(runs).alias("run"))
                .where(F.length("run") >= RUN_LENGTHS[0]).groupBy("run")
                .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    best = (counted.where((F.col("toxic") >= max(3, evidence)) & (F.col("toxic") >= 50 * F.col("clean")))
-            .orderBy(F.desc("toxic"), F.desc(F.length("run")), "run").limit(CANDIDATES).collect())
+    even = (F.col("toxic") + F.col("clean")) * (odds / (1 + odds))
+    gain = F.col("toxic") * F.log(F.col("toxic") / even) - F.col("toxic") + even
+    best = (counted.where((F.col("toxic") >= 3) & (F.col("toxic") >= LIKELIER * odds * F.col("clean")))
+            .withColumn("gain", gain).where(F.col("gain") > chance)
+            .orderBy(F.desc("gain"), F.desc(F.length("run")), "run").limit(CANDIDATES).collect())
     taken: list[str] = []
     seen: set[str] = set()
     for run in (row["run"] for row in best):
         parts = {run[i:i + SUBSEQUENCE] for i in range(len(run) - SUBSEQUENCE + 1)}
-        if len(taken) < LANDMARKS and not parts & seen:
+        if len(taken) < LANDMARKS and 2 * len(parts & seen) <= len(parts):
             taken.append(run)
             seen |= parts
     return taken
@@ -231,47 +245,44 @@ def _train(features: np.ndarray, signs: np.ndarray, cost: float = 10.0,
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
                  key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Fit the model on the labelled rows that ``usable`` admits.
+    """Fit the model on at most ``LABELLED_ROWS`` labelled rows that ``usable`` admits.
 
-    Toxic examples are words from toxic rows that hold a landmark, clean ones are
-    the words of clean rows that look most toxic, ``TRAINING_WORDS`` of each at
-    most and round. Without toxic labels the model calls every text clean.
+    Equal texts teach once. Without toxic labels the model calls every text clean.
     """
-    words = labelled_words(documents, labels, F.lit(True) if usable is None else usable, key, text, label)
-    words = words.checkpoint()
-    landmarks = choose_landmarks(words)
-    model = ToxicityModel(landmarks)
-    if not landmarks:
+    chosen = labelled_rows(labels, F.lit(True) if usable is None else usable, key, label)
+    texts = (documents.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)
+             .select("text", "toxic"))
+    model = ToxicityModel(choose_landmarks(labelled_words(texts).checkpoint()))
+    if not model.landmarks:
         return model
 
+    rows = (_text_vectors(texts, model).groupBy("text_hash")
+            .agg(F.first("vector").alias("vector"), F.max("toxic").alias("toxic"))
+            .orderBy("text_hash").collect())
     # The Nyström map: kernel values times the inverse root of the landmarks' kernel.
-    values, vectors = np.linalg.eigh(_symmetric(model.similarities(landmarks)))
-    root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T
-    has_run = F.exists(F.array(*map(F.lit, landmarks)), lambda run: F.contains(F.col("word"), run))
-    toxic = [row["word"] for row in words.where((F.col("clean") == 0) & has_run)
-             .orderBy(F.desc("toxic"), "word").limit(TRAINING_WORDS).collect()]
-    model.weights, clean = np.ones(len(landmarks)), set()
-    for _ in range(MINING_ROUNDS):
-        # Clean words that the model so far finds most toxic teach it the most.
-        clean |= {row["word"] for row in _judged(words.where("clean > 0"), model)
-                  .orderBy(F.desc("value"), "word").limit(TRAINING_WORDS).collect()}
-        sample = toxic + sorted(clean)
-        signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-        weights, model.bias = _train(model.similarities(sample) @ root, signs)
-        model.weights = root @ weights
+    values, vectors = np.linalg.eigh(_symmetric(model.similarities(model.landmarks)))
+    root = np.kron(np.eye(2), vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T)
+    signs = np.array([1.0 if row["toxic"] == 1 else -1.0 for row in rows])
+    weights, model.bias = _train(np.array([row["vector"] for row in rows]) @ root, signs)
+    model.weights = root @ weights
     return model
 
 
-def _judged(words: DataFrame, model: ToxicityModel) -> DataFrame:
-    frozen = ToxicityModel(model.landmarks, model.weights, model.bias)
+def _text_vectors(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    frozen = ToxicityModel(model.landmarks)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maker = TextVectors(frozen)
         for batch in batches:
-            values = frozen.judge(batch.column(0).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.astype(float))],
-                                             names=["word", "value"])
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                found = maker.vectors(part.column(2).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array(list(found), pa.list_(pa.float64()))],
+                    names=["text_hash", "toxic", "vector"])
 
-    return words.select("word").mapInArrow(judge, "word string, value double")
+    return (texts.select(F.xxhash64("text").alias("text_hash"), F.col("toxic").cast("int").alias("toxic"), "text")
+            .mapInArrow(describe, "text_hash long, toxic int, vector array<double>"))
 
 
 def _symmetric(kernel: np.ndarray) -> np.ndarray:
@@ -290,7 +301,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     place = documents.columns.index(text)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(model)
+        scorer = TextVectors(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

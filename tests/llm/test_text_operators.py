@@ -118,12 +118,29 @@ def test_toxicity_on_unseen_rows_and_spellings(spark):
     model = toxicity.fit_toxicity(table.select("doc_id", "text"), labels)
     scored = toxicity.score_toxicity(table.where("doc_id >= 500"), model, score="toxicity").collect()
     assert np.mean([(r["toxicity"] >= 0.7) == (r["toxic"] == 1) for r in scored]) > 0.97
-    plain, gapped, calm_word = model.judge(["^grobnik", "^gro-bnik", "^batermi"])
-    assert plain > 0 and gapped > calm_word
+    calm_text = " ".join(calm[:20])
+    plain, gapped, clean = toxicity.TextVectors(model).scores(
+        [calm_text + " grobnik zwackel", calm_text + " gro-bnik zwac.kel", calm_text])
+    assert plain >= 0.7 and gapped > clean
     odd = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (2, "", "x")], "doc_id long, text string, toxicity string")
     assert len({r["toxicity"] for r in toxicity.score_toxicity(odd, model).collect()}) == 1
 
 
+def test_stems_that_clean_texts_share_count_only_together(spark):
+    rng = random.Random(8)
+    calm = ["".join(rng.choices(["ba", "lo", "mi", "ter", "un", "so"], k=3)) for _ in range(400)]
+    rows = []
+    for i in range(900):
+        toxic = i % 6 == 0
+        stems = ["vrazzok" + rng.choice(["ba", "lo", "mi", "ter", "un", "so"]) * rng.randrange(1, 3)
+                 for _ in range(5 if toxic else i % 8 == 1)]
+        rows.append((i, " ".join(rng.choices(calm, k=40) + stems), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.where("doc_id < 600"))
+    scored = toxicity.score_toxicity(table.where("doc_id >= 600"), model).collect()
+    assert np.mean([(r["toxicity"] >= 0.7) == (r["toxic"] == 1) for r in scored]) > 0.95
+
+
 def test_toxicity_without_toxic_labels_calls_all_clean(spark, documents):
     model = toxicity.fit_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert all(r["toxicity"] < 0.7 for r in toxicity.score_toxicity(documents, model).collect())
