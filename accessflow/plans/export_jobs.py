@@ -481,8 +481,9 @@ def export_ride_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A summary page for the export: one row per (role, subject, month of
     ``send_request_time``) with the number of ride rows (duplicates counted) and
-    the sum of their non-null amounts. Rides are counted once per ride, not
-    once per subject row or ownership period. Grouping aggregates partially, so
+    the sum of their non-null amounts. Rides without a request time have a row with
+    a null month, so the months add up to all rides of the subject. Rides are counted
+    once per ride, not once per subject row or ownership period. Grouping aggregates partially, so
     the fleet account's rides cost one row per month and task.
     """
     inp = Inputs(spark, data_dir)
@@ -491,7 +492,7 @@ def export_ride_months(spark: SparkSession, data_dir: str) -> DataFrame:
     for role, request_join, key in (("client", xp.client_request_join, "clientID"),
                                     ("driver", xp.driver_request_join, "driverID")):
         ids = request_join(t, inp.pending_of(role)).select(key).distinct()
-        months = (t.ride.join(ids, key, "left_semi").where(F.col("send_request_time").isNotNull())
+        months = (t.ride.join(ids, key, "left_semi")
                   .groupBy(F.col(key).alias("subject_id"),
                            F.substring("send_request_time", 1, 7).alias("month"))
                   .agg(F.count(F.lit(1)).cast("bigint").alias("rides"),

@@ -369,11 +369,11 @@ FROM p a JOIN p b ON a.driverID = b.driverID
 RIDES_PER_MONTH_SQL = _with("""
 SELECT 'client' AS role, r.clientID AS subject_id, substr(r.send_request_time, 1, 7) AS month,
        count(*) AS rides, sum(r.amount) AS total_amount
-FROM ride r WHERE r.clientID IN (SELECT clientID FROM csub) AND r.send_request_time IS NOT NULL
+FROM ride r WHERE r.clientID IN (SELECT clientID FROM csub)
 GROUP BY 1, 2, 3
 UNION ALL
 SELECT 'driver', r.driverID, substr(r.send_request_time, 1, 7), count(*), sum(r.amount)
-FROM ride r WHERE r.driverID IN (SELECT driverID FROM dids) AND r.send_request_time IS NOT NULL
+FROM ride r WHERE r.driverID IN (SELECT driverID FROM dids)
 GROUP BY 1, 2, 3
 """, True)
 TABLE_ROW_COUNTS_SQL = """

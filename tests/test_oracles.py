@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from accessflow.plans import export_jobs as xj
 from accessflow.plans import request_jobs as rj
@@ -78,3 +79,17 @@ def test_odd_tables(spark, data_root):
                  "ownership_overlaps", "duplicate_subject_ids", "recipient_names"):
         diff = compare(JOBS[name](spark, odd), duck, ORACLE_SQL[name])
         assert diff is None, (name, diff)
+
+
+def test_ride_months_add_up_to_all_rides(spark, data_root):
+    """Rides without a request time stay in the summary, under a null month."""
+    odd = data_root.rstrip("/") + "/odd"
+    months = xj.export_ride_months(spark, odd)
+    assert compare(months, duckdb_over(odd), ORACLE_SQL["export_ride_months"]) is None
+    rides = spark.read.parquet(odd + "/ride.parquet")
+    for role, key in (("client", "clientID"), ("driver", "driverID")):
+        counted = {r["subject_id"]: r["n"] for r in months.where(F.col("role") == role)
+                   .groupBy("subject_id").agg(F.sum("rides").alias("n")).collect()}
+        whole = {r[key]: r["count"] for r in rides.groupBy(key).count().collect()}
+        assert counted == {subject: whole[subject] for subject in counted}
+    assert months.where(F.col("month").isNull()).count() > 0
