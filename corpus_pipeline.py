@@ -29,10 +29,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_components(docs)
-    kept = groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates, the one with the least id.
+
+    Ids need not be there or differ: rows are grouped by their text alone. A row
+    without an id stays if it has no near duplicate, or if none of them has an id and
+    it comes first. Rows that repeat an id are near duplicates only if their texts are.
+    """
+    numbered = write_and_reread(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicate_components(numbered, "row").select("row", "component_id")
+    kept = (numbered.select("row", "doc_id").join(groups, "row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+            .select("first.row"))
+    return numbered.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
