@@ -6,7 +6,9 @@ characters still resembles the plain one. Landmarks are character runs that tell
 labelled toxic texts from clean ones. Kernel values of a text's words against them,
 added up (the Nyström map), turn the text into a short vector for a linear machine.
 So one plain insult is enough, while a word stem that clean texts use now and then
-counts only where several of its words meet.
+counts only where several of its words meet. Words count without the punctuation
+inside them too, and the machine also learns from copies of toxic texts whose
+suspicious words got a letter inserted, so it knows what such a word is worth.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from math import log
+from string import ascii_lowercase
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,7 @@ SCORE_SLOPE, BORDER_SCORE = 4.0, 0.7
 # Letters set apart by single spaces count as one word as well.
 SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+MARKS = re.compile(r"[\W_]+")
 
 
 def plain_word(token: str) -> str:
@@ -48,6 +53,19 @@ def plain_word(token: str) -> str:
     return "^" + (word if word.isalpha() else EDGES.sub("", word.replace(" ", "")))
 
 
+def word_forms(token: str) -> set[str]:
+    """A token's plain word, and the same without the punctuation inside it."""
+    word = plain_word(token)
+    return {word} if word[1:].isalpha() else {word, "^" + MARKS.sub("", word)}
+
+
+def disguised(token: str) -> str:
+    """A token with a letter inserted among its first ones, both chosen by checksum."""
+    choice = crc32(token.encode("utf-8", "replace"))
+    place = 1 + choice % max(1, min(len(token), RUN_LENGTHS[-1]) - 1)
+    return token[:place] + ascii_lowercase[choice // 64 % 26] + token[place:]
+
+
 def tokens_of(text: str) -> set[str]:
     """Distinct words between white space, and runs of spaced letters."""
     return {*text.split(), *SPACED.findall(text)}
@@ -81,6 +99,18 @@ def subsequence_kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total
 
 
+def holds_with_insertion(words: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether each word begins with its landmark but for one inserted character.
+
+    Both have one row of character codes per pair.
+    """
+    width, any_letter = marks.shape[1], marks == 0
+    before = np.logical_and.accumulate(any_letter | (words[:, :width] == marks), axis=1)
+    after = any_letter | (words[:, 1:width + 1] == marks)
+    after = np.logical_and.accumulate(after[:, ::-1], axis=1)[:, ::-1]
+    return (before[:, :-1] & after[:, 1:] & ~any_letter[:, 1:]).any(axis=1)
+
+
 def _letters(codes: np.ndarray) -> np.ndarray:
     """Bit set of the characters in each row."""
     bits = np.where(codes != 0, np.uint64(1) << (codes.astype(np.uint64) & np.uint64(63)), np.uint64(0))
@@ -95,14 +125,16 @@ class ToxicityModel:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
     bias: float = -1.0
 
-    def similarities(self, words: list[str]) -> np.ndarray:
+    def similarities(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Kernel of every word with every landmark, relative to the landmark's own.
 
+        The second result tells which words hold it with one character inserted.
         A word that lacks more than a fifth of a landmark's letters counts as
         unlike it, which spares most pairs the kernel.
         """
         if not self.landmarks or not words:
-            return np.zeros((len(words), len(self.landmarks)), dtype=np.float32)
+            nothing = np.zeros((len(words), len(self.landmarks)), dtype=np.float32)
+            return nothing, nothing > 0
         marks = _codes(self.landmarks, max(map(len, self.landmarks)))
         own = subsequence_kernel(marks, marks)
         codes = _codes(words, WORD_LIMIT)
@@ -110,10 +142,12 @@ class ToxicityModel:
         missing = np.bitwise_count(wanted & ~_letters(codes)[:, None])
         row, mark = np.nonzero(missing <= np.bitwise_count(wanted) // 5)
         found = np.zeros((len(words), len(marks)), dtype=np.float32)
+        inserted = np.zeros(found.shape, dtype=bool)
         for at in range(0, len(row), 100_000):
             r, m = row[at:at + 100_000], mark[at:at + 100_000]
             found[r, m] = subsequence_kernel(codes[r], marks[m]) / own[m]
-        return found
+            inserted[r, m] = holds_with_insertion(codes[r], marks[m])
+        return found, inserted
 
 
 def _pieces(word: str) -> list[str]:
@@ -129,9 +163,11 @@ class TextVectors:
         self.model, self.known = model, {}
 
     def _learn(self, tokens: list[str]) -> None:
-        parts = [(i, part) for i, token in enumerate(tokens) for part in _pieces(plain_word(token))]
-        near = self.model.similarities([part for _, part in parts])
-        near = np.hstack([np.clip((near - LEAST_SIMILAR) / (1 - LEAST_SIMILAR), 0, 1), near >= WHOLE])
+        parts = [(i, part) for i, token in enumerate(tokens)
+                 for word in word_forms(token) for part in _pieces(word)]
+        near, inserted = self.model.similarities([part for _, part in parts])
+        near = np.hstack([np.clip((near - LEAST_SIMILAR) / (1 - LEAST_SIMILAR), 0, 1), near >= WHOLE,
+                          inserted & (near < WHOLE)])
         self.known.update(dict.fromkeys(tokens))
         for at in np.flatnonzero(near.any(axis=1)):
             token = tokens[parts[at][0]]
@@ -139,14 +175,28 @@ class TextVectors:
             self.known[token] = near[at] if before is None else np.maximum(before, near[at])
 
     def vectors(self, texts: Iterable[str | None]) -> np.ndarray:
-        """One row per text: how many of its different words resemble each landmark, and hold it."""
+        """One row per text: how many of its different words resemble each landmark, hold it,
+        and hold it with one character inserted."""
+        return self._sums([tokens_of(text or "") for text in texts])
+
+    def disguised_vectors(self, texts: Iterable[str | None]) -> np.ndarray:
+        """The same for texts whose words that hold a landmark get a letter inserted."""
         tokens = [tokens_of(text or "") for text in texts]
+        self._look_up(tokens)
+        whole = slice(len(self.model.landmarks), 2 * len(self.model.landmarks))
+        return self._sums([{disguised(token) if (near := self.known[token]) is not None and near[whole].any()
+                            else token for token in own} for own in tokens])
+
+    def _look_up(self, tokens: list[set[str]]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = list(set().union(*tokens) - self.known.keys())
         for at in range(0, len(new), 20_000):
             self._learn(new[at:at + 20_000])
-        found = np.zeros((len(tokens), 2 * len(self.model.landmarks)))
+
+    def _sums(self, tokens: list[set[str]]) -> np.ndarray:
+        self._look_up(tokens)
+        found = np.zeros((len(tokens), 3 * len(self.model.landmarks)))
         for row, own in zip(found, tokens):
             for near in filter(lambda value: value is not None, map(self.known.__getitem__, own)):
                 row += near
@@ -260,8 +310,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None
             .agg(F.first("vector").alias("vector"), F.max("toxic").alias("toxic"))
             .orderBy("text_hash").collect())
     # The Nyström map: kernel values times the inverse root of the landmarks' kernel.
-    values, vectors = np.linalg.eigh(_symmetric(model.similarities(model.landmarks)))
-    root = np.kron(np.eye(2), vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T)
+    values, vectors = np.linalg.eigh(_symmetric(model.similarities(model.landmarks)[0]))
+    root = np.kron(np.eye(3), vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T)
     signs = np.array([1.0 if row["toxic"] == 1 else -1.0 for row in rows])
     weights, model.bias = _train(np.array([row["vector"] for row in rows]) @ root, signs)
     model.weights = root @ weights
@@ -269,6 +319,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None
 
 
 def _text_vectors(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Vectors of all texts, and of a copy of each toxic one with disguised words."""
     frozen = ToxicityModel(model.landmarks)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,9 +327,14 @@ def _text_vectors(texts: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = maker.vectors(part.column(2).to_pylist())
+                hashes, toxic, values = (column.to_pylist() for column in part.columns)
+                found = list(maker.vectors(values))
+                copied = [i for i, label in enumerate(toxic) if label == 1]
+                found += list(maker.disguised_vectors(values[i] for i in copied))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(list(found), pa.list_(pa.float64()))],
+                    [pa.array(hashes + [~hashes[i] for i in copied], pa.int64()),
+                     pa.array(toxic + [1] * len(copied), pa.int32()),
+                     pa.array(found, pa.list_(pa.float64()))],
                     names=["text_hash", "toxic", "vector"])
 
     return (texts.select(F.xxhash64("text").alias("text_hash"), F.col("toxic").cast("int").alias("toxic"), "text")

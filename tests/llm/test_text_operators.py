@@ -122,6 +122,9 @@ def test_toxicity_on_unseen_rows_and_spellings(spark):
     plain, gapped, clean = toxicity.TextVectors(model).scores(
         [calm_text + " grobnik zwackel", calm_text + " gro-bnik zwac.kel", calm_text])
     assert plain >= 0.7 and gapped > clean
+    # Made-up insults, each with one character inserted.
+    disguises = ["gro-bnik zwa*ckel", "grob.nik zwack.el", "groxbnik zwaackel", "gqrobnik pfurbzer"]
+    assert min(toxicity.TextVectors(model).scores(f"{calm_text} {words}" for words in disguises)) >= 0.7
     odd = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (2, "", "x")], "doc_id long, text string, toxicity string")
     assert len({r["toxicity"] for r in toxicity.score_toxicity(odd, model).collect()}) == 1
 
