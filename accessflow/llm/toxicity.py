@@ -14,6 +14,7 @@ suspicious words got a letter inserted, so it knows what such a word is worth.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from math import log
@@ -28,8 +29,6 @@ from pyspark.sql import functions as F
 SUBSEQUENCE = 3
 DECAY = 0.5
 LABELLED_ROWS = 12_000
-CANDIDATES = 2_000
-LANDMARKS = 24
 # Less similar words say nothing of a landmark, words from WHOLE on hold it whole,
 # and more words than MOST_WORDS add nothing.
 LEAST_SIMILAR, WHOLE, MOST_WORDS = 0.5, 0.95, 4.0
@@ -247,9 +246,9 @@ def choose_landmarks(words: DataFrame) -> list[str]:
 
     Evidence is the log-likelihood gain over an even spread between toxic and
     clean rows; it must exceed what the best of all runs tried would reach by
-    chance. The best ``CANDIDATES`` runs come to the driver and are taken
-    greedily, the longest first among equals; a run adds nothing if most of its
-    parts of ``SUBSEQUENCE`` characters are in those already taken.
+    chance. All such runs come to the driver, no more than the labelled texts hold,
+    and are taken greedily, the longest first among equals; a run adds nothing if
+    it shares most of its parts of ``SUBSEQUENCE`` characters with one already taken.
     """
     total = words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
                       F.count(F.lit(1)).alias("words")).first()
@@ -265,14 +264,16 @@ def choose_landmarks(words: DataFrame) -> list[str]:
     gain = F.col("toxic") * F.log(F.col("toxic") / even) - F.col("toxic") + even
     best = (counted.where((F.col("toxic") >= 3) & (F.col("toxic") >= LIKELIER * odds * F.col("clean")))
             .withColumn("gain", gain).where(F.col("gain") > chance)
-            .orderBy(F.desc("gain"), F.desc(F.length("run")), "run").limit(CANDIDATES).collect())
+            .orderBy(F.desc("gain"), F.desc(F.length("run")), "run").collect())
     taken: list[str] = []
-    seen: set[str] = set()
+    holders: dict[str, list[int]] = {}
     for run in (row["run"] for row in best):
         parts = {run[i:i + SUBSEQUENCE] for i in range(len(run) - SUBSEQUENCE + 1)}
-        if len(taken) < LANDMARKS and 2 * len(parts & seen) <= len(parts):
+        shared = Counter(number for part in parts for number in holders.get(part, ()))
+        if 2 * max(shared.values(), default=0) <= len(parts):
+            for part in parts:
+                holders.setdefault(part, []).append(len(taken))
             taken.append(run)
-            seen |= parts
     return taken
 
 

@@ -144,6 +144,15 @@ def test_stems_that_clean_texts_share_count_only_together(spark):
     assert np.mean([(r["toxicity"] >= 0.7) == (r["toxic"] == 1) for r in scored]) > 0.95
 
 
+def test_every_separate_stem_with_evidence_is_learned(spark):
+    rng = random.Random(9)
+    stems = ["^" + "".join(rng.choices("bcdfghklmnprstvwz", k=7)) for _ in range(60)]
+    calm = [("^" + "".join(rng.choices("aeioulmnst", k=7)), 0, 40) for _ in range(300)]
+    words = spark.createDataFrame([(stem, 40, 0) for stem in stems] + calm, "word string, toxic long, clean long")
+    found = toxicity.choose_landmarks(words)
+    assert all(any(stem.startswith(run) for run in found) for stem in stems)
+
+
 def test_toxicity_without_toxic_labels_calls_all_clean(spark, documents):
     model = toxicity.fit_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert all(r["toxicity"] < 0.7 for r in toxicity.score_toxicity(documents, model).collect())
