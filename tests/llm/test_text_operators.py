@@ -103,6 +103,39 @@ def test_near_copies_of_notices_equal_brute_force(spark):
     assert got == want and want
 
 
+def test_every_paragraph_and_variant_of_a_notice_gets_its_own_label(spark):
+    cc = "This work is licensed under a Creative Commons Attribution%s 4.0 International License."
+    cases = [
+        (cc % "", "cc-by"), (cc % "-NonCommercial", "cc-by-nc"), (cc % "-ShareAlike", "cc-by-sa"),
+        (cc % "-NoDerivatives", "cc-by-nd"), (cc % "-NonCommercial-ShareAlike", "cc-by-nc-sa"),
+        (cc % "-Non-Commercial-No Derivatives", "cc-by-nc-nd"),
+        ((cc % "-NonCommercial").replace("Commons", "Comons"), "cc-by-nc"),
+        ("word " * 39 + cc % "-NonCommercial", "cc-by-nc"),
+        (cc % "" + " For commercial use ask us.", "cc-by"),
+        (cc % "" + " Pictures: " + cc % "-NonCommercial", "cc-by,cc-by-nc"),
+        ("The above copyright notice and this permission notice shall be included in all copies or substantial "
+         "portions of the Software.", "mit"),
+        ('THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
+         "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+         "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER "
+         "IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE", "mit"),
+        ("Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+         "following disclaimer.", "bsd"),
+        ('THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+         "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+         "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+         "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+         "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+         "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT", "bsd"),
+        ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+         "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.", "gpl"),
+        ("You should have received a copy of the GNU General Public License along with this program.", "gpl"),
+    ]
+    texts = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {row["doc_id"]: row["labels"] for row in license_scans.scan_licenses(texts).collect()}
+    assert [(text, got[i]) for i, (text, _) in enumerate(cases)] == cases
+
+
 def test_toxicity_on_unseen_rows_and_spellings(spark):
     rng = random.Random(3)
     calm = ["".join(rng.choices(["ba", "lo", "mi", "ter", "un", "so"], k=3)) for _ in range(400)]
