@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from accessflow.operators import audits
+from accessflow.operators import audits, request_analytics
 from accessflow.plans import export_jobs as xj
 from accessflow.plans import request_jobs as rj
 from accessflow.plans.inputs import Inputs
@@ -86,6 +86,19 @@ def test_forecast_covers_four_weeks_per_role(spark, sf01):
     assert all(r["forecast_requests"] >= 0 for r in out)
 
 
+def test_forecast_meets_held_out_weeks_of_growing_volume(spark):
+    """Made-up requests that triple over half a year, fewer on two days of each week."""
+    counts = [(day, round((20 + day * 40 / 182) * (0.5 if day % 7 < 2 else 1.2))) for day in range(210)]
+    accepted = (spark.createDataFrame(counts, "age int, n int")
+                .select("age", F.lit("client").alias("role"), F.explode(F.sequence(F.lit(1), F.col("n"))))
+                .select("role", F.expr("timestamp'2024-01-01 12:00:00' + make_dt_interval(age)").alias("timestamp"),
+                        "age"))
+    forecast = request_analytics.volume_forecast(accepted.where("age < 182")).orderBy("day").collect()
+    assert len(forecast) == 28
+    for row, (_, n) in zip(forecast, counts[182:]):
+        assert abs(row["forecast_requests"] - n) <= 0.05 * n + 1
+
+
 def brute_clusters(rows):
     parent = {}
 
