@@ -29,9 +29,6 @@ MAX_REPEAT_PERCENT = 50
 LABELLED_ROWS = 6_000
 FEATURES = ["word_length", "symbol_share", "dup_line_share", "repeat_share", "upper_share", "mark_share"]
 
-# Positions share a long with the upper bits of a window's hash.
-POSITION_BITS = 24
-
 
 class Condition(NamedTuple):
     feature: str
@@ -57,36 +54,27 @@ def repeated_words(words: Column) -> Column:
     Windows are hashed, sorted together with their places, and compared with
     their neighbours: n log n steps for n words, within the row.
     """
-    places = (1 << POSITION_BITS) - 1
-
     def windows(words: Column) -> Column:
-        return F.transform(F.slice(words, 1, F.size(words) - (WINDOW - 1)), lambda word, i: F.xxhash64(
-            word, *[F.get(words, i + step) for step in range(1, WINDOW)]))
-
-    def covered(hashes: Column) -> Column:
-        packed = F.array_sort(F.transform(hashes, lambda h, i: h.bitwiseAND(~places).bitwiseOR(
-            i.cast("long"))))
-        return _let(packed, lambda packed: total(hashes, packed))
-
-    def same(hashes: Column, a: Column, b: Column) -> Column:
-        near = F.shiftright(a.bitwiseXOR(b), POSITION_BITS) == 0
-        full = (F.get(hashes, a.bitwiseAND(places).cast("int"))
-                == F.get(hashes, b.bitwiseAND(places).cast("int")))
-        return F.coalesce(near & full, F.lit(False))
-
-    def total(hashes: Column, packed: Column) -> Column:
-        marked = F.transform(packed, lambda x, i: F.when(
-            same(hashes, x, F.get(packed, i + 1)) | same(hashes, x, F.get(packed, i - 1)),
-            x.bitwiseAND(places)))
+        return F.transform(F.slice(words, 1, F.size(words) - (WINDOW - 1)), lambda word, i: F.struct(
+            F.xxhash64(word, *[F.get(words, i + step) for step in range(1, WINDOW)]).alias("hash"),
+            i.alias("at")))
+
+    def total(placed: Column) -> Column:
+        def seen_at(i: Column, hash_: Column) -> Column:
+            return F.coalesce(F.get(placed, i)["hash"] == hash_, F.lit(False))
+
+        marked = F.transform(placed, lambda x, i: F.when(
+            seen_at(i + 1, x["hash"]) | seen_at(i - 1, x["hash"]), x["at"]))
         begin = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("end"))
         return F.aggregate(
-            F.array_sort(F.array_compact(marked)), begin,
+            F.sort_array(F.array_compact(marked)), begin,
             lambda sofar, at: F.struct(
                 (sofar["words"] + at + WINDOW - F.greatest(sofar["end"], at)).alias("words"),
-                (at + WINDOW).alias("end")),
+                (at + WINDOW).cast("long").alias("end")),
             lambda sofar: sofar["words"])
 
-    return F.when(F.size(words) > WINDOW, _let(windows(words), covered)).otherwise(F.lit(0).cast("long"))
+    return F.when(F.size(words) > WINDOW, _let(F.sort_array(windows(words)), total)).otherwise(
+        F.lit(0).cast("long"))
 
 
 def _characters(text: Column, characters: str) -> Column:
@@ -219,7 +207,7 @@ def rules_column(rules: Sequence[Rule], stats: Column) -> Column:
         fits = reduce(Column.__and__, [
             values[c.feature] >= c.threshold if c.at_least else values[c.feature] < c.threshold
             for c in rule])
-        verdict = (verdict or F).when(fits, False)
+        verdict = F.when(fits, False) if verdict is None else verdict.when(fits, False)
     return F.lit(True) if verdict is None else verdict.otherwise(True)
 
 

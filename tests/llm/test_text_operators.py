@@ -64,6 +64,22 @@ def test_learned_rules_find_a_planted_conjunction():
     assert np.mean([guess == bad for guess, (_, bad) in zip(guesses, rows[1000:])]) > 0.97
 
 
+def test_rules_in_spark_equal_rules_in_python(spark, documents):
+    """Several rules, conditions of both kinds, and rows that no rule covers."""
+    C = quality_rules.Condition
+    rules = [(C("symbol_share", True, 0.2), C("word_length", False, 9.0)),
+             (C("repeat_share", True, 0.4),),
+             (C("upper_share", False, 0.01), C("dup_line_share", True, 0.3))]
+    stats = quality_rules.with_statistics(documents).withColumn(
+        "passes", quality_rules.rules_column(rules, quality_rules.F.col("stats")))
+    values = quality_rules.features(quality_rules.F.col("stats"))
+    verdicts = set()
+    for row in stats.select("passes", *[values[name] for name in quality_rules.FEATURES]).collect():
+        assert row[0] == (not any(all(c.holds(row[1:]) for c in rule) for rule in rules))
+        verdicts.add(row[0])
+    assert verdicts == {True, False}
+
+
 def test_rules_without_labels_keep_everything(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality_rules.fit_rules(documents, labels) == []
