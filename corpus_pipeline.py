@@ -14,18 +14,38 @@ from accessflow.operators.intake import rows_where
 from accessflow.session import write_and_reread
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """The rows with prefixed column names, which no column that an operator adds can have."""
+    return docs.toDF(*[f"in_{name}" for name in docs.columns])
+
+
+def set_back(docs: DataFrame) -> DataFrame:
+    """Only the columns that were set apart, under their own names."""
+    kept = [name for name in docs.columns if name.startswith("in_")]
+    return docs.select(*[f"`{name}`" for name in kept]).toDF(*[name[3:] for name in kept])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that pass the base rules and the learned quality rules."""
+    """Keep documents that pass the base rules and the learned quality rules.
+
+    Null and empty texts fail the base rules and go. Repeated rows and rows without
+    an id are judged each by its text.
+    """
     labels = jobs.read_table(spark, data_dir, "labels")
     rules = quality_rules.fit_rules(docs, labels)
-    return rows_where(quality_rules.judge_quality(docs, rules), F.col("kept")).select(docs.columns)
+    judged = quality_rules.judge_quality(set_apart(docs), rules, text="in_text")
+    return set_back(rows_where(judged, F.col("kept")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose toxicity stays below the threshold."""
+    """Keep documents whose toxicity stays below the threshold.
+
+    Null and empty texts count as clean. Repeated rows and rows without an id are
+    judged each by its text.
+    """
     model = toxicity.fit_toxicity(docs, jobs.read_table(spark, data_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model, score="toxicity")
-    return scored.where(F.col("toxicity") < jobs.TOXIC_FROM).select(docs.columns)
+    scored = toxicity.score_toxicity(set_apart(docs), model, text="in_text", score="toxicity")
+    return set_back(scored.where(F.col("toxicity") < jobs.TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,16 +55,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     without an id stays if it has no near duplicate, or if none of them has an id and
     it comes first. Rows that repeat an id are near duplicates only if their texts are.
     """
-    numbered = write_and_reread(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates.near_duplicate_components(numbered, "row").select("row", "component_id")
-    kept = (numbered.select("row", "doc_id").join(groups, "row").groupBy("component_id")
-            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    numbered = write_and_reread(
+        set_apart(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicate_components(numbered, "row", "in_text").select(
+        "row", "component_id")
+    kept = (numbered.select("row", "in_doc_id").join(groups, "row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("in_doc_id").isNull(), "in_doc_id", "row")).alias("first"))
             .select("first.row"))
-    return numbered.join(kept, "row", "left_semi").select(docs.columns)
+    return set_back(numbered.join(kept, "row", "left_semi"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every piece of every remaining document its place in a training sequence."""
+    """Give every piece of every remaining document its place in a training sequence.
+
+    A null text counts as empty and gives one end token. Repeated rows are placed each.
+    """
     return packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"))
 
 
