@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessflow.llm import (byte_bpe, license_scans, near_duplicates, nearest, packing, quality_rules,
-                            token_counts, toxicity, url_filters, warc)
+from accessflow.llm import (byte_bpe, license_scans, line_dedup, near_duplicates, nearest, packing, phrases,
+                            quality_rules, token_counts, toxicity, url_filters, warc)
 from accessflow.session import work_dir, write_and_reread
 
 TOXIC_FROM = toxicity.BORDER_SCORE
@@ -97,3 +97,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near-duplicate documents that each document belongs to."""
     return near_duplicates.near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+def repeated_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier documents, with a digest of the rest."""
+    cleaned = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
