@@ -27,11 +27,12 @@ MIN_COUNT = 30
 TOP_PHRASES = 2000
 SCALE = 2_000_000
 COVERED_PERCENT = 80
+RANK_SHARES = 64
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 GAPS = b" \t"
 # Texts are joined up to this many bytes for one round of numpy work.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 _KIND = np.zeros(256, np.int8)
 _KIND[list(GAPS)] = 1
@@ -294,6 +295,12 @@ def mine_phrases(documents: DataFrame, text: str = "text", language: str = "lang
     runs = write_and_reread(count_runs(texts, min_count, max_words), "run-counts")
     totals = runs.where(F.col("words") == 0).select("lang", F.col("times").alias("n"))
     counts = write_and_reread(materialise(runs.where(F.col("words") > 0), texts), "frequent-phrases")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return (score_phrases(counts).withColumn("rank", rank).where(F.col("rank") <= top).join(totals, "lang")
+
+    def best(scored: DataFrame, *groups: str) -> DataFrame:
+        order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+    # First the best of each share of a language, so that no task gets all its phrases.
+    shares = score_phrases(counts).withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(RANK_SHARES)))
+    return (best(best(shares, "lang", "share"), "lang").join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
