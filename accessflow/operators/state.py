@@ -84,7 +84,11 @@ def overlay_status(latest: DataFrame, writes_per_key: DataFrame, how: str = "ful
     (or a later one). Of the effective writes the later one wins. Keys that only
     have writes keep null request fields and the latest write's status.
     """
-    j = latest.join(writes_per_key, "rowkey", how)
+    return effective_status(latest.join(writes_per_key, "rowkey", how))
+
+
+def effective_status(j: DataFrame) -> DataFrame:
+    """``overlay_status`` for rows that already hold a key's latest request, ``ext`` and ``own``."""
     msg_ts = F.col("msg_timestamp")
     ext_ok = F.col("ext").isNotNull() & (msg_ts.isNull() | (F.col("ext.written_at") >= msg_ts))
     own_ok = F.col("own").isNotNull() & (
@@ -102,6 +106,45 @@ def overlay_status(latest: DataFrame, writes_per_key: DataFrame, how: str = "ful
         chosen["at"].alias("updated_at"))
 
 
+_MESSAGE = ("STRUCT<msg_timestamp: TIMESTAMP, msg_partition: INT, msg_offset: BIGINT, customerId: STRING, "
+            "role: STRING, status: STRING, requestDateTime: STRING>")
+_EXTERNAL = "STRUCT<written_at: TIMESTAMP, status: STRING>"
+_ANSWERING = ("STRUCT<answers_timestamp: TIMESTAMP, answers_partition: INT, answers_offset: BIGINT, "
+              "written_at: TIMESTAMP, status: STRING>")
+SUMMARY_SCHEMA = f"rowkey STRING, latest {_MESSAGE}, ext {_EXTERNAL}, own {_ANSWERING}"
+
+
+def key_summaries(rows: DataFrame, writes: DataFrame) -> DataFrame:
+    """Requests and status writes as rows that ``merge_summaries`` combines per key."""
+    w = normalize_writes(writes)
+    named = F.col("answers_timestamp").isNotNull()
+    message = F.struct("msg_timestamp", "msg_partition", "msg_offset", "customerId", "role", "status",
+                       "requestDateTime")
+    requests = rows.select("rowkey", message.cast(_MESSAGE).alias("latest"),
+                           F.lit(None).cast(_EXTERNAL).alias("ext"), F.lit(None).cast(_ANSWERING).alias("own"))
+    answers = w.select(
+        "rowkey", F.lit(None).cast(_MESSAGE).alias("latest"),
+        F.when(~named, F.struct("written_at", "status")).cast(_EXTERNAL).alias("ext"),
+        F.when(named, F.struct("answers_timestamp", "answers_partition", "answers_offset", "written_at",
+                               "status")).cast(_ANSWERING).alias("own"))
+    return requests.unionByName(answers)
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per key: its latest message and its latest status writes.
+
+    The state of a key depends on nothing else, and each part is a maximum. So
+    summaries of any records can be merged in any order, and repeated ones change
+    nothing.
+    """
+    return summaries.groupBy("rowkey").agg(*[F.max(part).alias(part) for part in ("latest", "ext", "own")])
+
+
+def summarised_state(summaries: DataFrame) -> DataFrame:
+    """The current state that merged summaries stand for, row by row."""
+    return effective_status(summaries.select("rowkey", "latest.*", "ext", "own")).select(*STATE_COLUMNS)
+
+
 def request_state(rows: DataFrame, writes: DataFrame) -> DataFrame:
     """The current state: one row per key seen in requests or in status writes."""
     state = overlay_status(latest_request_per_key(rows), latest_writes_per_key(writes), "full")

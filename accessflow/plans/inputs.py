@@ -60,6 +60,8 @@ class Inputs:
         return self.store.writes(self.status_updates)
 
     def state(self) -> DataFrame:
+        if self.requests_from_store:
+            return self.store.state(self.status_updates)
         return state.request_state(self.request_rows(), self.writes())
 
     def latest_requests(self) -> DataFrame:

@@ -10,14 +10,16 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessflow.functions.timecols import utc_instant
 from accessflow.operators import intake
 from accessflow.operators import request_analytics as ra
 from accessflow.operators import state as st
 from accessflow.plans.inputs import Inputs
 from accessflow.session import new_run_dir
+from accessflow.sources import tables
 from accessflow.sources.store import RequestStore
 
 # The moment the backlog and deadline reports are taken at, and the answer
@@ -26,6 +28,8 @@ REPORT_AS_OF = "2025-01-01 00:00:00"
 ANSWER_DEADLINE_DAYS = 30
 # The past moment the audit reconstruction of the state looks at.
 AUDIT_AS_OF = "2024-07-01 00:00:00"
+# The refresh takes the history in runs that end at these moments, and a last one.
+RUN_ENDS = ("2024-05-01 00:00:00", "2024-09-01 00:00:00")
 
 
 def run_batch_intake(messages: DataFrame, store: RequestStore) -> None:
@@ -128,6 +132,28 @@ def request_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.compact(os.path.join(store.root, "compacted-state"), inp.status_updates)
 
 
+def request_state_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take requests and status writes in several runs, folding each into the compacted state."""
+    inp = Inputs(spark, data_dir)
+    store = RequestStore(spark, new_run_dir(spark, "request-store"))
+    for run in range(len(RUN_ENDS) + 1):
+        def arrived(moment: str) -> Column:
+            return sum((F.col(moment) >= utc_instant(end)).cast("int") for end in RUN_ENDS) == run
+
+        run_batch_intake(inp.messages.where(arrived("timestamp")), store)
+        store.append_status_writes(inp.status_updates.where(arrived("written_at")))
+        store.refresh()
+    return store.state()
+
+
+def request_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of the keys that the support desk asks for, from the compacted state."""
+    store = _intake_store(spark, data_dir)
+    store.append_status_writes(Inputs(spark, data_dir).status_updates)
+    store.refresh()
+    return store.lookup(tables.read_table(spark, data_dir, "status_inquiries"))
+
+
 def request_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of every key, in time order."""
     inp = Inputs(spark, data_dir)

@@ -3,12 +3,15 @@
 * ``requests``: all accepted requests, written only by the intake;
 * ``rejects``: rejected records with their reason, written only by the intake;
 * ``completions``: status writes of the fulfilment, each naming the request it
-  answers, appended only after the delivery was written.
+  answers, appended only after the delivery was written;
+* ``status_writes``: status writes that other programs made;
+* ``state``: versions of the compacted state (see ``sources.state_table``).
 
 Appends never rewrite earlier files, so a crash leaves either a complete file
 set or nothing new, and a repeated batch only adds rows that collapse on read
-(same message position, same record position). The current state is derived
-on read (see ``accessflow.operators.state``); ``compact`` writes it out.
+(same message position, same record position). ``refresh`` folds what was appended
+since the last version into a new one; ``state`` and ``lookup`` read the newest
+version and the records appended since.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from accessflow.operators import state as st
 from accessflow.sources.messages import POSITION
+from accessflow.sources.state_table import KEYS_PER_FILE, StateTable, path_exists
 
 REJECT_SCHEMA = ("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value STRING, "
                  "reason STRING")
@@ -28,21 +32,16 @@ REJECT_SCHEMA = ("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAM
 class RequestStore:
     """Append-only request history, rejects and completions in ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys_per_file: int = KEYS_PER_FILE):
         self.spark = spark
         self.root = root
+        self.state_table = StateTable(spark, self.path("state"), keys_per_file)
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def _exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
     def _read(self, table: str, schema: str) -> DataFrame:
-        if not self._exists(table):
+        if not path_exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
@@ -70,6 +69,10 @@ class RequestStore:
     def append_completions(self, completions: DataFrame) -> None:
         st.normalize_writes(completions).write.mode("append").parquet(self.path("completions"))
 
+    def append_status_writes(self, writes: DataFrame) -> None:
+        """Take over status writes that another program made."""
+        st.normalize_writes(writes).write.mode("append").parquet(self.path("status_writes"))
+
     # -- reads --------------------------------------------------------------
 
     def request_rows(self) -> DataFrame:
@@ -83,8 +86,8 @@ class RequestStore:
         return self._read("completions", st.WRITE_SCHEMA)
 
     def writes(self, external: DataFrame | None = None) -> DataFrame:
-        """All status writes: this store's completions plus ``external`` ones."""
-        own = self.completions()
+        """All status writes: this store's completions, those taken over and ``external`` ones."""
+        own = self.completions().unionByName(self._read("status_writes", st.WRITE_SCHEMA))
         if external is None:
             return own
         return st.normalize_writes(external).unionByName(own)
@@ -92,8 +95,56 @@ class RequestStore:
     def latest_requests(self) -> DataFrame:
         return st.latest_request_per_key(self.request_rows())
 
+    # -- the compacted state --------------------------------------------------
+
+    def _records(self, folded: set[str]) -> tuple[DataFrame, list[str]]:
+        """Summaries of all records outside the ``folded`` files, and the files read."""
+        parts, files = [], []
+        for table, schema in (("requests", st.REQUEST_ROW_SCHEMA), ("completions", st.WRITE_SCHEMA),
+                              ("status_writes", st.WRITE_SCHEMA)):
+            new = [file for file in self._read(table, schema).inputFiles() if file not in folded]
+            files += new
+            parts.append(self.spark.read.schema(schema).parquet(*new) if new
+                         else self.spark.createDataFrame([], schema))
+        requests, completions, taken_over = parts
+        return st.key_summaries(requests, completions.unionByName(taken_over)), files
+
+    def refresh(self) -> None:
+        """Fold the records appended since the newest version of the state into a new one.
+
+        Reads that version and the new files only. Without new files nothing is written.
+        """
+        version = self.state_table.newest()
+        records, files = self._records(version.folded)
+        if files:
+            self.state_table.write(st.merge_summaries(version.rows().unionByName(records)),
+                                   version, files)
+
+    def _newest_summaries(self, keys: DataFrame | None = None) -> DataFrame:
+        version = self.state_table.newest()
+        known, (records, files) = version.rows(keys), self._records(version.folded)
+        if keys is not None:
+            records = records.join(keys, "rowkey", "left_semi")
+        # Without newer records every key has one row already.
+        return st.merge_summaries(known.unionByName(records)) if files else known
+
     def state(self, external_writes: DataFrame | None = None) -> DataFrame:
-        return st.request_state(self.request_rows(), self.writes(external_writes))
+        """The current state from the newest version and the records appended since."""
+        summaries = self._newest_summaries()
+        if external_writes is not None:
+            no_requests = self.spark.createDataFrame([], st.REQUEST_ROW_SCHEMA)
+            summaries = st.merge_summaries(summaries.unionByName(
+                st.key_summaries(no_requests, external_writes)))
+        return st.summarised_state(summaries)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current state of the listed keys; files whose key range holds none are not read.
+
+        ``keys`` has a column ``rowkey``. Keys match as exact strings; null, repeated and
+        unknown ones give no row of their own.
+        """
+        listed = keys.where(F.col("rowkey").isNotNull()).select("rowkey").distinct()
+        return st.summarised_state(self._newest_summaries(listed))
 
     def compact(self, target: str, external_writes: DataFrame | None = None) -> DataFrame:
         """Write the current state to a new folder ``target`` and read it back.

@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from accessflow.functions.timecols import utc_hour_start
 from accessflow.operators import intake
-from accessflow.operators.state import request_rows
 from accessflow.plans.request_jobs import run_batch_intake
 from accessflow.sources.messages import POSITION
 from accessflow.sources.store import RequestStore
@@ -31,6 +30,8 @@ from accessflow.sources.store import RequestStore
 INTAKE_TRIGGER = {"processingTime": "10 seconds"}
 # Run until everything available now has been processed, then stop.
 AVAILABLE_NOW = {"availableNow": True}
+# Batches between two refreshes of the compacted state: ten minutes of intake.
+REFRESH_BATCHES = 60
 
 
 def start_intake(source: DataFrame, store: RequestStore, checkpoint: str,
@@ -129,10 +130,13 @@ def record_times(source: DataFrame) -> DataFrame:
     return source.select(*POSITION, "timestamp")
 
 
-def latest_requests(source: DataFrame) -> DataFrame:
-    """The latest accepted request of every key, as a streaming grouped maximum."""
-    accepted = intake.rows_where(intake.classify(source), F.col("reason").isNull())
-    rows = request_rows(intake.request_keying(accepted))
-    newest = F.max(F.struct("msg_timestamp", "msg_partition", "msg_offset", "customerId", "role",
-                            "status", "requestDateTime")).alias("newest")
-    return rows.groupBy("rowkey").agg(newest).select("rowkey", "newest.*")
+def refreshing(store: RequestStore, every: int = REFRESH_BATCHES) -> Callable[[DataFrame, int], None]:
+    """An ``after_batch`` step that folds new records into the compacted state every few batches.
+
+    Readers add the records appended since, so the state they see is always current.
+    """
+    def refresh(_batch: DataFrame, batch_id: int) -> None:
+        if batch_id % every == 0:
+            store.refresh()
+
+    return refresh

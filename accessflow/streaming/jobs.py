@@ -14,8 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from accessflow.operators.log_order import late_records
-from accessflow.operators.state import (REQUEST_ROW_SCHEMA, pending_request_count, pending_requests,
-                                        request_state)
+from accessflow.operators.state import pending_request_count, pending_requests
 from accessflow.plans import export_jobs
 from accessflow.plans.inputs import Inputs
 from accessflow.session import new_run_dir
@@ -83,18 +82,14 @@ def stream_requests_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open requests per served role, from each key's latest request as kept by a stream.
-
-    Status writes are applied when the backlog is read, by the same rules as in
-    the batch state.
-    """
+    """Open requests per served role, from the compacted state that the intake keeps current."""
     run = new_run_dir(spark, "stream-backlog")
-    out = os.path.join(run, "latest")
-    si.run_until_caught_up(si.start_latest_values(si.latest_requests(_source(spark, data_dir)), out,
-                                                  os.path.join(run, "checkpoint")))
-    requests = spark.read.schema(REQUEST_ROW_SCHEMA).parquet(out)
-    state = request_state(requests, read_status_updates(spark, data_dir))
-    return pending_request_count(pending_requests(state))
+    store = RequestStore(spark, os.path.join(run, "store"))
+    store.append_status_writes(read_status_updates(spark, data_dir))
+    si.run_until_caught_up(si.start_intake(_source(spark, data_dir), store,
+                                           os.path.join(run, "checkpoint"), si.AVAILABLE_NOW,
+                                           after_batch=si.refreshing(store)))
+    return pending_request_count(pending_requests(store.state()))
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,15 +116,16 @@ def stream_continuous_fulfilment(spark: SparkSession, data_dir: str,
     run = new_run_dir(spark, "stream-fulfilment")
     store = RequestStore(spark, os.path.join(run, "store"))
     inp = Inputs(spark, data_dir, store=store)
+    store.append_status_writes(inp.status_updates)
 
     def deliver(_batch: DataFrame, _batch_id: int) -> None:
-        state = request_state(store.request_rows(), inp.writes())
+        store.refresh()
+        state = store.state()
         for role in ("client", "driver"):
             export_jobs.fulfil_role(spark, inp, role, store, state)
 
     si.run_until_caught_up(si.start_intake(_source(spark, data_dir), store,
                                            os.path.join(run, "checkpoint"),
                                            trigger or si.AVAILABLE_NOW, after_batch=deliver))
-    answered = request_state(store.request_rows(), store.writes())
-    return (store.completions().join(answered.select("rowkey", "role"), "rowkey", "left")
+    return (store.completions().join(store.state().select("rowkey", "role"), "rowkey", "left")
             .select("rowkey", "role", "status", "written_at"))

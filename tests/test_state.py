@@ -7,7 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from accessflow.operators import state as st
-from accessflow.sources.store import completion_rows
+from accessflow.session import new_run_dir
+from accessflow.sources.store import RequestStore, completion_rows
 
 
 def t(hour: int) -> datetime:
@@ -110,3 +111,56 @@ def test_role_is_not_part_of_the_key(spark):
     as_driver = ("9000000007", "driver", "new", "y", t(2), 1, 1)
     s = state_of(spark, rows(spark, [as_client, as_driver]), writes(spark, []))
     assert len(s) == 1 and s["9000000007"]["role"] == "driver"
+
+
+def test_state_is_the_same_however_the_records_arrive(spark):
+    """Late messages, early status writes, repeated runs; later runs leave the old history alone."""
+    import random
+
+    keys = [f"{i:010d}" for i in range(60)]
+    rng = random.Random(11)
+    req = [(rng.choice(keys), rng.choice(["client", "driver"]), rng.choice(["new", "cancelled", None]), "x",
+            t(rng.randrange(24)), rng.randrange(3), i) for i in range(300)]
+    wr = [(rng.choice(keys + ["0000000999"]), "completed", t(rng.randrange(24)), None, None, None)
+          for _ in range(80)]
+    wr += [(k, "completed", t(23), ts, p, o) for k, _, _, _, ts, p, o in req[:20]]
+    want = state_of(spark, rows(spark, req), writes(spark, wr))
+    for seed in range(2):
+        rng.shuffle(req), rng.shuffle(wr)
+        store = RequestStore(spark, new_run_dir(spark, "test-refresh"), keys_per_file=8)
+        for part in range(3):
+            store.append_requests(rows(spark, req[part::3]))
+            store.append_status_writes(writes(spark, wr[part::3]))
+            assert {r["rowkey"]: r.asDict() for r in store.state().collect()} == state_of(
+                spark, rows(spark, sum((req[i::3] for i in range(part + 1)), [])),
+                writes(spark, sum((wr[i::3] for i in range(part + 1)), [])))
+            store.refresh()
+        old = set(store.request_rows().inputFiles())
+        assert {r["rowkey"]: r.asDict() for r in store.state().collect()} == want
+        assert not old & set(store.state().inputFiles())
+        version = store.state_table.newest().number
+        store.refresh()
+        assert store.state_table.newest().number == version
+        store.append_requests(rows(spark, req[:5]))
+        new = set(store.request_rows().inputFiles()) - old
+        assert new <= set(store.state().inputFiles()) and not old & set(store.state().inputFiles())
+        store.refresh()
+        assert {r["rowkey"]: r.asDict() for r in store.state().collect()} == want
+
+
+def test_lookup_reads_only_files_that_may_hold_a_key(spark):
+    keys = [f"{i:010d}" for i in range(100)]
+    store = RequestStore(spark, new_run_dir(spark, "test-lookup"), keys_per_file=10)
+    listed = spark.createDataFrame([("0000000003",), ("0000000003",), ("3",), (None,), ("0000000055",),
+                                    ("9999999999",), (" 0000000003",)], "rowkey string")
+    assert store.lookup(listed).count() == 0
+    store.append_requests(rows(spark, [(k, "client", "new", "x", t(1), 0, i) for i, k in enumerate(keys)]))
+    store.refresh()
+    found = store.lookup(listed)
+    assert sorted(r["rowkey"] for r in found.collect()) == ["0000000003", "0000000055"]
+    whole = {r["rowkey"]: r for r in store.state().collect()}
+    assert all(whole[r["rowkey"]] == r for r in found.collect())
+    assert len(store.state_table.newest().ranges) >= 10 and len(found.inputFiles()) == 2
+    store.append_requests(rows(spark, [("0000000003", "driver", "new", "y", t(5), 0, 7)]))
+    assert {r["rowkey"]: r["role"] for r in store.lookup(listed).collect()} == {
+        "0000000003": "driver", "0000000055": "client"}
