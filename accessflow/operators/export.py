@@ -14,8 +14,10 @@ Two ways to build an export are offered:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +38,18 @@ class JoinStep:
 
     ``columns`` are plain or qualified names (``ride.amount``); ``None`` keeps
     every column. Columns not listed are gone for later steps.
+
+    Two hints change how the join runs, never its result. ``many`` says that the
+    table may hold a large share of its rows for one key, as rides do. ``during``
+    names a moment and the two bounds that ``on`` compares it with as strings, so
+    rows meet only the periods of their own month.
     """
 
     table: str
     on: str
     columns: tuple[str, ...] | None = None
+    many: bool = False
+    during: tuple[str, str, str] | None = None
 
 
 @dataclass(frozen=True)
@@ -53,7 +62,8 @@ class ExportSpec:
     subject_columns: tuple[str, ...] | None
     steps: tuple[JoinStep, ...]
     request_filter: str = "status = 'new'"
-    contact: tuple[str, ...] = CONTACT_COLUMNS
+    # Address, first name and second name, as the finished export calls them.
+    contact: tuple[str, str, str] = CONTACT_COLUMNS
 
 
 def subject_request_join(subjects: DataFrame, pending: DataFrame, key: str,
@@ -195,6 +205,41 @@ def _split_name(name: str) -> tuple[str | None, str]:
     return None, name
 
 
+def _qualified(origin: tuple[str | None, str]) -> Column:
+    qualifier, name = origin
+    return F.col(f"`{name}`" if qualifier is None else f"`{qualifier}`.`{name}`")
+
+
+def _with_month_buckets(acc: DataFrame, right: DataFrame, step: JoinStep,
+                        tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides with a month bucket, and the equality that ``step.during`` implies."""
+    moment, start, end = step.during
+    table, bare = _split_name(moment)
+    months = buckets.month_span(tables[table], buckets.string_month_bucket(F.col(bare)))
+    start, end = (F.col(_split_name(name)[1]) for name in (start, end))
+    right = buckets.with_period_buckets(right.where(start <= end), buckets.string_period_ranks(start, end),
+                                        "_period_month", catch_all=True, months=months)
+    acc = acc.withColumn("_row_month", buckets.string_month_bucket(F.col(moment)))
+    return acc, right, F.col("_row_month") == F.col("_period_month")
+
+
+def _left_join_many(acc: DataFrame, right: DataFrame, on: Column, text: str,
+                    origins: Sequence[tuple[str | None, str]]) -> DataFrame:
+    """``acc LEFT JOIN right`` as an inner join plus the rows without a match.
+
+    Adaptive execution splits a hot key on both sides of an inner join, but not on the
+    right of a left join. Whether a row has a match depends only on its columns that the
+    condition names, so matched values of those are found with a partial aggregation.
+    """
+    matched = acc.join(right, on, "inner")
+    used = [_qualified(o) for o in origins if re.search(rf"(?i)\b{re.escape(o[1])}\b", text)]
+    values = matched.select(*[c.alias(f"_match_{i}") for i, c in enumerate(used)]).distinct()
+    same = reduce(Column.__and__, [c.eqNullSafe(F.col(f"_match_{i}")) for i, c in enumerate(used)], F.lit(True))
+    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in right.dtypes]
+    # By position: the columns of the first part keep their table names for later steps.
+    return matched.union(acc.join(values, same, "left_anti").select("*", *nulls))
+
+
 def run_join_chain(start: DataFrame, start_qualifier: str, tables: Mapping[str, DataFrame],
                    steps: Sequence[JoinStep]) -> DataFrame:
     """Apply configured left joins in order and return flat, uniquely named columns.
@@ -208,8 +253,15 @@ def run_join_chain(start: DataFrame, start_qualifier: str, tables: Mapping[str,
     acc = start.alias(start_qualifier)
     origins: list[tuple[str | None, str]] = [(start_qualifier, c) for c in start.columns]
     for step in steps:
-        right = tables[step.table]
-        acc = acc.join(right.alias(step.table), F.expr(step.on), "left")
+        right, on = tables[step.table], F.expr(step.on)
+        if step.during is not None:
+            acc, periods, same_month = _with_month_buckets(acc, right, step, tables)
+            acc = acc.join(periods.alias(step.table), on & same_month, "left").drop(
+                "_row_month", "_period_month")
+        elif step.many:
+            acc = _left_join_many(acc, right.alias(step.table), on, step.on, origins)
+        else:
+            acc = acc.join(right.alias(step.table), on, "left")
         if step.columns is None:
             origins = origins + [(step.table, c) for c in right.columns]
         else:

@@ -14,25 +14,11 @@ from accessflow.operators import export as ex
 from accessflow.plans import exports as xp
 from accessflow.plans import fulfilment as ff
 from accessflow.plans.inputs import Inputs
-from accessflow.plans.specs import CLIENT_SPEC
+from accessflow.plans.specs import CLIENT_SPEC, LARGE_RIDES_SPEC, large_ride_steps
 from accessflow.session import cut_lineage, new_run_dir, work_dir
 from accessflow.sources.store import RequestStore
 from accessflow.sources.tables import catalog_table_scan as scan_table
 
-# The example chain: large client rides, the car held by their driver at ride
-# start, and that car's plate.
-CHAIN_STEPS = (
-    ex.JoinStep("ride", "ride.clientID = client.clientID and ride.amount >= 50",
-                ("client.clientID", "client.email", "ride.driverID", "ride.amount",
-                 "ride.ride_start_time")),
-    ex.JoinStep("driver_cars_mapping",
-                "driver_cars_mapping.driverID = ride.driverID and ride.ride_start_time between "
-                "driver_cars_mapping.belonging_from and driver_cars_mapping.belonging_until",
-                ("clientID", "email", "amount", "ride_start_time", "driver_cars_mapping.carID")),
-    ex.JoinStep("cars", "driver_cars_mapping.carID = cars.carID",
-                ("clientID", "email", "amount", "ride_start_time", "cars.registration_number")),
-)
-
 # Seed and share of clients drawn for the manual review before delivery.
 AUDIT_SAMPLE_SEED = 42
 AUDIT_SAMPLE_FRACTION = 0.01
@@ -111,7 +97,7 @@ def export_join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The example chain of configured left joins, run as written."""
     inp = Inputs(spark, data_dir)
     start = xp.client_request_join(inp.tables, inp.pending_of("client"))
-    return ex.run_join_chain(start, "client", inp.tables.by_name(), CHAIN_STEPS)
+    return ex.run_join_chain(start, "client", inp.tables.by_name(), large_ride_steps())
 
 
 def export_projection(spark: SparkSession, data_dir: str) -> DataFrame:
