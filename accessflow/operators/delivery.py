@@ -21,8 +21,8 @@ from accessflow.functions.letters import render_letter
 DELIVERY_ID = "delivery_id"
 
 
-def deliverable(export: DataFrame) -> DataFrame:
-    return export.where(F.col("email").isNotNull())
+def deliverable(export: DataFrame, address: str = "email") -> DataFrame:
+    return export.where(F.col(address).isNotNull())
 
 
 def recipients(export: DataFrame, key: str) -> DataFrame:
@@ -62,10 +62,10 @@ def recipient_bundles(export: DataFrame, key: str, record_columns: Sequence[str]
             .select(key, "email", name, F.col("rows").cast("bigint").alias("rows")))
 
 
-def with_delivery_id(export: DataFrame, key: str) -> DataFrame:
-    """Tag rows with a stable id of their (key, email) delivery."""
+def with_delivery_id(export: DataFrame, key: str, address: str = "email") -> DataFrame:
+    """Tag rows with a stable id of their (key, address) delivery."""
     return export.withColumn(
-        DELIVERY_ID, F.sha2(F.concat_ws("\u0000", F.col(key), F.col("email")), 256))
+        DELIVERY_ID, F.sha2(F.concat_ws("\u0000", F.col(key), F.col(address)), 256))
 
 
 def completion_markers(pending: DataFrame, export: DataFrame, key: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from accessflow.plans import exports as xp
 from accessflow.plans import fulfilment as ff
 from accessflow.plans.inputs import Inputs
 from accessflow.plans.specs import CLIENT_SPEC, LARGE_RIDES_SPEC, large_ride_steps
-from accessflow.session import cut_lineage, new_run_dir, work_dir
+from accessflow.session import cut_lineage, new_run_dir, work_dir, write_and_reread
 from accessflow.sources.store import RequestStore
 from accessflow.sources.tables import catalog_table_scan as scan_table
 
@@ -183,14 +182,11 @@ def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the client deliveries and letters, then read the records back."""
-    export = _client_export(Inputs(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    export = write_and_reread(_client_export(Inputs(spark, data_dir)), "client-export")
     run_dir = new_run_dir(spark, "client-delivery")
     records, letters = os.path.join(run_dir, "records"), os.path.join(run_dir, "letters")
-    try:
-        ff.write_records(export, "clientID", records)
-        ff.write_letters(export, "clientID", letters)
-    finally:
-        export.unpersist()
+    ff.write_records(export, "clientID", records)
+    ff.write_letters(export, "clientID", letters)
     written = ff.read_records(spark, records, ff.record_schema(export))
     addresses = ff.read_letters(spark, letters, "clientID").select(dl.DELIVERY_ID, "email")
     return written.join(addresses, dl.DELIVERY_ID).select(
@@ -198,14 +194,15 @@ def export_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fulfil_role(spark: SparkSession, inp: Inputs, role: str, store: RequestStore,
-                state: DataFrame | None = None, stop_before_completions: bool = False) -> DataFrame:
+                state: DataFrame | None = None, stop_before_completions: bool = False,
+                run_dir: str | None = None) -> DataFrame:
     """One fulfilment run for ``role`` over ``state`` (by default the inputs' state)."""
     key = "clientID" if role == "client" else "driverID"
     builder = xp.client_export if role == "client" else xp.driver_export
     return ff.fulfil(spark, role=role, key=key, state=inp.state() if state is None else state,
                      build_export=lambda pending: builder(inp.tables, pending),
                      reachable=xp.addressed_keys(inp.tables, role),
-                     store=store, run_dir=new_run_dir(spark, f"{role}-fulfilment"),
+                     store=store, run_dir=run_dir or new_run_dir(spark, f"{role}-fulfilment"),
                      stop_before_completions=stop_before_completions)
 
 
@@ -244,6 +241,28 @@ def fulfilment_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.completions().join(answered, "rowkey").select("rowkey", "role", "status")
 
 
+def export_spec_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver and complete the requests of the spec for large rides; one row per delivery."""
+    store = RequestStore(spark, new_run_dir(spark, "request-store"))
+    inp = Inputs(spark, data_dir, store=store)
+    delivered = ff.fulfil_spec(spark, LARGE_RIDES_SPEC, inp.tables, inp.state(), store,
+                               new_run_dir(spark, "large-rides-fulfilment"))
+    return delivered.select("clientID", "email", "rows")
+
+
+def delivery_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record files of every delivery that a fulfilment of both roles writes."""
+    store = RequestStore(spark, new_run_dir(spark, "request-store"))
+    inp = Inputs(spark, data_dir, store=store)
+    pending, parts = inp.pending_snapshot, []
+    for role, key in (("client", "clientID"), ("driver", "driverID")):
+        run_dir = new_run_dir(spark, f"{role}-fulfilment")
+        fulfil_role(spark, inp, role, store, pending, run_dir=run_dir)
+        parts.append(ff.delivery_files(spark, run_dir, key).select(
+            F.lit(role).alias("role"), F.col(key).alias("subject_id"), "email", "rows", "files"))
+    return parts[0].unionByName(parts[1])
+
+
 def fulfilment_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A client fulfilment stopped before its completions, then run again."""
     store = RequestStore(spark, new_run_dir(spark, "request-store"))

@@ -22,23 +22,27 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from accessflow.operators import delivery as dl
 from accessflow.operators import export as ex
-from accessflow.operators.state import pending_of_role
+from accessflow.operators.state import pending_of_role, pending_requests
+from accessflow.plans import exports as xp
+from accessflow.session import write_and_reread
+from accessflow.sources.state_table import path_exists
 from accessflow.sources.store import RequestStore, completion_rows
+from accessflow.sources.tables import BusinessTables
 
 log = logging.getLogger(__name__)
 
 RECORD_FORMAT_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def write_records(export: DataFrame, key: str, path: str) -> None:
+def write_records(export: DataFrame, key: str, path: str,
+                  contact: Sequence[str] = ex.CONTACT_COLUMNS) -> None:
     """Write delivered records as JSON lines, each recipient's rows together.
 
     Rows are range-partitioned on the delivery id plus a hash of the row and
@@ -47,7 +51,8 @@ def write_records(export: DataFrame, key: str, path: str) -> None:
     file holds whole runs of a recipient. Nulls are written as JSON null and
     strings are kept byte for byte.
     """
-    tagged = dl.with_delivery_id(dl.deliverable(export), key).drop(*ex.CONTACT_COLUMNS)
+    delivered = dl.deliverable(export, contact[0])
+    tagged = dl.with_delivery_id(delivered, key, contact[0]).drop(*contact)
     ordered = [dl.DELIVERY_ID] + [c for c in tagged.columns if c != dl.DELIVERY_ID]
     spread = F.xxhash64(*[F.col(c) for c in ordered])
     (tagged.select(*ordered)
@@ -56,8 +61,11 @@ def write_records(export: DataFrame, key: str, path: str) -> None:
      .write.options(**RECORD_FORMAT_OPTIONS).mode("errorifexists").json(path))
 
 
-def write_letters(export: DataFrame, key: str, path: str) -> None:
-    letters = dl.recipient_letters(dl.recipient_names(export, key), key)
+def write_letters(export: DataFrame, key: str, path: str,
+                  contact: Sequence[str] = ex.CONTACT_COLUMNS) -> None:
+    """Write one letter per delivery; the contact columns get their usual names."""
+    named = export.select(key, *[F.col(c).alias(usual) for c, usual in zip(contact, ex.CONTACT_COLUMNS)])
+    letters = dl.recipient_letters(dl.recipient_names(named, key), key)
     (dl.with_delivery_id(letters, key)
      .write.options(**RECORD_FORMAT_OPTIONS).mode("errorifexists").json(path))
 
@@ -77,6 +85,34 @@ def record_schema(export: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
 
 
+def delivery_files(spark: SparkSession, run_dir: str, key: str) -> DataFrame:
+    """Index a run: ``key, email, rows, files`` of each delivery, written as ``index``.
+
+    ``files`` lists the record files that hold rows of the delivery, so a mailer reads
+    those alone (``read_delivery``). Only the delivery id of each record is read. A run
+    that delivered nothing has an empty index.
+    """
+    schema = f"{key} STRING, email STRING, {dl.DELIVERY_ID} STRING, rows BIGINT, files ARRAY<STRING>"
+    records, index = os.path.join(run_dir, "records"), os.path.join(run_dir, "index")
+    if not path_exists(spark, records):
+        return spark.createDataFrame([], schema)
+    per_file = (spark.read.schema(f"{dl.DELIVERY_ID} STRING").json(records)
+                .groupBy(dl.DELIVERY_ID, F.col("_metadata.file_path").alias("file"))
+                .agg(F.count(F.lit(1)).alias("rows")))
+    found = per_file.groupBy(dl.DELIVERY_ID).agg(F.sum("rows").alias("rows"),
+                                                 F.sort_array(F.collect_list("file")).alias("files"))
+    letters = read_letters(spark, os.path.join(run_dir, "letters"), key)
+    (letters.select(key, "email", dl.DELIVERY_ID).join(found, dl.DELIVERY_ID)
+     .select(key, "email", dl.DELIVERY_ID, "rows", "files").write.mode("errorifexists").parquet(index))
+    return spark.read.schema(schema).parquet(index)
+
+
+def read_delivery(spark: SparkSession, delivery: Row, record_schema: str) -> DataFrame:
+    """All records of one delivery, given its row of the index; no other file is read."""
+    records = spark.read.schema(f"{dl.DELIVERY_ID} STRING, {record_schema}").json(delivery["files"])
+    return records.where(F.col(dl.DELIVERY_ID) == delivery[dl.DELIVERY_ID]).drop(dl.DELIVERY_ID)
+
+
 def fulfil(spark: SparkSession, *, role: str, key: str, state: DataFrame,
            build_export: Callable[[DataFrame], DataFrame], reachable: DataFrame,
            store: RequestStore, run_dir: str, stop_before_completions: bool = False) -> DataFrame:
@@ -86,29 +122,48 @@ def fulfil(spark: SparkSession, *, role: str, key: str, state: DataFrame,
     address) cannot be served. They stay pending and are left out before the
     export is built, so a run that has only those reads no rides.
     """
+    pending = pending_of_role(state, role).join(reachable, "rowkey", "left_semi")
+    return deliver(spark, name=role, key=key, pending=pending, build_export=build_export, store=store,
+                   run_dir=run_dir, stop_before_completions=stop_before_completions)
+
+
+def fulfil_spec(spark: SparkSession, spec: ex.ExportSpec, tables: BusinessTables, state: DataFrame,
+                store: RequestStore, run_dir: str) -> DataFrame:
+    """Deliver and complete the requests of any export spec; returns the run's ``delivery_files``.
+
+    The spec's join chain runs over empty tables first: an export without its key,
+    address or name columns fails there, before anything is read or written.
+    """
+    dry_run = xp.export_from_spec(spec, tables.emptied(), spark.createDataFrame([], state.schema))
+    ex.require_columns(dry_run, [spec.key, *spec.contact])
+    known = tables.by_name()[spec.subject_table].select(F.col(spec.key).alias("rowkey"))
+    pending = pending_requests(state, spec.request_filter).join(known, "rowkey", "left_semi")
+    deliver(spark, name=spec.subject_table, key=spec.key, pending=pending, contact=spec.contact, store=store,
+            run_dir=run_dir, build_export=lambda snapshot: xp.export_from_spec(spec, tables, snapshot))
+    return delivery_files(spark, run_dir, spec.key)
+
+
+def deliver(spark: SparkSession, *, name: str, key: str, pending: DataFrame,
+            build_export: Callable[[DataFrame], DataFrame], store: RequestStore, run_dir: str,
+            contact: Sequence[str] = ex.CONTACT_COLUMNS, stop_before_completions: bool = False) -> DataFrame:
+    """Export, deliver and complete the ``pending`` requests; returns the completions."""
     snapshot_path = os.path.join(run_dir, "pending")
-    (pending_of_role(state, role).join(reachable, "rowkey", "left_semi")
-     .write.mode("errorifexists").parquet(snapshot_path))
+    pending.write.mode("errorifexists").parquet(snapshot_path)
     snapshot = spark.read.parquet(snapshot_path)
     if snapshot.isEmpty():
-        log.info("fulfilment %s: nothing pending, no export built", role)
+        log.info("fulfilment %s: nothing pending, no export built", name)
         return spark.createDataFrame([], "rowkey STRING, status STRING")
 
     export = build_export(snapshot)
-    ex.require_columns(export, [key, *ex.CONTACT_COLUMNS])
-
-    records_path = os.path.join(run_dir, "records")
+    ex.require_columns(export, [key, *contact])
+    # The export feeds the range sampling, the records and the letters. Stored, it
+    # outlives a lost executor, and the letters read only their own columns of it.
+    export = write_and_reread(export, f"{name}-export")
+    write_records(export, key, os.path.join(run_dir, "records"), contact)
     letters_path = os.path.join(run_dir, "letters")
-    # The export feeds the range sampling, the records and the letters; keep it
-    # (spilling to disk) instead of joining the rides again for each of them.
-    export = export.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_records(export, key, records_path)
-        write_letters(export, key, letters_path)
-    finally:
-        export.unpersist()
+    write_letters(export, key, letters_path, contact)
     letters = read_letters(spark, letters_path, key)
-    log.info("fulfilment %s: %d letters written", role, letters.count())
+    log.info("fulfilment %s: %d letters written", name, letters.count())
 
     completions_path = os.path.join(run_dir, "completions")
     if stop_before_completions:
@@ -120,5 +175,5 @@ def fulfil(spark: SparkSession, *, role: str, key: str, state: DataFrame,
     completion_rows(answered).write.mode("errorifexists").parquet(completions_path)
     appended = spark.read.parquet(completions_path)
     store.append_completions(appended)
-    log.info("fulfilment %s: %d requests completed", role, appended.count())
+    log.info("fulfilment %s: %d requests completed", name, appended.count())
     return appended.select("rowkey", "status")

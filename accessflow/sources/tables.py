@@ -81,6 +81,11 @@ class BusinessTables:
             "driver_cars_mapping": self.driver_cars_mapping,
         }
 
+    def emptied(self) -> BusinessTables:
+        """The same tables without rows, to try a plan on."""
+        return BusinessTables(**{name: table.sparkSession.createDataFrame([], table.schema).alias(name)
+                                 for name, table in self.by_name().items()})
+
 
 def load_business_tables(spark: SparkSession, data_dir: str) -> BusinessTables:
     return BusinessTables(**{name: read_table(spark, data_dir, name) for name in BUSINESS_SCHEMAS})

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from accessflow.operators import delivery as dl
+from accessflow.operators.export import JoinStep
 from accessflow.plans import exports as xp
 from accessflow.plans import fulfilment as ff
 from accessflow.plans.inputs import Inputs
+from accessflow.plans.specs import LARGE_RIDES_SPEC, large_ride_steps
 from accessflow.session import new_run_dir
 from accessflow.sources.store import RequestStore
 
@@ -128,3 +132,44 @@ def test_fulfilment_logs_counts_only(spark, sf001, caplog):
                   run_dir=new_run_dir(spark, "test-log-run"))
     messages = [r.getMessage() for r in caplog.records]
     assert messages and all("@" not in m and "{" not in m for m in messages)
+
+
+def test_a_spec_is_delivered_once_and_its_contact_columns_stay_out(spark, sf001):
+    """The address and names may have other names than usual."""
+    steps = (JoinStep("ride", "ride.clientID = client.clientID",
+                      ("client.clientID", "client.email", "client.first_name", "client.second_name",
+                       "ride.amount"), many=True),)
+    spec = replace(LARGE_RIDES_SPEC, steps=steps)
+    store = RequestStore(spark, new_run_dir(spark, "test-spec-store"))
+    inp = Inputs(spark, sf001, store=store)
+    before = {r["rowkey"]: r["status"] for r in inp.state().collect()}
+    run_dir = new_run_dir(spark, "test-spec-run")
+    delivered = ff.fulfil_spec(spark, spec, inp.tables, inp.state(), store, run_dir)
+    rows = delivered.collect()
+    export = xp.export_from_spec(spec, inp.tables, Inputs(spark, sf001).state())
+    want = {(r["clientID"], r["email"]): r["count"] for r in
+            dl.deliverable(export).groupBy("clientID", "email").count().collect()}
+    assert {(r["clientID"], r["email"]): r["rows"] for r in rows} == want and want
+    records = spark.read.json(os.path.join(run_dir, "records"))
+    assert set(records.columns) == {dl.DELIVERY_ID, "clientID", "amount"}
+    after = {r["rowkey"]: r["status"] for r in inp.state().collect()}
+    served = {client for client, _ in want}
+    assert after == {key: "completed" if key in served else status for key, status in before.items()}
+    again = ff.fulfil_spec(spark, spec, inp.tables, inp.state(), store, new_run_dir(spark, "test-spec-run"))
+    assert again.count() == 0
+
+    # One delivery is read from its own files alone.
+    one = max(rows, key=lambda r: r["rows"])
+    found = ff.read_delivery(spark, one, "clientID STRING, amount INT")
+    assert bag(found) == bag(export.where((F.col("clientID") == one["clientID"]) & (F.col("email") == one["email"]))
+                             .select("clientID", "amount"))
+
+
+def test_a_spec_without_its_contact_columns_fails_before_any_write(spark, sf001, tmp_path):
+    inp = Inputs(spark, sf001)
+    store, run_dir = RequestStore(spark, str(tmp_path / "store")), str(tmp_path / "run")
+    for spec in (replace(LARGE_RIDES_SPEC, steps=large_ride_steps()),
+                 replace(LARGE_RIDES_SPEC, contact=("address", "first_name", "second_name"))):
+        with pytest.raises(ValueError, match="lacks required columns"):
+            ff.fulfil_spec(spark, spec, inp.tables, inp.state(), store, run_dir)
+    assert not os.path.exists(run_dir) and not os.path.exists(store.root)
