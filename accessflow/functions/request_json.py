@@ -31,6 +31,29 @@ _OBJECT = "_request_object"
 _OBJECT_TYPE = "struct<" + ",".join(f"{name}:variant" for name in REQUEST_FIELDS) + ">"
 
 
+def _with_wrapped_json(messages: DataFrame, value: Column) -> tuple[DataFrame, Column]:
+    """Add the wrapped text as a variant; the condition tells whether it is one strict value."""
+    digest = F.sha2(value, 256)
+    parsed = messages.withColumn(
+        _WRAPPED, F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]'))))
+    return parsed, F.coalesce(F.try_variant_get(F.col(_WRAPPED), "$[1]", "string") == digest, F.lit(False))
+
+
+def object_fields(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """One row per top-level key of each value that is one strict object: adds ``field, json_type``.
+
+    Names are decoded and otherwise unchanged. Other values give no row.
+    """
+    parsed, single = _with_wrapped_json(messages, F.col(value_col))
+    fields = F.try_variant_get(F.col(_WRAPPED), "$[0]", "map<string,variant>")
+    kind = F.schema_of_variant(F.col("_field_value"))
+    json_type = (F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+                 .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+                 .otherwise("number"))
+    return (parsed.select(*messages.columns, F.explode(F.when(single, fields)).alias("field", "_field_value"))
+            .withColumn("json_type", json_type).drop("_field_value"))
+
+
 def with_request_fields(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the four request fields and ``reason`` (null when accepted).
 
@@ -43,10 +66,7 @@ def with_request_fields(messages: DataFrame, value_col: str = "value") -> DataFr
     anything but an object a null struct.
     """
     value = F.col(value_col)
-    digest = F.sha2(value, 256)
-    parsed = messages.withColumn(
-        _WRAPPED, F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]'))))
-    single = F.coalesce(F.try_variant_get(F.col(_WRAPPED), "$[1]", "string") == digest, F.lit(False))
+    parsed, single = _with_wrapped_json(messages, value)
     parsed = parsed.withColumn(
         _OBJECT, F.when(single, F.try_variant_get(F.col(_WRAPPED), "$[0]", _OBJECT_TYPE)))
     obj = F.col(_OBJECT)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessflow.functions import buckets
@@ -121,6 +121,45 @@ def role_mismatches(pending: DataFrame, subject_ids: dict[str, DataFrame]) -> Da
     return _union(parts)
 
 
+def repaired_id(text: Column) -> Column:
+    """An id without outer spaces, tabs and line breaks, and with its leading zeros."""
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    return F.when(F.regexp_like(bare, F.lit(r"^[0-9]{1,9}\z")), F.lpad(bare, 10, "0")).otherwise(bare)
+
+
+def misspelt_ids(pending: DataFrame, subject_ids: dict[str, DataFrame]) -> DataFrame:
+    """Pending requests of no known subject whose repaired id names one."""
+    parts = []
+    for role, ids in subject_ids.items():
+        known = ids.select(F.col(ids.columns[0]).alias("customerId")).distinct()
+        unknown = pending.where(F.col("role") == role).join(known, "customerId", "left_anti")
+        parts.append(unknown.withColumn("subject_id", repaired_id(F.col("customerId")))
+                     .join(known.withColumnRenamed("customerId", "subject_id"), "subject_id", "left_semi"))
+    return _union(parts).select("rowkey", "role", "subject_id", "msg_timestamp")
+
+
+def unheard_requesters(rejected: DataFrame, accepted: DataFrame, subject_ids: dict[str, DataFrame]) -> DataFrame:
+    """Subjects named by rejected records after their last accepted message.
+
+    A record names a subject by its key, or by a run of exactly ten digits anywhere in
+    its value. ``rejected`` has ``key, value`` and the record's position, each record
+    once.
+    """
+    found = F.regexp_extract_all("value", F.lit("(?<![0-9])[0-9]{10}(?![0-9])"), F.lit(0))
+    place = F.struct("timestamp", "partition", "offset")
+    named = rejected.where(F.col("value").isNotNull()).select(
+        place.alias("place"), F.explode(F.array_distinct(F.array_append(found, F.col("key")))).alias("subject_id"))
+    heard = accepted.groupBy(F.col("customerId").alias("subject_id")).agg(F.max(place).alias("heard"))
+    parts = []
+    for role, ids in subject_ids.items():
+        known = ids.select(F.col(ids.columns[0]).alias("subject_id")).distinct()
+        parts.append(named.join(known, "subject_id", "left_semi").withColumn("role", F.lit(role)))
+    return (_union(parts).join(heard, "subject_id", "left")
+            .where(F.col("heard").isNull() | (F.col("heard") < F.col("place")))
+            .groupBy("role", "subject_id")
+            .agg(F.count(F.lit(1)).alias("rejected"), F.max("place.timestamp").alias("last_rejected_at")))
+
+
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -65,11 +65,11 @@ def request_validate(messages: DataFrame) -> DataFrame:
     return accepted_messages(messages).select("partition", "offset", "timestamp", *REQUEST_FIELDS)
 
 
-def rejected_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
-    """Records that fail validation, with the first failing reason."""
-    parsed = classify(messages.select(*POSITION, "timestamp", "value"))
-    rejects = rows_where(parsed, F.col("reason").isNotNull()).select(
-        *POSITION, "timestamp", "value", "reason")
+def rejected_messages(messages: DataFrame, distinct: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Records that fail validation, with the first failing reason and ``extra`` columns."""
+    columns = [*POSITION, "timestamp", "value", *extra]
+    rejects = rows_where(classify(messages.select(*columns)), F.col("reason").isNotNull()).select(
+        *columns, "reason")
     if distinct:
         rejects = distinct_records(rejects)
     return rejects

@@ -48,14 +48,15 @@ def number_within_key(df: DataFrame, key: str, order: Sequence[Column], block: C
 
 
 def running_max_within_key(df: DataFrame, key: str, order: Sequence[Column], block: Column,
-                           value: Column, name: str) -> DataFrame:
-    """Add ``name``: the max of ``value`` over the key's rows up to this one, inclusive.
+                           value: Column, name: str, inclusive: bool = True) -> DataFrame:
+    """Add ``name``: the max of ``value`` over the key's rows up to this one, or before it.
 
     Nulls are ignored, as by ``max``; ``value`` may be a struct, so "the last
     message so far" is the max of a struct that starts with the order columns.
     """
     rows = df.withColumn(_BLOCK, block).withColumn("_v", value)
-    upto = Window.partitionBy(key, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy(key, _BLOCK).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
     local = rows.withColumn("_local", F.max("_v").over(upto))
     blocks = rows.groupBy(key, _BLOCK).agg(F.max("_v").alias("_top"))
     return (_with_earlier(local, blocks, key, F.max("_top"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from accessflow.operators import audits as au
 from accessflow.operators import delivery as dl
 from accessflow.operators import export as ex
+from accessflow.operators.access_package import access_package
+from accessflow.operators.export_sizes import client_export_counts, driver_export_counts
+from accessflow.operators.intake import rejected_messages
 from accessflow.plans import exports as xp
 from accessflow.plans import fulfilment as ff
 from accessflow.plans.inputs import Inputs
@@ -274,16 +277,15 @@ def fulfilment_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- audits of the exports ----------------------------------------------------------
 
 
+def _export_counts(inp: Inputs) -> DataFrame:
+    return client_export_counts(inp.tables, inp.pending_of("client")).unionByName(
+        driver_export_counts(inp.tables, inp.pending_of("driver")))
+
+
 def export_rows_per_subject_of(inp: Inputs) -> DataFrame:
-    client = (_client_export(inp).groupBy(F.col("clientID").alias("subject_id"))
-              .agg(F.count(F.lit(1)).alias("rows"), F.count("send_request_time").alias("rides"))
-              .select(F.lit("client").alias("role"), "subject_id", "rows", "rides"))
-    driver = (_driver_export(inp).groupBy(F.col("driverID").alias("subject_id"))
-              .agg(F.count(F.lit(1)).alias("rows"), F.count("send_request_time").alias("rides"))
-              .select(F.lit("driver").alias("role"), "subject_id", "rows", "rides"))
-    return client.unionByName(driver).select(
-        "role", "subject_id", F.col("rows").cast("bigint").alias("rows"),
-        F.col("rides").cast("bigint").alias("rides"))
+    profiles = F.col("profile_rows")
+    return _export_counts(inp).select("role", "subject_id", (profiles * F.col("after_cars")).alias("rows"),
+                                      (profiles * F.col("sent")).alias("rides"))
 
 
 def export_rows_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,16 +316,9 @@ def approx_export_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def export_row_multiplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pending driver: rows after the ride, period and car joins."""
     inp = Inputs(spark, data_dir)
-    subjects = xp.driver_subjects(inp.tables, inp.pending_of("driver"))
-    stages = {
-        "after_rides": xp.subject_rides(inp.tables, subjects),
-        "after_periods": xp.ride_periods(inp.tables, subjects),
-        "after_cars": _driver_export(inp),
-    }
-    counted = [df.groupBy("driverID").agg(F.count(F.lit(1)).cast("bigint").alias(name))
-               for name, df in stages.items()]
-    return counted[2].join(counted[0], "driverID").join(counted[1], "driverID").select(
-        "driverID", "after_rides", "after_periods", "after_cars")
+    counts = driver_export_counts(inp.tables, inp.pending_of("driver"))
+    return counts.select(F.col("subject_id").alias("driverID"), *[
+        (F.col("profile_rows") * F.col(name)).alias(name) for name in ("after_rides", "after_periods", "after_cars")])
 
 
 def _pending_driver_ids(inp: Inputs) -> DataFrame:
@@ -452,6 +447,25 @@ def role_mismatch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.role_mismatches(inp.pending(), _subject_ids(inp))
 
 
+def misspelt_id_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending requests of no known subject whose id, written properly, names one."""
+    inp = Inputs(spark, data_dir)
+    return au.misspelt_ids(inp.pending_snapshot, _subject_ids(inp))
+
+
+def unheard_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects whose badly formed requests were rejected and who sent no good one since."""
+    inp = Inputs(spark, data_dir)
+    rejected = rejected_messages(inp.messages, extra=("key",))
+    return au.unheard_requesters(rejected, inp.accepted(distinct=False), _subject_ids(inp))
+
+
+def subject_access_package(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records held about each pending subject, one row per record."""
+    inp = Inputs(spark, data_dir)
+    return access_package(inp.tables, inp.pending_snapshot, inp.accepted())
+
+
 def orphan_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids named by rides that exist in no subject table."""
     t = Inputs(spark, data_dir).tables

@@ -400,6 +400,142 @@ SELECT "partition", "offset", "timestamp",
 FROM m WHERE before_max > "timestamp"
 """
 
+LISTED_KEYS_STATE_SQL = _with(
+    "SELECT * FROM state WHERE rowkey IN (SELECT rowkey FROM status_inquiries WHERE rowkey IS NOT NULL)")
+ANSWER_REPORT_SQL = _with("""
+, events AS (
+  SELECT customerId AS rowkey, "timestamp" AS t, 0 AS kind, "partition" AS p, "offset" AS o, role,
+         coalesce(status = 'new', false) AS opens FROM acc
+  UNION ALL
+  SELECT DISTINCT rowkey, written_at, 1, 0, 0, NULL, false FROM status_updates WHERE status = 'completed'),
+chain AS (
+  SELECT *, lag(opens, 1, false) OVER w AS was_open,
+         min(CASE WHEN NOT opens THEN {'t': t, 'kind': kind} END) OVER (
+           PARTITION BY rowkey ORDER BY t, kind, p, o ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS ending
+  FROM events WINDOW w AS (PARTITION BY rowkey ORDER BY t, kind, p, o))
+SELECT strftime(t, '%Y-%m') AS month, role, count(*) AS opened,
+       count(*) FILTER (ending.kind = 1 AND epoch_us(ending.t) - epoch_us(t) <= 30 * 86400000000) AS on_time,
+       count(*) FILTER (ending.kind = 1 AND epoch_us(ending.t) - epoch_us(t) > 30 * 86400000000) AS late,
+       count(*) FILTER (ending.kind = 0) AS withdrawn, count(*) FILTER (ending IS NULL) AS still_open
+FROM chain WHERE opens AND NOT was_open GROUP BY 1, 2
+""")
+FIELD_PROFILE_SQL = _with("""
+SELECT CAST("timestamp" AS DATE) AS day, j.key AS field,
+       CASE j.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                   WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(*) AS messages
+FROM (SELECT * FROM cls WHERE reason IS NULL OR reason NOT IN ('null_payload', 'malformed', 'not_object')),
+     json_each(value) j
+GROUP BY 1, 2, 3
+""")
+SPEC_DELIVERIES_SQL = _with("""
+SELECT c.clientID, c.email, count(*) AS "rows"
+FROM client c
+JOIN state s ON s.rowkey = c.clientID AND s.status IN ('new', 'New') AND s.role IN ('client', 'Client')
+LEFT JOIN ride r ON r.clientID = c.clientID AND r.amount >= 50
+LEFT JOIN driver_cars_mapping m ON m.driverID = r.driverID
+  AND r.ride_start_time BETWEEN m.belonging_from AND m.belonging_until
+LEFT JOIN cars k ON m.carID = k.carID
+WHERE c.email IS NOT NULL GROUP BY 1, 2
+""")
+DELIVERED_ROWS_SQL = _with("""
+SELECT 'client' AS role, clientID AS subject_id, email, count(*) AS "rows" FROM cexp
+WHERE email IS NOT NULL GROUP BY 2, 3
+UNION ALL
+SELECT 'driver', driverID, email, count(*) FROM dexp WHERE email IS NOT NULL GROUP BY 2, 3
+""", True)
+ACCESS_PACKAGE_SQL = _with("""
+, held AS (
+  SELECT 'client' AS role, customerId AS id FROM pending
+  WHERE role = 'client' AND customerId IN (SELECT clientID FROM client)
+  UNION ALL
+  SELECT 'driver', customerId FROM pending
+  WHERE role = 'driver' AND customerId IN (SELECT driverID FROM driver)),
+periods AS (SELECT h.role, h.id, m.* FROM held h JOIN driver_cars_mapping m
+            ON h.role = 'driver' AND m.driverID = h.id)
+SELECT h.role, h.id AS subject_id, 'profile' AS section, t.* EXCLUDE (clientID)
+FROM held h JOIN client t ON h.role = 'client' AND t.clientID = h.id
+UNION ALL BY NAME
+SELECT h.role, h.id AS subject_id, 'profile' AS section, t.* EXCLUDE (driverID)
+FROM held h JOIN driver t ON h.role = 'driver' AND t.driverID = h.id
+UNION ALL BY NAME
+SELECT h.role, h.id AS subject_id, 'ride' AS section, t.* EXCLUDE (clientID, driverID)
+FROM held h JOIN ride t ON h.id = CASE h.role WHEN 'client' THEN t.clientID ELSE t.driverID END
+UNION ALL BY NAME
+SELECT role, id AS subject_id, 'period' AS section, carID, belonging_from, belonging_until FROM periods
+UNION ALL BY NAME
+SELECT p.role, p.id AS subject_id, 'car' AS section, c.*
+FROM (SELECT DISTINCT role, id, carID FROM periods) p JOIN cars c ON c.carID = p.carID
+UNION ALL BY NAME
+SELECT h.role, h.id AS subject_id, 'request' AS section, a."timestamp" AS requested_at,
+       a.role AS requested_role, a.status, a.requestDateTime
+FROM held h JOIN acc a ON a.customerId = h.id
+""")
+MISSPELT_IDS_SQL = _with("""
+, subjects AS (SELECT 'client' AS role, clientID AS id FROM client
+               UNION SELECT 'driver', driverID FROM driver),
+bare AS (SELECT *, trim(customerId, chr(32) || chr(9) || chr(10) || chr(13)) AS b FROM pending)
+SELECT rowkey, role, id AS subject_id, msg_timestamp
+FROM (SELECT *, CASE WHEN regexp_full_match(b, '[0-9]{1,9}') THEN lpad(b, 10, '0') ELSE b END AS id FROM bare)
+WHERE (role, id) IN (SELECT (role, id) FROM subjects)
+  AND (role, customerId) NOT IN (SELECT (role, id) FROM subjects)
+""")
+UNHEARD_SQL = _with("""
+, subjects AS (SELECT 'client' AS role, clientID AS id FROM client
+               UNION SELECT 'driver', driverID FROM driver),
+named AS (
+  SELECT DISTINCT c."timestamp" AS t, c."partition" AS p, c."offset" AS o,
+         unnest(list_append(list_filter(regexp_extract_all(c.value, '[0-9]+'), lambda x: length(x) = 10), r.key)) AS id
+  FROM cls c JOIN rec r USING (topic, "partition", "offset")
+  WHERE c.reason IS NOT NULL AND c.value IS NOT NULL)
+SELECT s.role, s.id AS subject_id, count(*) AS rejected, max(t) AS last_rejected_at
+FROM named n JOIN subjects s ON s.id = n.id
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.rowkey = n.id
+                  AND (l.msg_timestamp, l.msg_partition, l.msg_offset) > (n.t, n.p, n.o))
+GROUP BY 1, 2
+""")
+EXPIRED_FOLDERS_SQL = """
+SELECT folder, max(written_at) AS last_written_at, count(*) AS deliveries, sum(bytes) AS bytes
+FROM (SELECT DISTINCT * FROM delivery_log) d
+GROUP BY folder
+HAVING max(written_at) < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 90 DAY
+   AND bool_and(EXISTS (SELECT 1 FROM status_updates u WHERE u.rowkey = d.rowkey AND u.status = 'completed'
+                        AND u.written_at >= d.written_at))
+"""
+DELIVERY_INCIDENTS_SQL = """
+WITH done AS (SELECT *, lag(t) OVER (PARTITION BY rowkey ORDER BY t) AS before
+              FROM (SELECT DISTINCT rowkey, written_at AS t FROM status_updates WHERE status = 'completed')),
+ends AS (SELECT * FROM done
+         UNION ALL
+         SELECT k.rowkey, NULL, max(d.t) FROM (SELECT DISTINCT rowkey FROM delivery_log) k
+         LEFT JOIN done d USING (rowkey) GROUP BY 1),
+closed AS (
+  SELECT e.rowkey, e.t AS completed_at, min(l.written_at) AS first_delivery_at, max(l.written_at) AS last_delivery_at,
+         coalesce(list_sort(list(DISTINCT l.folder) FILTER (l.folder IS NOT NULL)), []) AS folders
+  FROM ends e LEFT JOIN delivery_log l ON l.rowkey = e.rowkey
+    AND (e.before IS NULL OR l.written_at > e.before) AND (e.t IS NULL OR l.written_at <= e.t)
+  GROUP BY e.rowkey, e.t, e.before)
+SELECT *, CASE WHEN completed_at IS NULL THEN 'not_completed' WHEN len(folders) = 0 THEN 'not_delivered'
+               ELSE 'repeated' END AS problem
+FROM closed WHERE CASE WHEN completed_at IS NULL THEN len(folders) > 0 ELSE len(folders) <> 1 END
+"""
+# Days one by one; a period without an end runs to a day beyond all others.
+REPAIRED_PERIODS_SQL = """
+WITH b AS (
+  SELECT driverID, carID, belonging_until IS NULL AS endless,
+         try_strptime(belonging_from, '%Y-%m-%d')::DATE AS f,
+         coalesce(try_strptime(belonging_until, '%Y-%m-%d')::DATE, DATE '2060-01-01') AS u
+  FROM driver_cars_mapping
+  WHERE regexp_full_match(belonging_from, '\\d{4}-\\d\\d-\\d\\d') AND f IS NOT NULL AND (belonging_until IS NULL OR
+    (regexp_full_match(belonging_until, '\\d{4}-\\d\\d-\\d\\d') AND try_strptime(belonging_until, '%Y-%m-%d') IS NOT NULL))),
+days AS (SELECT DISTINCT driverID, carID,
+                unnest(generate_series(least(f, u), greatest(f, u), INTERVAL 1 DAY))::DATE AS d FROM b),
+islands AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY driverID, carID ORDER BY d) AS INT) AS i FROM days)
+SELECT driverID, carID, strftime(min(d), '%Y-%m-%d') AS belonging_from,
+       CASE WHEN max(d) < DATE '2060-01-01' THEN strftime(max(d), '%Y-%m-%d') END AS belonging_until
+FROM islands GROUP BY driverID, carID, i
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "message_payloads": MESSAGE_PAYLOADS_SQL,
     "request_parse": REQUEST_PARSE_SQL,
@@ -472,4 +608,15 @@ ORACLE_SQL: dict[str, str] = {
     "stream_requests_per_hour": ACCEPTED_PER_HOUR_SQL,
     "stream_pending_backlog": PENDING_COUNT_SQL,
     "stream_late_messages": LATE_RECORDS_SQL,
+    "request_state_refresh": REQUEST_STATE_SQL,
+    "request_state_lookup": LISTED_KEYS_STATE_SQL,
+    "monthly_answer_report": ANSWER_REPORT_SQL,
+    "message_field_profile": FIELD_PROFILE_SQL,
+    "export_spec_fulfilment": SPEC_DELIVERIES_SQL,
+    "subject_access_package": ACCESS_PACKAGE_SQL,
+    "misspelt_id_requests": MISSPELT_IDS_SQL,
+    "unheard_requesters": UNHEARD_SQL,
+    "delivery_retention_sweep": EXPIRED_FOLDERS_SQL,
+    "delivery_incidents": DELIVERY_INCIDENTS_SQL,
+    "car_period_repair": REPAIRED_PERIODS_SQL,
 }

@@ -217,3 +217,14 @@ def role_conflict_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of daily accepted requests per served role for four weeks."""
     return ra.volume_forecast(Inputs(spark, data_dir).accepted())
+
+
+def monthly_answer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per month and role: answered in time, late, withdrawn or still open."""
+    inp = Inputs(spark, data_dir)
+    return ra.answer_report(inp.accepted(), inp.status_updates, ANSWER_DEADLINE_DAYS)
+
+
+def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of which type producers send each day."""
+    return ra.field_profile(Inputs(spark, data_dir).messages)

@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 import duckdb
 
 TABLES = ("client", "driver", "ride", "cars", "driver_cars_mapping", "request_messages",
-          "status_updates")
+          "status_updates", "delivery_log", "status_inquiries")
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

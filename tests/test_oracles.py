@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from accessflow.plans import export_jobs as xj
+from accessflow.plans import history_jobs as hj
 from accessflow.plans import request_jobs as rj
 from accessflow.plans import table_jobs as tj
-from accessflow.plans.oracles import ORACLE_SQL
+from accessflow.plans.oracles import DELIVERED_ROWS_SQL, ORACLE_SQL
 from accessflow.streaming import jobs as sj
 
 from rowcompare import compare, duckdb_over
@@ -50,6 +51,13 @@ JOBS = {
     "role_mismatch_requests": xj.role_mismatch_requests, "orphan_rides": xj.orphan_rides,
     "duplicate_subject_ids": xj.duplicate_subject_ids, "ownership_overlaps": xj.ownership_overlaps,
     "export_ride_months": xj.export_ride_months,
+    "request_state_refresh": rj.request_state_refresh, "request_state_lookup": rj.request_state_lookup,
+    "monthly_answer_report": rj.monthly_answer_report, "message_field_profile": rj.message_field_profile,
+    "export_spec_fulfilment": xj.export_spec_fulfilment,
+    "subject_access_package": xj.subject_access_package,
+    "misspelt_id_requests": xj.misspelt_id_requests, "unheard_requesters": xj.unheard_requesters,
+    "delivery_retention_sweep": hj.delivery_retention_sweep, "delivery_incidents": hj.delivery_incidents,
+    "car_period_repair": hj.car_period_repair,
     "business_tables_setup": tj.business_tables_setup, "table_load_if_empty": tj.table_load_if_empty,
     "request_stream_source": sj.request_stream_source,
     "stream_request_intake": sj.stream_request_intake,
@@ -76,7 +84,11 @@ def test_odd_tables(spark, data_root):
     odd = data_root.rstrip("/") + "/odd"
     duck = duckdb_over(odd)
     for name in ("request_rejects", "request_state_scan", "client_export", "driver_export",
-                 "ownership_overlaps", "duplicate_subject_ids", "recipient_names"):
+                 "ownership_overlaps", "duplicate_subject_ids", "recipient_names", "request_state_lookup",
+                 "monthly_answer_report", "message_field_profile", "subject_access_package",
+                 "misspelt_id_requests", "unheard_requesters", "delivery_retention_sweep",
+                 "delivery_incidents", "car_period_repair", "export_rows_per_subject",
+                 "export_row_multiplication"):
         diff = compare(JOBS[name](spark, odd), duck, ORACLE_SQL[name])
         assert diff is None, (name, diff)
 
@@ -93,3 +105,16 @@ def test_ride_months_add_up_to_all_rides(spark, data_root):
         whole = {r[key]: r["count"] for r in rides.groupBy(key).count().collect()}
         assert counted == {subject: whole[subject] for subject in counted}
     assert months.where(F.col("month").isNull()).count() > 0
+
+
+def test_delivery_files_hold_every_row_and_no_file_in_vain(spark, sf01, duck):
+    index = xj.delivery_file_index(spark, sf01)
+    assert compare(index.drop("files"), duck, DELIVERED_ROWS_SQL) is None
+    listed = index.select("role", "subject_id", "email", F.explode("files").alias("file"))
+    assert listed.count() == listed.distinct().count()
+    for role, key in (("client", "clientID"), ("driver", "driverID")):
+        files = [r["file"] for r in listed.where(F.col("role") == role).select("file").distinct().collect()]
+        held = (spark.read.schema(f"{key} string").json(files)
+                .select(F.col(key).alias("subject_id"), F.col("_metadata.file_path").alias("file")).distinct())
+        named = listed.where(F.col("role") == role).select("subject_id", "file").distinct()
+        assert held.exceptAll(named).count() == named.exceptAll(held).count() == 0
