@@ -114,8 +114,10 @@ def date_period_ranks(start: Column, end: Column) -> tuple[Column, Column]:
 
 def month_span(rows: DataFrame, bucket: Column) -> tuple[int, int]:
     """First and last month index among the month buckets of ``rows``; (0, -1) if none."""
-    month = F.when(bucket >= 0, F.floor(bucket / 100) * 12 + bucket % 100 - 1)
-    first, last = rows.agg(F.min(month), F.max(month)).first()
+    # Few buckets are distinct, so each row only pays for its own bucket.
+    found = rows.select(bucket.alias("bucket")).distinct()
+    month = F.when(F.col("bucket") >= 0, F.floor(F.col("bucket") / 100) * 12 + F.col("bucket") % 100 - 1)
+    first, last = found.agg(F.min(month), F.max(month)).first()
     return (0, -1) if first is None else (int(first), int(last))
 
 

@@ -185,12 +185,14 @@ def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the client deliveries and letters, then read the records back."""
-    export = write_and_reread(_client_export(Inputs(spark, data_dir)), "client-export")
+    export = _client_export(Inputs(spark, data_dir))
+    schema = ff.record_schema(export)
+    export = write_and_reread(ff.in_delivery_order(export, "clientID"), "client-export")
     run_dir = new_run_dir(spark, "client-delivery")
     records, letters = os.path.join(run_dir, "records"), os.path.join(run_dir, "letters")
     ff.write_records(export, "clientID", records)
     ff.write_letters(export, "clientID", letters)
-    written = ff.read_records(spark, records, ff.record_schema(export))
+    written = ff.read_records(spark, records, schema)
     addresses = ff.read_letters(spark, letters, "clientID").select(dl.DELIVERY_ID, "email")
     return written.join(addresses, dl.DELIVERY_ID).select(
         "clientID", "email", *ex.RIDE_COLUMNS)

@@ -38,9 +38,19 @@ from accessflow.sources.tables import BusinessTables
 
 log = logging.getLogger(__name__)
 
+SPREAD = "_spread"
 RECORD_FORMAT_OPTIONS = {"ignoreNullFields": "false"}
 
 
+def in_delivery_order(export: DataFrame, key: str, contact: Sequence[str] = ex.CONTACT_COLUMNS) -> DataFrame:
+    """Delivered rows with the two columns that order them: delivery id and a hash of the row.
+
+    Both are cheap to read once stored, so choosing file borders does not read whole rows.
+    """
+    tagged = dl.with_delivery_id(dl.deliverable(export, contact[0]), key, contact[0])
+    return tagged.withColumn(SPREAD, F.xxhash64(*[F.col(c) for c in export.columns]))
+
+
 def write_records(export: DataFrame, key: str, path: str,
                   contact: Sequence[str] = ex.CONTACT_COLUMNS) -> None:
     """Write delivered records as JSON lines, each recipient's rows together.
@@ -49,15 +59,13 @@ def write_records(export: DataFrame, key: str, path: str,
     sorted by delivery id, so files are balanced even when one recipient owns a
     large share of the rows (its rows spread over consecutive files), and each
     file holds whole runs of a recipient. Nulls are written as JSON null and
-    strings are kept byte for byte.
+    strings are kept byte for byte. ``export`` may be stored ``in_delivery_order``.
     """
-    delivered = dl.deliverable(export, contact[0])
-    tagged = dl.with_delivery_id(delivered, key, contact[0]).drop(*contact)
-    ordered = [dl.DELIVERY_ID] + [c for c in tagged.columns if c != dl.DELIVERY_ID]
-    spread = F.xxhash64(*[F.col(c) for c in ordered])
-    (tagged.select(*ordered)
-     .repartitionByRange(F.col(dl.DELIVERY_ID), spread)
-     .sortWithinPartitions(dl.DELIVERY_ID)
+    ordered = export if SPREAD in export.columns else in_delivery_order(export, key, contact)
+    columns = [c for c in ordered.columns if c not in (dl.DELIVERY_ID, *contact)]
+    (ordered.select(dl.DELIVERY_ID, *columns)
+     .repartitionByRange(F.col(dl.DELIVERY_ID), F.col(SPREAD))
+     .sortWithinPartitions(dl.DELIVERY_ID).drop(SPREAD)
      .write.options(**RECORD_FORMAT_OPTIONS).mode("errorifexists").json(path))
 
 
@@ -158,7 +166,7 @@ def deliver(spark: SparkSession, *, name: str, key: str, pending: DataFrame,
     ex.require_columns(export, [key, *contact])
     # The export feeds the range sampling, the records and the letters. Stored, it
     # outlives a lost executor, and the letters read only their own columns of it.
-    export = write_and_reread(export, f"{name}-export")
+    export = write_and_reread(in_delivery_order(export, key, contact), f"{name}-export")
     write_records(export, key, os.path.join(run_dir, "records"), contact)
     letters_path = os.path.join(run_dir, "letters")
     write_letters(export, key, letters_path, contact)
