@@ -28,7 +28,8 @@ from accessflow.llm.chunk_memo import ChunkMemo
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 300_000
+MAX_STATES = 400_000
+REMEMBERED_WORDS = 500_000
 BYTES = [bytes([i]) for i in range(256)]
 
 
@@ -36,13 +37,15 @@ class State:
     """Undecided bytes, the last token of each of their prefixes, and known moves.
 
     ``starts`` has the place where each of those tokens starts; it may be 0, the
-    end of the token ``before``.
+    end of the token ``before``. ``live`` has the places where a token may begin that
+    reaches beyond the bytes read so far.
     """
 
-    __slots__ = ("before", "pending", "last", "starts", "moves", "rest")
+    __slots__ = ("before", "pending", "last", "starts", "live", "moves", "rest")
 
-    def __init__(self, before: int, pending: bytes, last: tuple[int, ...], starts: tuple[int, ...]):
-        self.before, self.pending, self.last, self.starts = before, pending, last, starts
+    def __init__(self, before: int, pending: bytes, last: tuple[int, ...], starts: tuple[int, ...],
+                 live: tuple[int, ...]):
+        self.before, self.pending, self.last, self.starts, self.live = before, pending, last, starts, live
         self.moves: dict[int, tuple[State, bytes]] = {}
         self.rest: bytes | None = None
 
@@ -53,13 +56,14 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.id_bytes = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.parts = {rank: self._last_merge(token) for token, rank in ranks.items() if len(token) > 1}
         self.agreeing: dict[tuple[int, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self.start = State(-1, b"", (), ())
+        self.start = State(-1, b"", (), (), ())
         self.states: dict[tuple[int, bytes], State] = {(-1, b""): self.start}
 
     def _last_merge(self, token: bytes) -> tuple[int, int]:
@@ -98,63 +102,78 @@ class Transducer:
         return answer
 
     def _move(self, state: State, byte: int) -> tuple[State, bytes]:
-        pending, last, starts = state.pending + BYTES[byte], state.last, state.starts
-        end, ranks = len(pending), self.ranks
-        for begin in range(end - 1, -1, -1):
-            token = ranks.get(pending[begin:])
-            if token is not None:
-                previous = last[begin - 1] if begin else state.before
+        pending, end, ranks, openings = state.pending + BYTES[byte], len(state.pending) + 1, self.ranks, self.openings
+        # A token that ends here, or goes on, began at a live place or begins with this byte.
+        places, reaching, begin, token = (*state.live, end - 1), [], -1, -1
+        for place in reversed(places):
+            suffix = pending[place:]
+            if begin < 0 and suffix in ranks:
+                token, previous = ranks[suffix], state.last[place - 1] if place else state.before
                 if previous < 0 or self._agree(previous, token):
-                    break
-        last, starts = (*last, token), (*starts, begin)
-        # Places where a token that reaches beyond the end may begin. Walk back
-        # from all of them to the border that they have in common.
-        openings = self.openings
-        live = {i for i in range(end) if pending[i:] in openings}
-        live.add(end)
-        while len(live) > 1:
-            latest = max(live)
-            live.remove(latest)
-            live.add(starts[latest - 1])
-        decided = live.pop()
-        if not decided:
-            before, emitted = state.before, b""
-        else:
+                    begin = place
+            if suffix in openings:
+                reaching.append(place)
+        last, starts = (*state.last, token), (*state.starts, begin)
+        # Walk back from the end and all live places to the border that they have in common.
+        decided = end
+        for place in reaching:
+            while decided != place:
+                if decided > place:
+                    decided = starts[decided - 1]
+                else:
+                    place = starts[place - 1]
+        before, emitted = state.before, b""
+        if decided:
             before, emitted = last[decided - 1], self._ids(last, starts, decided)
             pending, last = pending[decided:], last[decided:]
             starts = tuple([i - decided for i in starts[decided:]])
         target = self.states.get((before, pending))
         if target is None:
-            target = self.states[before, pending] = State(before, pending, last, starts)
+            live = tuple([i - decided for i in reversed(reaching)])
+            target = self.states[before, pending] = State(before, pending, last, starts, live)
         return target, emitted
 
     def _ids(self, last: tuple[int, ...], starts: tuple[int, ...], end: int) -> bytes:
         """Ids of the first ``end`` undecided bytes, found from their end."""
-        ids = []
+        ids = b""
         while end:
-            ids.append(last[end - 1].to_bytes(4, "little"))
+            ids = self.id_bytes[last[end - 1]] + ids
             end = starts[end - 1]
-        return b"".join(reversed(ids))
+        return ids
 
     def encode_word(self, word: bytes) -> bytes:
         """Ids of one word as little-endian 32-bit numbers."""
         whole = self.ranks.get(word)
         if whole is not None:
-            return whole.to_bytes(4, "little")
+            return self.id_bytes[whole]
         if len(self.states) > MAX_STATES:
             self._forget()
             gc.collect()
-        state, out = self.start, []
+        state, out = self.start, b""
         for byte in word:
             move = state.moves.get(byte)
             if move is None:
                 move = state.moves[byte] = self._move(state, byte)
             state, emitted = move
             if emitted:
-                out.append(emitted)
+                out += emitted
         if state.rest is None:
             state.rest = self._ids(state.last, state.starts, len(state.pending))
-        return b"".join(out) + state.rest
+        return out + state.rest
+
+
+class WordMemo(dict):
+    """Encodings of words met before, whatever stood around them."""
+
+    def __init__(self, transducer: Transducer):
+        super().__init__()
+        self.transducer = transducer
+
+    def __missing__(self, word: str) -> bytes:
+        value = self.transducer.encode_word(word.encode())
+        if len(word) <= 64:
+            self[word] = value
+        return value
 
 
 class ByteBpe:
@@ -165,14 +184,16 @@ class ByteBpe:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.transducer = Transducer(ranks)
         self.words = regex.compile(pattern)
-        self.memo = ChunkMemo(self._encode_chunk)
+        self.known_words = WordMemo(self.transducer)
+        self.memo = ChunkMemo(self._encode_chunks)
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(self.transducer.encode_word(word.encode())
-                        for word in self.words.findall(chunk))
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        if len(self.known_words) > REMEMBERED_WORDS:
+            self.known_words.clear()
+        return [b"".join(map(self.known_words.__getitem__, self.words.findall(chunk))) for chunk in chunks]
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.memo.encode_text(text), dtype="<u4")
+        return np.frombuffer(self.memo.encode_texts([text])[0], dtype="<u4")
 
     def decode_stream(self, ids: Iterable[int], tokens_per_step: int = 4096) -> Iterator[str]:
         """Decode ids step by step; a character split between tokens waits for its rest.

@@ -9,32 +9,38 @@ is remembered.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 CHUNK_BORDER = re.compile(r" (?=\S)")
 REMEMBERED_CHUNKS = 800_000
+LONGEST_REMEMBERED = 64
 
 
 class ChunkMemo(dict):
     """Encodings by chunk, each chunk taken with the space before it.
 
-    ``encode`` turns a string into bytes. At most ``REMEMBERED_CHUNKS`` are
+    ``encode`` turns many strings into bytes at once. About ``REMEMBERED_CHUNKS`` are
     kept, which bounds the memory of a worker; then the memory starts afresh.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, chunk: str) -> bytes:
-        value = self.encode(" " + chunk)
-        if len(chunk) <= 64:
-            self[chunk] = value
-        return value
-
-    def encode_text(self, text: str) -> bytes:
-        """The joined encodings of all chunks of a text."""
+    def encode_texts(self, texts: Sequence[str]) -> list[bytes]:
+        """The joined encodings of all chunks of each text; new chunks are encoded together."""
         if len(self) > REMEMBERED_CHUNKS:
             self.clear()
-        first, *rest = CHUNK_BORDER.split(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        firsts, rests = [], []
+        for text in texts:
+            first, *rest = CHUNK_BORDER.split(text)
+            firsts.append(first)
+            rests.append(rest)
+        new = list({chunk for rest in rests for chunk in rest if chunk not in self})
+        encoded = self.encode(firsts + [" " + chunk for chunk in new])
+        self.update(zip(new, encoded[len(firsts):]))
+        whole = [first + b"".join(map(self.__getitem__, rest)) for first, rest in zip(encoded, rests)]
+        for chunk in new:
+            if len(chunk) > LONGEST_REMEMBERED:
+                del self[chunk]
+        return whole

@@ -10,8 +10,10 @@ their length. Neither side grows with the number of documents per task.
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,24 @@ from accessflow.session import write_and_reread
 
 SEQUENCE_TOKENS = 2048
 RANK_BUCKETS = 256
+TEXTS_AT_ONCE = 200
 SLOT = "length long, first_rank long, pieces long, per_sequence long, first_sequence long, base long"
 
 
+@lru_cache(maxsize=2)
+def cached_tokenizer(model: bytes) -> ChunkMemo:
+    """One tokenizer per worker process with the chunks that it has met, kept between tasks."""
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_buffer(model)
+    tokenizer.encode_special_tokens = True
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in found]
+
+    return ChunkMemo(encode)
+
+
 def tokenize_pieces(documents: DataFrame, tokenizer_file: str, key: str = "doc_id",
                     text: str = "text", end_id: int = 0, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize whole texts, append ``end_id`` and cut what is longer than ``limit``.
@@ -40,24 +57,20 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, key: str = "doc_i
         model = file.read()
     key_type = documents.schema[key].dataType.simpleString()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_buffer(model)
-        tokenizer.encode_special_tokens = True
-
-        def ids_of(chunk: str) -> bytes:
-            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
-            return np.array(ids, dtype="<u4").tobytes()
+    end = np.array([end_id], dtype="<u4").tobytes()
 
-        memo, end = ChunkMemo(ids_of), np.array([end_id], dtype="<u4").tobytes()
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = cached_tokenizer(model)
         for batch in batches:
             rows = []
-            for row, value in enumerate(batch.column(1)):
-                ids = memo.encode_text(value.as_py() or "") + end
-                size = len(ids) // 4
-                borders = [0, *range((size - 1) % limit + 1, size + 1, limit)]
-                for piece, (start, stop) in enumerate(zip(borders, borders[1:])):
-                    rows.append((row, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = [text or "" for text in batch.column(1).slice(at, TEXTS_AT_ONCE).to_pylist()]
+                for row, ids in enumerate(memo.encode_texts(texts), at):
+                    ids += end
+                    size = len(ids) // 4
+                    borders = [0, *range((size - 1) % limit + 1, size + 1, limit)]
+                    for piece, (start, stop) in enumerate(zip(borders, borders[1:])):
+                        rows.append((row, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
             row, *columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), pa.array(columns[0].astype(np.int32)),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from accessflow.llm import near_duplicates, nearest, packing, url_filters, warc
 from accessflow.session import write_and_reread
@@ -31,6 +34,28 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert len(places) <= sum(lengths) / packing.SEQUENCE_TOKENS * 1.02 + 1
 
 
+def test_pieces_equal_a_plain_cut_of_each_text(spark):
+    """Ids, cuts and checksums against one call of the tokenizer per whole text."""
+    rng = random.Random(12)
+    words = "the of data  über naïve 日本語 don't it's x\ty \n\n 12345 !? <|endoftext|> a".split(" ")
+    texts = [None, "", " ", "  two  spaces ", "<|endoftext|>", "w" * 500] + [
+        " ".join(rng.choices(words, k=rng.randrange(1, 90))) for _ in range(60)]
+    rows = list(enumerate(texts)) + [(None, "no id"), (7, texts[7])]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    want = Counter()
+    for key, text in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        cuts = sorted({0, *range(len(ids), 0, -16)})
+        for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+            packed = np.array(ids[start:stop], dtype="<u4").tobytes()
+            want[key, piece, start, stop - start, zlib.crc32(packed)] += 1
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    pieces = packing.tokenize_pieces(documents, path, limit=16)
+    assert Counter(map(tuple, pieces.collect())) == want
+
+
 def test_packing_nothing_gives_nothing(spark):
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     assert packing.pack_pieces(spark.createDataFrame([], schema)).count() == 0
