@@ -10,7 +10,7 @@ second look confirms the fingerprint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,9 @@ RANK_SHARES = 64
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 GAPS = b" \t"
 # Texts are joined up to this many bytes for one round of numpy work.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
+# Fingerprints that a task holds before it counts them.
+PRINTS_AT_ONCE = 1 << 21
 
 _KIND = np.zeros(256, np.int8)
 _KIND[list(GAPS)] = 1
@@ -114,7 +116,7 @@ class Slice:
                     self.ends[first + size - 1] + self.shift[first], *prints)
 
 
-def slices(texts: Sequence[bytes | None], languages: Sequence[str]) -> Iterator[Slice]:
+def slices(texts: Iterable[bytes | None], languages: Sequence[str]) -> Iterator[Slice]:
     """Whole texts in slices of about ``SLICE_BYTES``; longer texts are cut where a piece ends."""
     codes = np.array([xxhash.xxh3_64_intdigest(language) for language in languages], np.uint64)
     rows: list[int] = []
@@ -145,12 +147,20 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 def frequent_prints(texts: DataFrame, min_count: int) -> DataFrame:
     """``print``: fingerprints of words and word pairs found ``min_count`` times or more."""
+    def counted_once(held: list[np.ndarray]) -> pa.RecordBatch:
+        prints, times = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([_signed(prints), pa.array(times)], names=["print", "times"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
-            for part in slices(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                found = np.concatenate([part.runs(1).print, part.runs(2).print])
-                prints, times = np.unique(found, return_counts=True)
-                yield pa.RecordBatch.from_arrays([_signed(prints), pa.array(times)], names=["print", "times"])
+            for part in slices((text.as_py() for text in batch.column("text")), batch.column("lang").to_pylist()):
+                held += [part.runs(1).print, part.runs(2).print]
+                if sum(map(len, held)) >= PRINTS_AT_ONCE:
+                    yield counted_once(held)
+                    held = []
+        if held:
+            yield counted_once(held)
 
     counted = texts.select("lang", "text").mapInArrow(count, "print long, times long")
     return counted.groupBy("print").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count).select("print")
@@ -173,7 +183,7 @@ def count_runs(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
         for batch in batches:
             languages = batch.column("lang").to_pylist()
             ids = batch.column("text_id").to_numpy()
-            for part in slices(batch.column("text").to_pylist(), languages):
+            for part in slices((text.as_py() for text in batch.column("text")), languages):
                 names, words = np.unique(np.array(languages)[part.rows], return_counts=True)
                 zeros = pa.array(np.zeros(len(names), np.int64))
                 yield pa.RecordBatch.from_arrays(

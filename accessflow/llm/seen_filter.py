@@ -63,24 +63,20 @@ def _fill(batches: Iterator[pa.RecordBatch], again_only: bool) -> Iterator[pa.Re
 
 
 class SeenFilter:
-    """Bits of all segments that hold any; tests hashes in bulk."""
+    """One bitmap for all segments; tests hashes in bulk. Only segments with bits travel."""
 
-    def __init__(self, segments: list[int], bitmaps: list[bytes]):
-        self.segments, self.bitmaps = segments, bitmaps
-        self._bits: np.ndarray | None = None
+    def __init__(self, segments: np.ndarray, bitmaps: np.ndarray):
+        self._bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
+        self._bits[segments] = bitmaps
 
     def __getstate__(self):
-        return self.segments, self.bitmaps
+        segments = np.flatnonzero(self._bits.any(axis=1))
+        return segments, self._bits[segments]
 
     def __setstate__(self, state):
         self.__init__(*state)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        if self._bits is None:
-            bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-            for segment, bitmap in zip(self.segments, self.bitmaps):
-                bits[segment] = np.frombuffer(bitmap, np.uint8)
-            self._bits = bits
         segments, at = (hashes >> np.uint64(52)).astype(np.int64), _probes(hashes.astype(np.uint32))
         return ((self._bits[segments, at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)
 
@@ -94,5 +90,7 @@ def build_filter(packed: DataFrame, again_only: bool) -> Broadcast[SeenFilter]:
     filled = (packed.repartition("segment").sortWithinPartitions("segment")
               .mapInArrow(lambda batches: _fill(batches, again_only), PACKED))
     rows = filled.collect()
-    return packed.sparkSession.sparkContext.broadcast(
-        SeenFilter([row["segment"] for row in rows], [bytes(row["rests"]) for row in rows]))
+    bitmaps = np.frombuffer(b"".join(row["rests"] for row in rows), np.uint8).reshape(
+        len(rows), SEGMENT_BITS // 8)
+    segments = np.array([row["segment"] for row in rows], np.int64)
+    return packed.sparkSession.sparkContext.broadcast(SeenFilter(segments, bitmaps))
