@@ -11,15 +11,17 @@ second look confirms the fingerprint.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accessflow.llm.seen_filter import PACKED, build_filter, pack_hashes
+from accessflow.llm.seen_filter import PACKED, SeenFilter, build_filter, pack_hashes
 from accessflow.session import write_and_reread
 
 MAX_WORDS = 4
@@ -105,11 +107,21 @@ class Slice:
             words = polynomial.spans(polynomial.prefixes(polynomial.byte_values[data]), self.starts, self.ends)
             self.prefixes.append(polynomial.prefixes(words))
 
-    def runs(self, size: int, allowed: np.ndarray | None = None) -> Runs:
-        """Runs of ``size`` words; ``allowed`` picks them by their first word."""
+    def first_words(self, size: int, allowed: np.ndarray | None = None) -> np.ndarray:
+        """Places of the words where a run of ``size`` words begins, if ``allowed`` there."""
         first = np.arange(max(0, len(self.starts) - size + 1))
         fits = self.pieces[first] == self.pieces[first + size - 1]
-        first = first[fits if allowed is None else fits & allowed[:len(first)]]
+        return first[fits if allowed is None else fits & allowed[:len(first)]]
+
+    def frequent_at(self, size: int, frequent: SeenFilter) -> np.ndarray:
+        """For each word whether a frequent run of ``size`` words begins there."""
+        found = np.zeros(len(self.starts), bool)
+        found[self.first_words(size)[frequent.may_hold(self.runs(size).print)]] = True
+        return found
+
+    def runs(self, size: int, allowed: np.ndarray | None = None) -> Runs:
+        """Runs of ``size`` words; ``allowed`` picks them by their first word."""
+        first = self.first_words(size, allowed)
         prints = [_mix(polynomial.spans(prefixes, first, first + size) + self.languages[first] + np.uint64(size))
                   for polynomial, prefixes in zip(PRINTS, self.prefixes)]
         return Runs(self.rows[first], self.starts[first] + self.shift[first],
@@ -145,8 +157,18 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def frequent_prints(texts: DataFrame, min_count: int) -> DataFrame:
-    """``print``: fingerprints of words and word pairs found ``min_count`` times or more."""
+def frequent_prints(texts: DataFrame, min_count: int, sizes: Sequence[int],
+                    shorter: Broadcast[SeenFilter] | None = None) -> DataFrame:
+    """``print``: fingerprints of runs of ``sizes`` words found ``min_count`` times or more.
+
+    With ``shorter``, the frequent runs of one word less, other runs are not counted.
+    """
+    def candidates(part: Slice, size: int) -> np.ndarray:
+        if shorter is None:
+            return part.runs(size).print
+        begins = part.frequent_at(size - 1, shorter.value)
+        return part.runs(size, begins & np.append(begins[1:], False)).print
+
     def counted_once(held: list[np.ndarray]) -> pa.RecordBatch:
         prints, times = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_arrays([_signed(prints), pa.array(times)], names=["print", "times"])
@@ -155,7 +177,7 @@ def frequent_prints(texts: DataFrame, min_count: int) -> DataFrame:
         held: list[np.ndarray] = []
         for batch in batches:
             for part in slices((text.as_py() for text in batch.column("text")), batch.column("lang").to_pylist()):
-                held += [part.runs(1).print, part.runs(2).print]
+                held += [candidates(part, size) for size in sizes]
                 if sum(map(len, held)) >= PRINTS_AT_ONCE:
                     yield counted_once(held)
                     held = []
@@ -175,9 +197,13 @@ def count_runs(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
 
     Rows with ``words`` 0 hold the number of all words of a language.
     """
-    packed = frequent_prints(texts, min_count).mapInArrow(
-        lambda batches: (pack_hashes(batch.column(0).to_numpy().view(np.uint64)) for batch in batches), PACKED)
-    frequent = build_filter(packed, again_only=False)
+    found, frequent = [], None
+    for sizes in [(1, 2), *[(size,) for size in range(3, max_words + 1)]]:
+        prints = frequent_prints(texts, min_count, sizes, frequent)
+        found.append(write_and_reread(prints, "frequent-prints"))
+        packed = reduce(DataFrame.union, found).mapInArrow(
+            lambda batches: (pack_hashes(batch.column(0).to_numpy().view(np.uint64)) for batch in batches), PACKED)
+        frequent = build_filter(packed, again_only=False)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,19 +218,8 @@ def count_runs(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
                 yield from frequent_runs(part, languages, ids)
 
     def frequent_runs(part: Slice, languages: list[str], ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(len(part.starts), bool)
-        if len(pairs) > 1:
-            first = np.arange(len(pairs) - 1)
-            together = first[part.pieces[first] == part.pieces[first + 1]]
-            pairs[together] = frequent.value.may_hold(part.runs(2).print)
-        allowed = np.ones(len(pairs), bool)
         for size in range(1, max_words + 1):
-            if size > 1:
-                allowed[:len(pairs) - size + 2] &= pairs[size - 2:]
-            runs = part.runs(size, allowed)
-            if size == 1:
-                kept = frequent.value.may_hold(runs.print)
-                runs = Runs(*[values[kept] for values in runs])
+            runs = part.runs(size, part.frequent_at(size, frequent.value))
             order = np.lexsort((runs.check, runs.print))
             prints, checks = runs.print[order], runs.check[order]
             new = np.flatnonzero(np.append(True, (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1]))
