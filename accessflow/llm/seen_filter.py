@@ -10,6 +10,7 @@ stops one that must.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,18 +64,17 @@ def _fill(batches: Iterator[pa.RecordBatch], again_only: bool) -> Iterator[pa.Re
 
 
 class SeenFilter:
-    """One bitmap for all segments; tests hashes in bulk. Only segments with bits travel."""
+    """One bitmap for all segments; tests hashes in bulk. It travels compressed."""
 
     def __init__(self, segments: np.ndarray, bitmaps: np.ndarray):
         self._bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
         self._bits[segments] = bitmaps
 
     def __getstate__(self):
-        segments = np.flatnonzero(self._bits.any(axis=1))
-        return segments, self._bits[segments]
+        return zlib.compress(self._bits, 1)
 
-    def __setstate__(self, state):
-        self.__init__(*state)
+    def __setstate__(self, packed: bytes):
+        self._bits = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(SEGMENTS, -1)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         segments, at = (hashes >> np.uint64(52)).astype(np.int64), _probes(hashes.astype(np.uint32))
