@@ -3,11 +3,13 @@
 Two documents link when their shingle sets have a Jaccard similarity of at least
 ``threshold``. Sets are put into size bands, so that a linked pair lies in one
 band or in neighbours. Within a band a linked pair differs in at most ``k``
-shingles. The shingle domain is cut into ``k + 1`` parts and some spare ones: at
-least one part then has the same shingles in both sets. Each part that is not
-empty gives a signature, so linked sets share one. A set with more empty parts
-than spare ones might only agree on those; it repeats with another partition
-until it has few, and so does any partner that could be missed.
+shingles. The shingle domain is cut into parts of ``CELLS`` cells each, more than
+``k / 2`` parts and some spare ones: in at least one part the sets then differ in
+one cell at most. Each part gives a signature for every choice of all cells but
+one, so linked sets share one. A choice of empty cells gives none. A set with more
+parts that have such a choice than spare ones might only agree on those; it
+repeats with another partition until it has few, and so does any partner that
+could be missed.
 
 Documents with equal sets are one class. Signature groups link each class to the
 least class of the group; after these links are checked and components formed,
@@ -32,9 +34,11 @@ from accessflow.operators.components import component_stars
 from accessflow.session import write_and_reread
 
 THRESHOLD = Fraction(80, 100)
-BAND_GROWTH = Fraction(25, 16)
-SPARE_SHARE = 0.2
+BAND_GROWTH = Fraction(5, 4)
+CELLS = 3
+SPARE_SHARE = 0.12
 GROUP_ROWS = 1_000
+ANCHOR_SHARES = 64
 PAIRS = "u long, v long"
 
 
@@ -53,22 +57,32 @@ def differences(size: int, threshold: Fraction = THRESHOLD) -> int:
 
 
 def set_signatures(shingles: np.ndarray, borders: np.ndarray, threshold: Fraction = THRESHOLD) -> np.ndarray:
-    """All signatures of one sorted set of distinct shingles."""
+    """All signatures of one sorted set of distinct shingles; none if it can only link to equal sets."""
     size = len(shingles)
     own = int(np.searchsorted(borders, size, side="right")) - 1
     bands = [own] + [own + 1] * (Fraction(size) / threshold >= int(borders[own + 1]))
-    found = []
+    found = [np.empty(0, np.uint64)]
     for band in bands:
         most = differences(int(borders[band + 1]) - 1, threshold)
-        spare = 1 + int(SPARE_SHARE * most)
-        parts = most + 1 + spare
+        if not most:
+            continue
+        needed = most // 2 + 1
+        spare = 1 + int(SPARE_SHARE * needed)
+        cells = (needed + spare) * CELLS
         for attempt in range(64):
             hashes = shingles if not attempt else np.sort(mix(shingles + np.uint64(attempt)))
-            part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            tag = mix(part[starts] + np.uint64((band * 64 + attempt) << 40))
-            found.append(mix(np.add.reduceat(mix(hashes), starts) + tag))
-            if parts - len(starts) <= spare:
+            cell = ((hashes >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
+            starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+            filled = cell[starts].astype(np.int64)
+            sums, held = np.zeros(cells, np.uint64), np.zeros(cells, np.int64)
+            sums[filled], held[filled] = np.add.reduceat(mix(hashes), starts), 1
+            sums, held = sums.reshape(-1, CELLS), held.reshape(-1, CELLS)
+            others = (held.sum(axis=1, keepdims=True) > held).ravel()
+            rest = (sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums).ravel()
+            left_out = np.flatnonzero(others)
+            tag = mix(left_out.astype(np.uint64) + np.uint64((band * 64 + attempt) << 40))
+            found.append(mix(rest[left_out] + tag))
+            if np.count_nonzero(~others.reshape(-1, CELLS).all(axis=1)) <= spare:
                 break
     return np.concatenate(found)
 
@@ -284,9 +298,14 @@ def near_duplicate_components(documents: DataFrame, key: str = "doc_id", text: s
     mixed = (members.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b"))
              .where("a != b").select("signature", F.col("a").alias("anchor")))
     unsure = write_and_reread(members.join(mixed, "signature"), "mixed-groups")
+    # Anchors with several blocks are few; each is listed once per share, so that its rows spread over tasks.
     blocks = (unsure.groupBy("anchor").agg(F.count_distinct("set_id").alias("members"))
-              .select("anchor", F.ceil(F.col("members") / GROUP_ROWS).cast("int").alias("blocks")))
-    open_rows = (unsure.join(blocks, "anchor")
+              .where(F.col("members") > GROUP_ROWS)
+              .select("anchor", F.ceil(F.col("members") / GROUP_ROWS).cast("int").alias("blocks"),
+                      F.explode(F.sequence(F.lit(0), F.lit(ANCHOR_SHARES - 1))).alias("share")))
+    open_rows = (unsure.withColumn("share", F.pmod(F.xxhash64("set_id", "signature"), F.lit(ANCHOR_SHARES)).cast("int"))
+                 .join(blocks, ["anchor", "share"], "left")
+                 .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
                  .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                  .withColumn("block", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))

@@ -157,6 +157,17 @@ def test_linked_sets_share_a_signature():
             assert a & b
 
 
+def test_groups_of_many_blocks_equal_small_ones(spark, monkeypatch):
+    """Groups cut into blocks of two members find the same links as whole groups."""
+    rng = random.Random(8)
+    shared = [f"s{i}" for i in range(60)]
+    texts = [" ".join(shared + [f"{i // 3}x{k}" for k in range(12)] + rng.sample(["u", "v", "w"], 1)) for i in range(45)]
+    rows = list(enumerate(texts))
+    monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 2)
+    got = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got.collect()} == brute_components(rows)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_components(empty).count() == 0
