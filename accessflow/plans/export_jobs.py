@@ -11,6 +11,7 @@ from accessflow.operators import audits as au
 from accessflow.operators import delivery as dl
 from accessflow.operators import export as ex
 from accessflow.operators.access_package import access_package
+from accessflow.operators.delivery_runs import plan_runs
 from accessflow.operators.export_sizes import client_export_counts, driver_export_counts
 from accessflow.operators.intake import rejected_messages
 from accessflow.plans import exports as xp
@@ -24,6 +25,8 @@ from accessflow.sources.tables import catalog_table_scan as scan_table
 # Seed and share of clients drawn for the manual review before delivery.
 AUDIT_SAMPLE_SEED = 42
 AUDIT_SAMPLE_FRACTION = 0.01
+# Export rows that one delivery run holds at most.
+RUN_ROWS = 10_000
 
 
 def _client_export(inp: Inputs) -> DataFrame:
@@ -295,6 +298,18 @@ def export_rows_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_rows_per_subject_of(Inputs(spark, data_dir))
 
 
+def delivery_run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery run of each pending export that has an address, oldest request first."""
+    inp = Inputs(spark, data_dir)
+    sizes = (_export_counts(inp).where(F.col("addressed_rows") > 0)
+             .select("role", "subject_id", (F.col("addressed_rows") * F.col("after_cars")).alias("rows")))
+    requests = inp.pending_snapshot.select("role", F.col("rowkey").alias("subject_id"), "msg_timestamp",
+                                           "msg_partition", "msg_offset")
+    order = ["msg_timestamp", "msg_partition", "msg_offset", "subject_id"]
+    return plan_runs(requests.join(sizes, ["role", "subject_id"]), order, RUN_ROWS).select(
+        "role", "subject_id", "msg_timestamp", "rows", "run")
+
+
 def largest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest pending exports per role (distributed top-k per role)."""
     sizes = cut_lineage(export_rows_per_subject_of(Inputs(spark, data_dir)))
