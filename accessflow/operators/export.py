@@ -17,7 +17,6 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -223,21 +222,27 @@ def _with_month_buckets(acc: DataFrame, right: DataFrame, step: JoinStep,
     return acc, right, F.col("_row_month") == F.col("_period_month")
 
 
-def _left_join_many(acc: DataFrame, right: DataFrame, on: Column, text: str,
+def _left_join_many(acc: DataFrame, table: str, rows: DataFrame, on: Column, text: str,
                     origins: Sequence[tuple[str | None, str]]) -> DataFrame:
-    """``acc LEFT JOIN right`` as an inner join plus the rows without a match.
+    """``acc LEFT JOIN table`` as an inner join plus the rows without a match.
 
     Adaptive execution splits a hot key on both sides of an inner join, but not on the
-    right of a left join. Whether a row has a match depends only on its columns that the
-    condition names, so matched values of those are found with a partial aggregation.
+    right of a left join. A sort merge join holds the right rows of one key in memory, so
+    the many rows go to the left. Whether a row has a match depends only on the columns
+    that the condition names; distinct values of those, found with a partial aggregation,
+    tell it without joining all rows again.
     """
-    matched = acc.join(right, on, "inner")
-    used = [_qualified(o) for o in origins if re.search(rf"(?i)\b{re.escape(o[1])}\b", text)]
-    values = matched.select(*[c.alias(f"_match_{i}") for i, c in enumerate(used)]).distinct()
-    same = reduce(Column.__and__, [c.eqNullSafe(F.col(f"_match_{i}")) for i, c in enumerate(used)], F.lit(True))
-    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in right.dtypes]
+    right = rows.alias(table)
+    kept = [*origins, *[(table, c) for c in rows.columns]]
+    if len(set(kept)) == len(kept):
+        matched = right.join(acc, on, "inner").select(*[_qualified(o) for o in kept])
+    else:  # The table was joined before: its columns can only be told apart by position.
+        matched = acc.join(right, on, "inner")
+    used = [F.col(f"`{c}`") for c in rows.columns if re.search(rf"(?i)\b{re.escape(c)}\b", text)]
+    values = rows.select(*used).distinct() if used else rows
+    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in rows.dtypes]
     # By position: the columns of the first part keep their table names for later steps.
-    return matched.union(acc.join(values, same, "left_anti").select("*", *nulls))
+    return matched.union(acc.join(values.alias(table), on, "left_anti").select("*", *nulls))
 
 
 def run_join_chain(start: DataFrame, start_qualifier: str, tables: Mapping[str, DataFrame],
@@ -259,7 +264,7 @@ def run_join_chain(start: DataFrame, start_qualifier: str, tables: Mapping[str,
             acc = acc.join(periods.alias(step.table), on & same_month, "left").drop(
                 "_row_month", "_period_month")
         elif step.many:
-            acc = _left_join_many(acc, right.alias(step.table), on, step.on, origins)
+            acc = _left_join_many(acc, step.table, right, on, step.on, origins)
         else:
             acc = acc.join(right.alias(step.table), on, "left")
         if step.columns is None:

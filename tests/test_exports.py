@@ -9,6 +9,7 @@ from accessflow.plans import exports as xp
 from accessflow.plans.inputs import Inputs
 from accessflow.plans.specs import CLIENT_SPEC, DRIVER_DATE_BOUNDS_SPEC, DRIVER_SPEC
 from accessflow.sources.tables import BUSINESS_SCHEMAS, BusinessTables
+from test_plans import plan_text
 
 # Made-up people and rides; example.com addresses only.
 CLIENTS = [("0000000007", "c7@example.com", "Ozols ", "Anna"),
@@ -136,3 +137,10 @@ def test_whole_spec_equals_tuned_exports(spark, sf001):
         fast = tuned(inp.tables, inp.pending_of(spec.role))
         assert by_spec.columns == fast.columns
         assert bag(by_spec) == bag(fast)
+
+
+def test_chain_joins_many_rows_once(spark):
+    t = tables(spark)
+    chained = ex.run_join_chain(t.client, "client", t.by_name(), CLIENT_SPEC.steps)
+    # All rides pass one join only; the subjects without any are found from distinct ids.
+    assert plan_text(chained).count("Join type: Inner") == 1
