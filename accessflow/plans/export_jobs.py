@@ -190,7 +190,7 @@ def export_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the client deliveries and letters, then read the records back."""
     export = _client_export(Inputs(spark, data_dir))
     schema = ff.record_schema(export)
-    export = write_and_reread(ff.in_delivery_order(export, "clientID"), "client-export")
+    export = write_and_reread(ff.delivered_rows(export), "client-export")
     run_dir = new_run_dir(spark, "client-delivery")
     records, letters = os.path.join(run_dir, "records"), os.path.join(run_dir, "letters")
     ff.write_records(export, "clientID", records)

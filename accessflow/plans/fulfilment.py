@@ -39,33 +39,39 @@ from accessflow.sources.tables import BusinessTables
 log = logging.getLogger(__name__)
 
 SPREAD = "_spread"
-RECORD_FORMAT_OPTIONS = {"ignoreNullFields": "false"}
+# Far more than one subject has files, yet small enough to take little room beside each row.
+SPREAD_VALUES = 1 << 15
+# JSON lines repeat every field name and id in each record, so they shrink to a
+# fraction even at the fastest level.
+RECORD_FORMAT_OPTIONS = {"ignoreNullFields": "false", "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def in_delivery_order(export: DataFrame, key: str, contact: Sequence[str] = ex.CONTACT_COLUMNS) -> DataFrame:
-    """Delivered rows with the two columns that order them: delivery id and a hash of the row.
+def delivered_rows(export: DataFrame, contact: Sequence[str] = ex.CONTACT_COLUMNS) -> DataFrame:
+    """Delivered rows with a small hash of each, which orders the rows of one subject.
 
-    Both are cheap to read once stored, so choosing file borders does not read whole rows.
+    It is cheap to read once stored, so choosing file borders does not read whole rows.
     """
-    tagged = dl.with_delivery_id(dl.deliverable(export, contact[0]), key, contact[0])
-    return tagged.withColumn(SPREAD, F.xxhash64(*[F.col(c) for c in export.columns]))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in export.columns]), F.lit(SPREAD_VALUES)).cast("int")
+    return dl.deliverable(export, contact[0]).withColumn(SPREAD, spread)
 
 
 def write_records(export: DataFrame, key: str, path: str,
                   contact: Sequence[str] = ex.CONTACT_COLUMNS) -> None:
-    """Write delivered records as JSON lines, each recipient's rows together.
+    """Write delivered records as compressed JSON lines, each recipient's rows together.
 
-    Rows are range-partitioned on the delivery id plus a hash of the row and
-    sorted by delivery id, so files are balanced even when one recipient owns a
+    Rows are range-partitioned on the key plus a hash of the row and
+    sorted by key and address, so files are balanced even when one recipient owns a
     large share of the rows (its rows spread over consecutive files), and each
-    file holds whole runs of a recipient. Nulls are written as JSON null and
-    strings are kept byte for byte. ``export`` may be stored ``in_delivery_order``.
+    file holds whole runs of a recipient. The long delivery id is only added then.
+    Nulls are written as JSON null and strings are kept byte for byte. ``export``
+    may be stored ``delivered_rows``.
     """
-    ordered = export if SPREAD in export.columns else in_delivery_order(export, key, contact)
-    columns = [c for c in ordered.columns if c not in (dl.DELIVERY_ID, *contact)]
-    (ordered.select(dl.DELIVERY_ID, *columns)
-     .repartitionByRange(F.col(dl.DELIVERY_ID), F.col(SPREAD))
-     .sortWithinPartitions(dl.DELIVERY_ID).drop(SPREAD)
+    rows = export if SPREAD in export.columns else delivered_rows(export, contact)
+    address = contact[0]
+    columns = [c for c in rows.columns if c not in (SPREAD, *contact)]
+    ordered = (rows.select(*columns, address, SPREAD).repartitionByRange(key, SPREAD)
+               .sortWithinPartitions(key, address))
+    (dl.with_delivery_id(ordered, key, address).select(dl.DELIVERY_ID, *columns)
      .write.options(**RECORD_FORMAT_OPTIONS).mode("errorifexists").json(path))
 
 
@@ -166,7 +172,7 @@ def deliver(spark: SparkSession, *, name: str, key: str, pending: DataFrame,
     ex.require_columns(export, [key, *contact])
     # The export feeds the range sampling, the records and the letters. Stored, it
     # outlives a lost executor, and the letters read only their own columns of it.
-    export = write_and_reread(in_delivery_order(export, key, contact), f"{name}-export")
+    export = write_and_reread(delivered_rows(export, contact), f"{name}-export")
     write_records(export, key, os.path.join(run_dir, "records"), contact)
     letters_path = os.path.join(run_dir, "letters")
     write_letters(export, key, letters_path, contact)

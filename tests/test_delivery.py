@@ -62,6 +62,16 @@ def test_records_round_trip_exactly(spark):
     assert ids.where("n > 1").count() == 0
 
 
+def test_records_take_little_room(spark):
+    rides = spark.range(5000).selectExpr("'0000000007' AS clientID", "'c7@example.com' AS email",
+                                         "'Anna' AS first_name", "'Ozols' AS second_name", "int(id % 50) AS amount")
+    path = os.path.join(new_run_dir(spark, "test-small-records"), "records")
+    ff.write_records(rides, "clientID", path)
+    size = sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path))
+    assert size < 5000 * 20  # as plain text, each record takes more than 100 bytes
+    assert ff.read_records(spark, path, "clientID STRING, amount INT").count() == 5000
+
+
 def test_fulfilment_then_rerun_delivers_nothing(spark, sf001):
     store = RequestStore(spark, new_run_dir(spark, "test-store"))
     inp = Inputs(spark, sf001, store=store)
