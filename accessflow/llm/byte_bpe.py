@@ -187,10 +187,10 @@ class ByteBpe:
         self.known_words = WordMemo(self.transducer)
         self.memo = ChunkMemo(self._encode_chunks)
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+    def _encode_chunks(self, firsts: list[str], chunks: list[str]) -> list[bytes]:
         if len(self.known_words) > REMEMBERED_WORDS:
             self.known_words.clear()
-        return [b"".join(map(self.known_words.__getitem__, self.words.findall(chunk))) for chunk in chunks]
+        return [b"".join(map(self.known_words.__getitem__, self.words.findall(chunk))) for chunk in firsts + chunks]
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self.memo.encode_texts([text])[0], dtype="<u4")

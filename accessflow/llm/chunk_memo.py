@@ -19,11 +19,12 @@ LONGEST_REMEMBERED = 64
 class ChunkMemo(dict):
     """Encodings by chunk, each chunk taken with the space before it.
 
-    ``encode`` turns many strings into bytes at once. About ``REMEMBERED_CHUNKS`` are
-    kept, which bounds the memory of a worker; then the memory starts afresh.
+    ``encode`` takes the beginnings of texts and new chunks, and returns the bytes of each.
+    About ``REMEMBERED_CHUNKS`` are kept, which bounds the memory of a worker; then the
+    memory starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str], list[str]], list[bytes]]):
         super().__init__()
         self.encode = encode
 
@@ -36,8 +37,8 @@ class ChunkMemo(dict):
             first, *rest = CHUNK_BORDER.split(text)
             firsts.append(first)
             rests.append(rest)
-        new = list({chunk for rest in rests for chunk in rest if chunk not in self})
-        encoded = self.encode(firsts + [" " + chunk for chunk in new])
+        new = [chunk for chunk in set().union(*rests) if chunk not in self]
+        encoded = self.encode(firsts, [" " + chunk for chunk in new])
         self.update(zip(new, encoded[len(firsts):]))
         whole = [first + b"".join(map(self.__getitem__, rest)) for first, rest in zip(encoded, rests)]
         for chunk in new:

@@ -26,6 +26,7 @@ from accessflow.session import write_and_reread
 SEQUENCE_TOKENS = 2048
 RANK_BUCKETS = 256
 TEXTS_AT_ONCE = 200
+CHUNKS_AT_ONCE = 100
 SLOT = "length long, first_rank long, pieces long, per_sequence long, first_sequence long, base long"
 
 
@@ -35,10 +36,25 @@ def cached_tokenizer(model: bytes) -> ChunkMemo:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.encode_special_tokens = True
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in found]
+    # Each character of a byte-level token stands for one byte of text.
+    token_bytes = np.zeros(tokenizer.get_vocab_size(), dtype=np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        token_bytes[number] = len(token)
+
+    def encode(firsts: list[str], chunks: list[str]) -> list[bytes]:
+        """Encode ``chunks`` joined to longer texts, which costs less, and cut the ids at their borders."""
+        groups = [chunks[at:at + CHUNKS_AT_ONCE] for at in range(0, len(chunks), CHUNKS_AT_ONCE)]
+        found = tokenizer.encode_batch_fast(firsts + ["".join(group) for group in groups], add_special_tokens=False)
+        encoded = [array("I", encoding.ids).tobytes() for encoding in found]
+        ids = b"".join(encoded[len(firsts):])
+        del encoded[len(firsts):]
+        token_ends = np.cumsum(token_bytes[np.frombuffer(ids, dtype="<u4")])
+        chunk_ends = np.cumsum([len(chunk.encode()) for chunk in chunks], dtype=np.int64)
+        begin = 0
+        for end in (4 * np.searchsorted(token_ends, chunk_ends, side="right")).tolist():
+            encoded.append(ids[begin:end])
+            begin = end
+        return encoded
 
     return ChunkMemo(encode)
 

@@ -56,6 +56,20 @@ def test_pieces_equal_a_plain_cut_of_each_text(spark):
     assert Counter(map(tuple, pieces.collect())) == want
 
 
+def test_chunks_encoded_together_keep_their_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, "rb") as file:
+        encode = packing.cached_tokenizer(file.read()).encode
+    tokenizer = Tokenizer.from_file(path)
+    chunks = [f" {word}{end}" for word in ("a", "it's", "漢字", "é1!", "unheard-of") for end in ("", "\n", "  ", "\t\n")]
+    chunks *= packing.CHUNKS_AT_ONCE // len(chunks) + 2
+    firsts = ["", "first", " "]
+    want = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            for text in firsts + chunks]
+    assert encode(firsts, chunks) == want
+    assert encode(firsts, []) == want[:3]
+
+
 def test_packing_nothing_gives_nothing(spark):
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     assert packing.pack_pieces(spark.createDataFrame([], schema)).count() == 0
