@@ -104,8 +104,9 @@ class Transducer:
     def _move(self, state: State, byte: int) -> tuple[State, bytes]:
         pending, end, ranks, openings = state.pending + BYTES[byte], len(state.pending) + 1, self.ranks, self.openings
         # A token that ends here, or goes on, began at a live place or begins with this byte.
+        # Only one is right, mostly the longest, so that one is tried first.
         places, reaching, begin, token = (*state.live, end - 1), [], -1, -1
-        for place in reversed(places):
+        for place in places:
             suffix = pending[place:]
             if begin < 0 and suffix in ranks:
                 token, previous = ranks[suffix], state.last[place - 1] if place else state.before
@@ -129,7 +130,7 @@ class Transducer:
             starts = tuple([i - decided for i in starts[decided:]])
         target = self.states.get((before, pending))
         if target is None:
-            live = tuple([i - decided for i in reversed(reaching)])
+            live = tuple([i - decided for i in reaching])
             target = self.states[before, pending] = State(before, pending, last, starts, live)
         return target, emitted
 
@@ -201,11 +202,16 @@ class ByteBpe:
         Bytes that are not UTF-8 become replacement characters.
         """
         utf8 = codecs.getincrementaldecoder("utf-8")("replace")
-        ids, tokens = list(ids), self.transducer.tokens
-        for at in range(0, len(ids), tokens_per_step):
-            yield utf8.decode(b"".join(map(tokens.__getitem__, ids[at:at + tokens_per_step])))
+        for part in self.decode_bytes(list(ids), tokens_per_step):
+            yield utf8.decode(part)
         yield utf8.decode(b"", final=True)
 
+    def decode_bytes(self, ids: list[int], tokens_per_step: int = 4096) -> Iterator[bytes]:
+        """The bytes that ids stand for, step by step."""
+        tokens = self.transducer.tokens
+        for at in range(0, len(ids), tokens_per_step):
+            yield b"".join(map(tokens.__getitem__, ids[at:at + tokens_per_step]))
+
 
 @lru_cache(maxsize=2)
 def cached_bpe(rank_file: bytes) -> ByteBpe:
@@ -265,8 +271,8 @@ def round_trip(documents: DataFrame, rank_path: str, key: str = "doc_id",
             for value in batch.column(1):
                 ids = bpe.encode(value.as_py() or "")
                 decoded = hashlib.sha256()
-                for part in bpe.decode_stream(ids.tolist()):
-                    decoded.update(part.encode())
+                for part in bpe.decode_bytes(ids.tolist()):
+                    decoded.update(part)
                 counts.append(len(ids))
                 ids_digests.append(hashlib.sha256(ids.tobytes()).hexdigest())
                 text_digests.append(decoded.hexdigest())
