@@ -142,7 +142,7 @@ def _unmatchable_bucket(rows: DataFrame) -> Column:
 
 def attach_periods(rows: DataFrame, periods: DataFrame, key: str = "driverID",
                    moment: str = "ride_start_time", compare: str = "string",
-                   moments: DataFrame | None = None) -> DataFrame:
+                   moments: DataFrame | None = None, details: Sequence[str] = ()) -> DataFrame:
     """Left join each row to the periods of its ``key`` that contain ``moment``.
 
     ``compare="string"`` keeps ``belonging_from <= moment <= belonging_until``
@@ -156,9 +156,11 @@ def attach_periods(rows: DataFrame, periods: DataFrame, key: str = "driverID",
     ``(key, bucket)``, so each ride meets only periods of its own month; the
     exact condition is applied on top. Only months between the first and last
     ``moment`` get buckets; ``moments`` may name a plain table that holds all of
-    them, which is cheaper to scan than ``rows`` that come out of joins.
+    them, which is cheaper to scan than ``rows`` that come out of joins. ``details``
+    are further columns of ``periods`` to take over.
     """
-    p = periods.select(F.col(key).alias("_p_key"), *[F.col(c).alias(f"_p_{c}") for c in PERIOD_COLUMNS])
+    taken = [*PERIOD_COLUMNS, *details]
+    p = periods.select(F.col(key).alias("_p_key"), *[F.col(c).alias(f"_p_{c}") for c in taken])
     bounds, usable = _period_bounds(compare, F.col("_p_belonging_from"), F.col("_p_belonging_until"))
     cond, row_bucket = _row_side(compare, F.col(moment), F.col("_p_belonging_from"),
                                  F.col("_p_belonging_until"))
@@ -171,7 +173,7 @@ def attach_periods(rows: DataFrame, periods: DataFrame, key: str = "driverID",
     joined = left.join(
         p, (F.col(key) == F.col("_p_key")) & (F.col("_r_bucket") == F.col("_p_bucket")) & cond,
         "left")
-    return joined.select(*rows.columns, *[F.col(f"_p_{c}").alias(c) for c in PERIOD_COLUMNS])
+    return joined.select(*rows.columns, *[F.col(f"_p_{c}").alias(c) for c in taken])
 
 
 def attach_cars(rows: DataFrame, cars: DataFrame, car_key: str = "carID") -> DataFrame:

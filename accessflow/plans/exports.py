@@ -69,12 +69,16 @@ def ride_periods(t: BusinessTables, subjects: DataFrame, compare: str = "string"
 
 
 def driver_export(t: BusinessTables, pending_drivers: DataFrame, compare: str = "string") -> DataFrame:
-    """All rides of each pending driver with period and car (21 columns)."""
+    """All rides of each pending driver with period and car (21 columns).
+
+    Cars join the periods, which are far fewer than the rides, so the rides are not
+    shuffled once more by car.
+    """
     subjects = driver_subjects(t, pending_drivers)
     periods = _relevant_periods(t, subjects)
     cars = t.cars.join(periods.select("carID").distinct(), "carID", "left_semi")
-    rows = ex.attach_periods(subject_rides(t, subjects), periods, compare=compare, moments=t.ride)
-    return ex.attach_cars(rows, cars)
+    return ex.attach_periods(subject_rides(t, subjects), ex.attach_cars(periods, cars), compare=compare,
+                             moments=t.ride, details=["cars_carID", *ex.CAR_COLUMNS])
 
 
 def driver_car_history(t: BusinessTables, pending_drivers: DataFrame) -> DataFrame:

@@ -41,3 +41,10 @@ def test_period_join_uses_the_month_bucket_as_a_key(spark, sf01):
     text = plan_text(xj.driver_export(spark, sf01))
     keys = [line for line in text.splitlines() if line.startswith("Left keys")]
     assert any("_r_bucket" in line and "driverID" in line for line in keys), keys
+
+
+def test_cars_join_periods_not_rides(spark, sf01):
+    text = plan_text(xj.driver_export(spark, sf01))
+    keyed = [block for block in text.split("\n\n") if "AS _car_key" in block]
+    assert keyed
+    assert not any("amount" in block for block in keyed), keyed
