@@ -206,12 +206,12 @@ def fulfil_role(spark: SparkSession, inp: Inputs, role: str, store: RequestStore
                 run_dir: str | None = None) -> DataFrame:
     """One fulfilment run for ``role`` over ``state`` (by default the inputs' state)."""
     key = "clientID" if role == "client" else "driverID"
-    builder = xp.client_export if role == "client" else xp.driver_export
+    builder = xp.gathered_client_export if role == "client" else xp.gathered_driver_export
     return ff.fulfil(spark, role=role, key=key, state=inp.state() if state is None else state,
                      build_export=lambda pending: builder(inp.tables, pending),
                      reachable=xp.addressed_keys(inp.tables, role),
                      store=store, run_dir=run_dir or new_run_dir(spark, f"{role}-fulfilment"),
-                     stop_before_completions=stop_before_completions)
+                     stop_before_completions=stop_before_completions, gathered=True)
 
 
 def _fulfil(spark: SparkSession, data_dir: str, role: str, store: RequestStore,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessflow.operators import export as ex
+from accessflow.operators import gather
 from accessflow.operators.state import pending_requests, rename_key
 from accessflow.session import write_and_reread
 from accessflow.sources.tables import BusinessTables
@@ -20,6 +21,9 @@ from accessflow.sources.tables import BusinessTables
 CLIENT_SUBJECT_COLUMNS = ["clientID", "first_name", "second_name", "email"]
 DRIVER_SUBJECT_COLUMNS = ["driverID", "first_name", "second_name", "email",
                           "driver_licence_ISS", "driver_licence_EXP"]
+# Subjects with more rides or periods are split over tasks.
+BUSY_RIDES = 100_000
+BUSY_PERIODS = 1_000
 
 
 def client_request_join(t: BusinessTables, pending_clients: DataFrame) -> DataFrame:
@@ -74,13 +78,62 @@ def driver_export(t: BusinessTables, pending_drivers: DataFrame, compare: str =
     Cars join the periods, which are far fewer than the rides, so the rides are not
     shuffled once more by car.
     """
-    subjects = driver_subjects(t, pending_drivers)
+    return _driver_rows(t, driver_subjects(t, pending_drivers), compare)
+
+
+def _periods_with_cars(t: BusinessTables, subjects: DataFrame) -> DataFrame:
     periods = _relevant_periods(t, subjects)
     cars = t.cars.join(periods.select("carID").distinct(), "carID", "left_semi")
-    return ex.attach_periods(subject_rides(t, subjects), ex.attach_cars(periods, cars), compare=compare,
+    return ex.attach_cars(periods, cars)
+
+
+def _driver_rows(t: BusinessTables, subjects: DataFrame, compare: str = "string") -> DataFrame:
+    return ex.attach_periods(subject_rides(t, subjects), _periods_with_cars(t, subjects), compare=compare,
                              moments=t.ride, details=["cars_carID", *ex.CAR_COLUMNS])
 
 
+def gathered_client_export(t: BusinessTables, pending_clients: DataFrame) -> DataFrame:
+    """The rows of ``client_export``, those of each client together."""
+    subjects = _snapshot_subjects(client_request_join(t, pending_clients), CLIENT_SUBJECT_COLUMNS)
+    rides = gather.likely_matches(t.ride.select("clientID", *ex.RIDE_COLUMNS), subjects, "clientID")
+    busy = write_and_reread(gather.keys_above(rides, "clientID", BUSY_RIDES), "busy-clients")
+    if busy.isEmpty():
+        return gather.gather_many(subjects, rides, "clientID")
+    usual, split = _without(subjects, busy, "clientID"), subjects.join(busy, "clientID", "left_semi")
+    return gather.gather_many(usual, _without(rides, busy, "clientID"), "clientID").unionByName(
+        _in_key_order(ex.attach_many(split, t.ride.select("clientID", *ex.RIDE_COLUMNS), "clientID"), "clientID"))
+
+
+def gathered_driver_export(t: BusinessTables, pending_drivers: DataFrame) -> DataFrame:
+    """The rows of ``driver_export``, those of each driver together."""
+    subjects = driver_subjects(t, pending_drivers)
+    rides = gather.likely_matches(t.ride.select("driverID", *ex.RIDE_COLUMNS), subjects, "driverID")
+    busy = write_and_reread(
+        gather.keys_above(rides, "driverID", BUSY_RIDES)
+        .union(gather.keys_above(_relevant_periods(t, subjects), "driverID", BUSY_PERIODS)).distinct(), "busy-drivers")
+    some_busy = not busy.isEmpty()
+    usual = _without(subjects, busy, "driverID") if some_busy else subjects
+    if some_busy:
+        rides = _without(rides, busy, "driverID")
+    periods = _periods_with_cars(t, usual).select("driverID", *ex.PERIOD_COLUMNS, "cars_carID", *ex.CAR_COLUMNS)
+    export = gather.gather_periods(gather.gather_many(usual, rides, "driverID"), periods, "driverID",
+                                   "ride_start_time")
+    if not some_busy:
+        return export
+    split = subjects.join(busy, "driverID", "left_semi")
+    return export.unionByName(_in_key_order(_driver_rows(t, split), "driverID"))
+
+
+def _without(rows: DataFrame, busy: DataFrame, key: str) -> DataFrame:
+    """Rows of other keys; busy keys are few, as each has a great many rows."""
+    return rows.join(F.broadcast(busy), key, "left_anti")
+
+
+def _in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of few large keys, each spread over consecutive partitions."""
+    return rows.repartitionByRange(key, F.xxhash64(*rows.columns))
+
+
 def driver_car_history(t: BusinessTables, pending_drivers: DataFrame) -> DataFrame:
     """Every ownership period of each pending driver with the car's details."""
     ids = driver_request_join(t, pending_drivers).select("driverID").distinct()

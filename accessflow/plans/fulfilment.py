@@ -56,7 +56,7 @@ def delivered_rows(export: DataFrame, contact: Sequence[str] = ex.CONTACT_COLUMN
 
 
 def write_records(export: DataFrame, key: str, path: str,
-                  contact: Sequence[str] = ex.CONTACT_COLUMNS) -> None:
+                  contact: Sequence[str] = ex.CONTACT_COLUMNS, gathered: bool = False) -> None:
     """Write delivered records as compressed JSON lines, each recipient's rows together.
 
     Rows are range-partitioned on the key plus a hash of the row and
@@ -64,13 +64,17 @@ def write_records(export: DataFrame, key: str, path: str,
     large share of the rows (its rows spread over consecutive files), and each
     file holds whole runs of a recipient. The long delivery id is only added then.
     Nulls are written as JSON null and strings are kept byte for byte. ``export``
-    may be stored ``delivered_rows``.
+    may be stored ``delivered_rows``. With ``gathered`` it has each recipient's rows
+    together already, so they are only sorted where they are.
     """
-    rows = export if SPREAD in export.columns else delivered_rows(export, contact)
     address = contact[0]
-    columns = [c for c in rows.columns if c not in (SPREAD, *contact)]
-    ordered = (rows.select(*columns, address, SPREAD).repartitionByRange(key, SPREAD)
-               .sortWithinPartitions(key, address))
+    columns = [c for c in export.columns if c not in (SPREAD, *contact)]
+    if gathered:
+        rows = dl.deliverable(export, address).select(*columns, address)
+    else:
+        rows = export if SPREAD in export.columns else delivered_rows(export, contact)
+        rows = rows.select(*columns, address, SPREAD).repartitionByRange(key, SPREAD)
+    ordered = rows.sortWithinPartitions(key, address)
     (dl.with_delivery_id(ordered, key, address).select(dl.DELIVERY_ID, *columns)
      .write.options(**RECORD_FORMAT_OPTIONS).mode("errorifexists").json(path))
 
@@ -129,16 +133,19 @@ def read_delivery(spark: SparkSession, delivery: Row, record_schema: str) -> Dat
 
 def fulfil(spark: SparkSession, *, role: str, key: str, state: DataFrame,
            build_export: Callable[[DataFrame], DataFrame], reachable: DataFrame,
-           store: RequestStore, run_dir: str, stop_before_completions: bool = False) -> DataFrame:
+           store: RequestStore, run_dir: str, stop_before_completions: bool = False,
+           gathered: bool = False) -> DataFrame:
     """Run one fulfilment for ``role``; returns the completions it appended.
 
+    ``gathered`` says that the export has the rows of each subject together.
+
     Pending requests whose key is not in ``reachable`` (an unknown id, or no
     address) cannot be served. They stay pending and are left out before the
     export is built, so a run that has only those reads no rides.
     """
     pending = pending_of_role(state, role).join(reachable, "rowkey", "left_semi")
     return deliver(spark, name=role, key=key, pending=pending, build_export=build_export, store=store,
-                   run_dir=run_dir, stop_before_completions=stop_before_completions)
+                   run_dir=run_dir, stop_before_completions=stop_before_completions, gathered=gathered)
 
 
 def fulfil_spec(spark: SparkSession, spec: ex.ExportSpec, tables: BusinessTables, state: DataFrame,
@@ -159,7 +166,8 @@ def fulfil_spec(spark: SparkSession, spec: ex.ExportSpec, tables: BusinessTables
 
 def deliver(spark: SparkSession, *, name: str, key: str, pending: DataFrame,
             build_export: Callable[[DataFrame], DataFrame], store: RequestStore, run_dir: str,
-            contact: Sequence[str] = ex.CONTACT_COLUMNS, stop_before_completions: bool = False) -> DataFrame:
+            contact: Sequence[str] = ex.CONTACT_COLUMNS, stop_before_completions: bool = False,
+            gathered: bool = False) -> DataFrame:
     """Export, deliver and complete the ``pending`` requests; returns the completions."""
     snapshot_path = os.path.join(run_dir, "pending")
     pending.write.mode("errorifexists").parquet(snapshot_path)
@@ -170,10 +178,11 @@ def deliver(spark: SparkSession, *, name: str, key: str, pending: DataFrame,
 
     export = build_export(snapshot)
     ex.require_columns(export, [key, *contact])
-    # The export feeds the range sampling, the records and the letters. Stored, it
-    # outlives a lost executor, and the letters read only their own columns of it.
-    export = write_and_reread(delivered_rows(export, contact), f"{name}-export")
-    write_records(export, key, os.path.join(run_dir, "records"), contact)
+    # The export feeds the records, their range sampling unless it is gathered, and the
+    # letters. Stored, it outlives a lost executor, and the letters read only their columns.
+    rows = dl.deliverable(export, contact[0]) if gathered else delivered_rows(export, contact)
+    export = write_and_reread(rows, f"{name}-export")
+    write_records(export, key, os.path.join(run_dir, "records"), contact, gathered)
     letters_path = os.path.join(run_dir, "letters")
     write_letters(export, key, letters_path, contact)
     letters = read_letters(spark, letters_path, key)
