@@ -168,48 +168,64 @@ def _may_link(size_a, size_b, difference, threshold: Fraction):
             & (difference * (bottom + top) <= (size_a + size_b) * (bottom - top)))
 
 
+class PairsMet:
+    """The pairs compared among a few thousand ids, with a byte for each instead of Python objects."""
+
+    def __init__(self) -> None:
+        self.places: dict[int, int] = {}
+        self.met = np.zeros((64, 64), dtype=bool)
+
+    def places_of(self, ids: np.ndarray) -> np.ndarray:
+        """Row and column of each id in ``met``."""
+        places = np.array([self.places.setdefault(i, len(self.places)) for i in ids.tolist()])
+        if len(self.places) > len(self.met):
+            grown = np.zeros((2 * len(self.places),) * 2, dtype=bool)
+            grown[:len(self.met), :len(self.met)] = self.met
+            self.met = grown
+        return places
+
+
 def compare_groups(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs within a group, from different components, that sketches do not rule out.
 
     ``rows`` has ``anchor, block, signature, set_id, component, n_shingles,
     sketch``; the anchor is the least component of a group, which most groups of
     similar texts have in common. Groups of one anchor go to one task per block
-    of members, which gives a pair once, however many signatures it shares.
+    of members, which compares a pair once, however many signatures it shares.
     Partitions are sorted, so a task holds one group at a time.
     """
     place = ["anchor", "block", "signature"]
 
-    def pairs(ids, components, sizes, sketches) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(ids, components, sizes, sketches, known: PairsMet) -> tuple[np.ndarray, np.ndarray]:
         width = min(map(len, sketches))
         sketches = np.stack([folded(sketch, width) for sketch in sketches])
-        found = [(np.empty(0, np.int64),) * 2]
+        places, found = known.places_of(ids), [(np.empty(0, np.int64),) * 2]
         for i in range(len(ids) - 1):
-            rest = np.flatnonzero(components[i + 1:] != components[i]) + i + 1
+            unmet = ~known.met[places[i], places[i + 1:]]
+            rest = np.flatnonzero(unmet & (components[i + 1:] != components[i])) + i + 1
+            known.met[places[i], places[rest]] = known.met[places[rest], places[i]] = True
             near = rest[_may_link(sizes[i], sizes[rest], least_difference(sketches[rest], sketches[i]), threshold)]
             found.append((np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])))
         return tuple(map(np.concatenate, zip(*found)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: pa.Table | None = None
-        given: set[tuple[int, int]] = set()
-        given_at: tuple[int, int] | None = None
+        known, known_at = PairsMet(), None
 
         def finished(table: pa.Table, last: bool) -> tuple[list[pa.RecordBatch], pa.Table]:
-            nonlocal given_at
+            nonlocal known, known_at
             keys = np.stack([table[name].to_numpy() for name in place])
             borders = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), len(table)]
             ends = borders[1:] if last else borders[1:-1]
             ids, components, sizes = (table[n].to_numpy() for n in ("set_id", "component", "n_shingles"))
             sketches, found = table["sketch"].to_pylist(), []
             for begin, end in zip(borders, ends):
-                if given_at != (at := tuple(keys[:2, begin])):
-                    given.clear()
-                    given_at = at
-                near = pairs(ids[begin:end], components[begin:end], sizes[begin:end], sketches[begin:end])
-                new = set(zip(*(side.tolist() for side in near))) - given
-                given.update(new)
-                found.extend(new)
-            batches = [pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*found)],
+                if known_at != (at := tuple(keys[:2, begin])):
+                    known, known_at = PairsMet(), at
+                near = pairs(ids[begin:end], components[begin:end], sizes[begin:end], sketches[begin:end], known)
+                if len(near[0]):
+                    found.append(near)
+            batches = [pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)],
                                                   names=["u", "v"])] if found else []
             return batches, table.slice(borders[len(ends)])
 
