@@ -163,7 +163,7 @@ def test_setup_loads_once(spark, sf001):
 
 def xj_tables(spark, data_dir):
     from accessflow.plans import table_jobs
-    return table_jobs.business_tables_setup(spark, data_dir).collect()
+    return table_jobs.business_tables_setup(spark, data_dir, "client_data").collect()
 
 
 def test_recipient_bundles_sorted_nulls_first(spark, sf01):
