@@ -17,21 +17,22 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accessflow.llm.chunk_memo import ChunkMemo
+from accessflow.llm.chunk_table import ChunkTable
 from accessflow.session import write_and_reread
 
 SEQUENCE_TOKENS = 2048
 RANK_BUCKETS = 256
-TEXTS_AT_ONCE = 200
+BYTES_AT_ONCE = 4 << 20
 CHUNKS_AT_ONCE = 100
 SLOT = "length long, first_rank long, pieces long, per_sequence long, first_sequence long, base long"
 
 
 @lru_cache(maxsize=2)
-def cached_tokenizer(model: bytes) -> ChunkMemo:
+def cached_tokenizer(model: bytes) -> ChunkTable:
     """One tokenizer per worker process with the chunks that it has met, kept between tasks."""
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_buffer(model)
@@ -49,14 +50,23 @@ def cached_tokenizer(model: bytes) -> ChunkMemo:
         ids = b"".join(encoded[len(firsts):])
         del encoded[len(firsts):]
         token_ends = np.cumsum(token_bytes[np.frombuffer(ids, dtype="<u4")])
-        chunk_ends = np.cumsum([len(chunk.encode()) for chunk in chunks], dtype=np.int64)
+        chunk_ends = np.cumsum(pc.binary_length(pa.array(chunks, pa.large_string())).to_numpy())
         begin = 0
         for end in (4 * np.searchsorted(token_ends, chunk_ends, side="right")).tolist():
             encoded.append(ids[begin:end])
             begin = end
         return encoded
 
-    return ChunkMemo(encode)
+    return ChunkTable(encode)
+
+
+def text_groups(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of about ``BYTES_AT_ONCE`` with the row where each begins."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
+    group = np.cumsum(sizes) // BYTES_AT_ONCE
+    borders = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    for begin, end in zip(borders, borders[1:]):
+        yield begin, texts.slice(begin, end - begin)
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer_file: str, key: str = "doc_id",
@@ -76,12 +86,11 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, key: str = "doc_i
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = cached_tokenizer(model)
+        table = cached_tokenizer(model)
         for batch in batches:
             rows = []
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                texts = [text or "" for text in batch.column(1).slice(at, TEXTS_AT_ONCE).to_pylist()]
-                for row, ids in enumerate(memo.encode_texts(texts), at):
+            for at, texts in text_groups(batch.column(1)):
+                for row, ids in enumerate(table.encode_texts(texts), at):
                     ids += end
                     size = len(ids) // 4
                     borders = [0, *range((size - 1) % limit + 1, size + 1, limit)]

@@ -8,10 +8,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from accessflow.llm import near_duplicates, nearest, packing, url_filters, warc
+from accessflow.llm.chunk_table import ChunkTable
 from accessflow.session import write_and_reread
 
 
@@ -70,6 +72,25 @@ def test_chunks_encoded_together_keep_their_own_ids():
     assert encode(firsts, []) == want[:3]
 
 
+def test_texts_are_encoded_by_distinct_chunks():
+    """Repeated chunks are encoded once and kept; others leave no trace in a worker's memory."""
+    asked = []
+
+    def encode(firsts, chunks):
+        asked.append((sorted(firsts), sorted(chunks)))
+        return [text.encode() for text in firsts + chunks]
+
+    table = ChunkTable(encode)
+    texts = ["a b  b c ", None, "", " b\u00a0x \u00a0y \n z", "b b", " ", "日 本 b"]
+    for part in (pa.array(texts), pa.array(["left out", *texts])[1:]):
+        assert table.encode_texts(part) == [(text or "").encode() for text in texts]
+    assert table.encode_texts(pa.array([], pa.string())) == []
+    assert asked[0] == (sorted(["a", " b\u00a0x \u00a0y \n", "b", " ", "日"]),
+                        sorted([" b ", " b", " c ", " z", " 本"]))
+    assert table.chunks.to_pylist() == [" b"]
+    assert all(" b" not in chunks for _, chunks in asked[1:])
+
+
 def test_packing_nothing_gives_nothing(spark):
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     assert packing.pack_pieces(spark.createDataFrame([], schema)).count() == 0
