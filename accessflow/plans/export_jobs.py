Deliveries: read busy subjects' rides once, write letters from subjects

Symptom: delivery_file_index read 40.4 million rows for an index of 131,218 deliveries over 3.6 million rides.
Evidence: one driver with a great many rides caused three more scans of the whole ride table, for its months, its rows and the keys among them; and the letters read every joined row again, though names and addresses come from the subjects alone.
Fix: rides of such subjects are filtered and stored once, and their joins read those; letters are written from the stored subject rows, and joined rows no longer carry names.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2193 -> 1833 s, shuffle 4.52 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 6.84 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 1040 -> 1040 MB; at 6 GB of input CPU 9781 -> 7560 s, shuffle 39.50 -> 19.70 GB, spill 5.90 -> 5.99 GB, read 42.38 -> 40.53 GB, longest task 58 -> 42 s, peak JVM execution memory of a task 1611 -> 1142 MB; with hot keys, at 1 GB of input CPU 2034 -> 1872 s, shuffle 4.38 -> 3.00 GB, spill 0.41 -> 0.00 GB, read 6.93 -> 6.75 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -205,13 +205,15 @@ def fulfil_role(spark: SparkSession, inp: Inputs, role: str, store: RequestStore
                 state: DataFrame | None = None, stop_before_completions: bool = False,
                 run_dir: str | None = None) -> DataFrame:
     """One fulfilment run for ``role`` over ``state`` (by default the inputs' state)."""
-    key = "clientID" if role == "client" else "driverID"
-    builder = xp.gathered_client_export if role == "client" else xp.gathered_driver_export
+    key, subjects_of, gather_rows = (
+        ("clientID", xp.client_subjects, xp.gather_client_rows) if role == "client"
+        else ("driverID", xp.driver_subjects, xp.gather_driver_rows))
     return ff.fulfil(spark, role=role, key=key, state=inp.state() if state is None else state,
-                     build_export=lambda pending: builder(inp.tables, pending),
+                     build_subjects=lambda pending: subjects_of(inp.tables, pending),
+                     build_export=lambda subjects: gather_rows(inp.tables, subjects),
                      reachable=xp.addressed_keys(inp.tables, role),
                      store=store, run_dir=run_dir or new_run_dir(spark, f"{role}-fulfilment"),
-                     stop_before_completions=stop_before_completions, gathered=True)
+                     stop_before_completions=stop_before_completions)
 
 
 def _fulfil(spark: SparkSession, data_dir: str, role: str, store: RequestStore,

@@ -9,6 +9,8 @@ the periods and cars of pending drivers enter the shuffle.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +40,13 @@ def _snapshot_subjects(matched: DataFrame, columns: list[str]) -> DataFrame:
     return write_and_reread(matched.select(*columns), "subjects")
 
 
+def client_subjects(t: BusinessTables, pending_clients: DataFrame) -> DataFrame:
+    return _snapshot_subjects(client_request_join(t, pending_clients), CLIENT_SUBJECT_COLUMNS)
+
+
 def client_export(t: BusinessTables, pending_clients: DataFrame) -> DataFrame:
     """All rides of each pending client, one flat row per ride (9 columns)."""
-    subjects = _snapshot_subjects(client_request_join(t, pending_clients), CLIENT_SUBJECT_COLUMNS)
+    subjects = client_subjects(t, pending_clients)
     rides = t.ride.select("clientID", *ex.RIDE_COLUMNS)
     return ex.attach_many(subjects, rides, "clientID")
 
@@ -94,19 +100,27 @@ def _driver_rows(t: BusinessTables, subjects: DataFrame, compare: str = "string"
 
 def gathered_client_export(t: BusinessTables, pending_clients: DataFrame) -> DataFrame:
     """The rows of ``client_export``, those of each client together."""
-    subjects = _snapshot_subjects(client_request_join(t, pending_clients), CLIENT_SUBJECT_COLUMNS)
+    return gather_client_rows(t, client_subjects(t, pending_clients))
+
+
+def gather_client_rows(t: BusinessTables, subjects: DataFrame) -> DataFrame:
+    """Every row of the stored ``subjects`` with its rides, the rows of each client together."""
     rides = gather.likely_matches(t.ride.select("clientID", *ex.RIDE_COLUMNS), subjects, "clientID")
     busy = write_and_reread(gather.keys_above(rides, "clientID", BUSY_RIDES), "busy-clients")
     if busy.isEmpty():
         return gather.gather_many(subjects, rides, "clientID")
     usual, split = _without(subjects, busy, "clientID"), subjects.join(busy, "clientID", "left_semi")
     return gather.gather_many(usual, _without(rides, busy, "clientID"), "clientID").unionByName(
-        _in_key_order(ex.attach_many(split, t.ride.select("clientID", *ex.RIDE_COLUMNS), "clientID"), "clientID"))
+        _in_key_order(ex.attach_many(split, _stored_rides(t, busy, "clientID"), "clientID"), "clientID"))
 
 
 def gathered_driver_export(t: BusinessTables, pending_drivers: DataFrame) -> DataFrame:
     """The rows of ``driver_export``, those of each driver together."""
-    subjects = driver_subjects(t, pending_drivers)
+    return gather_driver_rows(t, driver_subjects(t, pending_drivers))
+
+
+def gather_driver_rows(t: BusinessTables, subjects: DataFrame) -> DataFrame:
+    """Every row of the stored ``subjects`` with its rides, the rows of each driver together."""
     rides = gather.likely_matches(t.ride.select("driverID", *ex.RIDE_COLUMNS), subjects, "driverID")
     busy = write_and_reread(
         gather.keys_above(rides, "driverID", BUSY_RIDES)
@@ -121,7 +135,14 @@ def gathered_driver_export(t: BusinessTables, pending_drivers: DataFrame) -> Dat
     if not some_busy:
         return export
     split = subjects.join(busy, "driverID", "left_semi")
-    return export.unionByName(_in_key_order(_driver_rows(t, split), "driverID"))
+    own_rides = replace(t, ride=_stored_rides(t, busy, "driverID"))
+    return export.unionByName(_in_key_order(_driver_rows(own_rides, split), "driverID"))
+
+
+def _stored_rides(t: BusinessTables, busy: DataFrame, key: str) -> DataFrame:
+    """Rides of busy keys, stored because their joins read them up to three times."""
+    rides = t.ride.select(key, *ex.RIDE_COLUMNS)
+    return write_and_reread(rides.join(F.broadcast(busy), key, "left_semi"), "busy-rides")
 
 
 def _without(rows: DataFrame, busy: DataFrame, key: str) -> DataFrame:

@@ -134,10 +134,10 @@ def read_delivery(spark: SparkSession, delivery: Row, record_schema: str) -> Dat
 def fulfil(spark: SparkSession, *, role: str, key: str, state: DataFrame,
            build_export: Callable[[DataFrame], DataFrame], reachable: DataFrame,
            store: RequestStore, run_dir: str, stop_before_completions: bool = False,
-           gathered: bool = False) -> DataFrame:
+           build_subjects: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Run one fulfilment for ``role``; returns the completions it appended.
 
-    ``gathered`` says that the export has the rows of each subject together.
+    ``build_subjects`` is explained at ``deliver``.
 
     Pending requests whose key is not in ``reachable`` (an unknown id, or no
     address) cannot be served. They stay pending and are left out before the
@@ -145,7 +145,8 @@ def fulfil(spark: SparkSession, *, role: str, key: str, state: DataFrame,
     """
     pending = pending_of_role(state, role).join(reachable, "rowkey", "left_semi")
     return deliver(spark, name=role, key=key, pending=pending, build_export=build_export, store=store,
-                   run_dir=run_dir, stop_before_completions=stop_before_completions, gathered=gathered)
+                   run_dir=run_dir, stop_before_completions=stop_before_completions,
+                   build_subjects=build_subjects)
 
 
 def fulfil_spec(spark: SparkSession, spec: ex.ExportSpec, tables: BusinessTables, state: DataFrame,
@@ -167,8 +168,13 @@ def fulfil_spec(spark: SparkSession, spec: ex.ExportSpec, tables: BusinessTables
 def deliver(spark: SparkSession, *, name: str, key: str, pending: DataFrame,
             build_export: Callable[[DataFrame], DataFrame], store: RequestStore, run_dir: str,
             contact: Sequence[str] = ex.CONTACT_COLUMNS, stop_before_completions: bool = False,
-            gathered: bool = False) -> DataFrame:
-    """Export, deliver and complete the ``pending`` requests; returns the completions."""
+            build_subjects: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Export, deliver and complete the ``pending`` requests; returns the completions.
+
+    With ``build_subjects``, that function stores the subject rows of the requests, and
+    ``build_export`` gets those. Its export must have each of them at least once, with
+    the contact columns unchanged, and the rows of each subject together.
+    """
     snapshot_path = os.path.join(run_dir, "pending")
     pending.write.mode("errorifexists").parquet(snapshot_path)
     snapshot = spark.read.parquet(snapshot_path)
@@ -176,15 +182,18 @@ def deliver(spark: SparkSession, *, name: str, key: str, pending: DataFrame,
         log.info("fulfilment %s: nothing pending, no export built", name)
         return spark.createDataFrame([], "rowkey STRING, status STRING")
 
-    export = build_export(snapshot)
+    gathered = build_subjects is not None
+    subjects = build_subjects(snapshot) if gathered else snapshot
+    export = build_export(subjects)
     ex.require_columns(export, [key, *contact])
-    # The export feeds the records, their range sampling unless it is gathered, and the
-    # letters. Stored, it outlives a lost executor, and the letters read only their columns.
-    rows = dl.deliverable(export, contact[0]) if gathered else delivered_rows(export, contact)
+    # Stored, the export outlives a lost executor. A gathered one feeds the records alone, as
+    # its subjects, which are far fewer rows, tell the letters. Any other one also feeds the
+    # range sampling and the letters, which read only their columns.
+    rows = dl.deliverable(export, contact[0]).drop(*contact[1:]) if gathered else delivered_rows(export, contact)
     export = write_and_reread(rows, f"{name}-export")
     write_records(export, key, os.path.join(run_dir, "records"), contact, gathered)
     letters_path = os.path.join(run_dir, "letters")
-    write_letters(export, key, letters_path, contact)
+    write_letters(subjects if gathered else export, key, letters_path, contact)
     letters = read_letters(spark, letters_path, key)
     log.info("fulfilment %s: %d letters written", name, letters.count())
 
