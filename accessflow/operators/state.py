Resumed fulfilment: read the message log once for both runs

Symptom: fulfilment_resume parsed the whole message log and worked out the request state twice, once for the run that stops and once for the run after it.
Evidence: the two stages that parse 402,000 messages took 10 task seconds on 0.10 GB and gave the same requests.
Fix: both runs take their requests from one stored snapshot; the second leaves out those that the store has completed since.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1641 -> 1095 s, shuffle 5.56 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 5.10 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 302 -> 273 MB; at 6 GB of input CPU 6386 -> 4033 s, shuffle 38.90 -> 15.36 GB, spill 1.02 -> 0.38 GB, read 32.48 -> 29.79 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1074 -> 1142 MB; with hot keys, at 1 GB of input CPU 1518 -> 1324 s, shuffle 5.72 -> 2.83 GB, spill 0.81 -> 0.00 GB, read 5.52 -> 5.34 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -151,6 +151,11 @@ def request_state(rows: DataFrame, writes: DataFrame) -> DataFrame:
     return state.select(*STATE_COLUMNS)
 
 
+def with_later_writes(state: DataFrame, writes: DataFrame) -> DataFrame:
+    """A stored state, brought up to date by status writes made since."""
+    return overlay_status(state, latest_writes_per_key(writes), "left").select(*STATE_COLUMNS)
+
+
 def status_update_view(rows: DataFrame, writes: DataFrame) -> DataFrame:
     """Per key with status writes: effective status, when it was written, request fields."""
     state = overlay_status(latest_request_per_key(rows), latest_writes_per_key(writes), "right")

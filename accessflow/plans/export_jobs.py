@@ -14,6 +14,7 @@ from accessflow.operators.access_package import access_package
 from accessflow.operators.delivery_runs import plan_runs
 from accessflow.operators.export_sizes import client_export_counts, driver_export_counts
 from accessflow.operators.intake import rejected_messages
+from accessflow.operators.state import with_later_writes
 from accessflow.plans import exports as xp
 from accessflow.plans import fulfilment as ff
 from accessflow.plans.inputs import Inputs
@@ -216,10 +217,8 @@ def fulfil_role(spark: SparkSession, inp: Inputs, role: str, store: RequestStore
                      stop_before_completions=stop_before_completions)
 
 
-def _fulfil(spark: SparkSession, data_dir: str, role: str, store: RequestStore,
-            stop_before_completions: bool = False) -> DataFrame:
-    inp = Inputs(spark, data_dir, store=store)
-    return fulfil_role(spark, inp, role, store, stop_before_completions=stop_before_completions)
+def _fulfil(spark: SparkSession, data_dir: str, role: str, store: RequestStore) -> DataFrame:
+    return fulfil_role(spark, Inputs(spark, data_dir, store=store), role, store)
 
 
 def client_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,10 +273,16 @@ def delivery_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fulfilment_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A client fulfilment stopped before its completions, then run again."""
+    """A client fulfilment stopped before its completions, then run again.
+
+    The message log is read once. The second run takes the same pending requests, less
+    those that the store has completed since.
+    """
     store = RequestStore(spark, new_run_dir(spark, "request-store"))
-    _fulfil(spark, data_dir, "client", store, stop_before_completions=True)
-    _fulfil(spark, data_dir, "client", store)
+    inp = Inputs(spark, data_dir, store=store)
+    pending = inp.pending_snapshot
+    fulfil_role(spark, inp, "client", store, pending, stop_before_completions=True)
+    fulfil_role(spark, inp, "client", store, with_later_writes(pending, store.completions()))
     return store.completions().select("rowkey", "status")
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from accessflow.operators import delivery as dl
 from accessflow.operators.export import JoinStep
+from accessflow.operators.state import with_later_writes
 from accessflow.plans import exports as xp
 from accessflow.plans import fulfilment as ff
 from accessflow.plans.inputs import Inputs
 from accessflow.plans.specs import LARGE_RIDES_SPEC, large_ride_steps
 from accessflow.session import new_run_dir
-from accessflow.sources.store import RequestStore
+from accessflow.sources.store import RequestStore, completion_rows
 
 from test_exports import bag, pending, tables
 
@@ -102,6 +103,26 @@ def test_fulfilment_then_rerun_delivers_nothing(spark, sf001):
     assert sorted(r["rowkey"] for r in store.completions().collect()) == sorted(first)
 
 
+def test_a_rerun_reads_the_message_log_once_and_completes_the_same_requests(spark, sf001, monkeypatch):
+    from accessflow.plans import export_jobs
+
+    read, rows = [], Inputs.request_rows
+    monkeypatch.setattr(Inputs, "request_rows", lambda inp: read.append(inp) or rows(inp))
+    resumed = export_jobs.fulfilment_resume(spark, sf001)
+    assert len(read) == 1
+    assert bag(resumed) == bag(export_jobs.client_fulfilment(spark, sf001)) and resumed.count() > 0
+
+
+def test_later_writes_close_only_the_request_they_answer(spark):
+    stored = pending(spark, "client").withColumn("msg_timestamp", F.to_timestamp(F.lit("2024-01-01 00:00:00")))
+    answered = stored.where("rowkey IN ('0000000007', '0000000009')")
+    older = F.when(F.col("rowkey") == "0000000009", F.col("msg_offset") - 1).otherwise(F.col("msg_offset"))
+    now = with_later_writes(stored, completion_rows(answered.withColumn("msg_offset", older)))
+    assert {r["rowkey"]: r["status"] for r in now.collect()} == {
+        r["rowkey"]: "completed" if r["rowkey"] == "0000000007" else "new" for r in stored.collect()}
+    assert bag(with_later_writes(stored, completion_rows(answered.limit(0)))) == bag(stored)
+
+
 def test_completions_only_for_subjects_with_an_address(spark):
     export = xp.client_export(tables(spark), pending(spark, "client"))
     marks = {r["rowkey"] for r in dl.completion_markers(pending(spark, "client"), export,
